@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from parcela.functions.geo import let
+
 #: maximal runs of Unicode letters and digits
 WORD = r"[\p{L}\p{N}]+"
 #: maximal runs of Unicode letters
@@ -35,10 +37,15 @@ def words(text: Column, pattern: str = WORD) -> Column:
 
 def ngrams_of(tokens: Column, n: int) -> Column:
     """Consecutive n-word strings of a token array; none when there are fewer than n words."""
-    k = F.size(tokens) - n + 1
-    return F.when(k > 0, F.transform(F.sequence(F.lit(1), F.greatest(k, F.lit(1))),
-                                     lambda i: F.array_join(F.slice(tokens, i, n), " "))) \
-        .otherwise(F.array().cast("array<string>"))
+    def body(t):
+        k = F.size(t) - n + 1
+        # shifted copies of the array, joined element-wise
+        shifted = [F.slice(t, F.lit(j + 1), F.greatest(k, F.lit(0))) for j in range(n)]
+        grams = shifted[0]
+        for sh in shifted[1:]:
+            grams = F.zip_with(grams, sh, lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.when(k > 0, grams).otherwise(F.array().cast("array<string>"))
+    return let(tokens, body)
 
 
 def ngram_counts(df: DataFrame, text: str, n: int, contains: str | None = None) -> DataFrame:
@@ -104,3 +111,35 @@ def term_associations(tdm: DataFrame, n_docs: int, key: str, term: str, min_corr
     den = F.sqrt(F.lit(N * sxx - sx * sx) * (F.lit(N) * F.col("ss") - F.col("s") ** 2))
     r = F.when(den > 0, num / den)
     return t.select("term", r.alias("r")).filter(F.col("r") >= min_corr)
+
+
+def whitespace_tokens(text: Column) -> Column:
+    """Number of white-space-separated tokens (0 for an empty or blank text)."""
+    t = F.trim(F.coalesce(text, F.lit("")))
+    return F.when(t == "", F.lit(0)).otherwise(F.size(F.split(t, r"\s+"))).cast("long")
+
+
+EMOTIONS = ["anger", "anticipation", "disgust", "fear", "joy", "sadness", "surprise", "trust"]
+POLARITIES = ["negative", "positive"]
+
+
+def lexicon_counts(df: DataFrame, key: str, text: str, lexicon: DataFrame) -> DataFrame:
+    """key plus one count per emotion and polarity: distinct letter-words of a document, each counted once
+    per distinct lexicon category it has."""
+    from parcela.operators.spatial import broadcast_if_small
+    lex = broadcast_if_small(lexicon.select("word", "category").distinct(), 1_000_000)
+    w = df.select(key, F.explode(F.array_distinct(words(F.col(text), LETTERS))).alias("word"))
+    hits = w.join(lex, "word").groupBy(key).pivot("category", EMOTIONS + POLARITIES).count()
+    out = df.select(key).join(hits, key, "left")
+    return out.select(key, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in EMOTIONS + POLARITIES])
+
+
+def stem_expr(term: Column, rules: list[tuple[str, str]], min_stem: int = 3) -> Column:
+    """Apply the rule with the longest suffix that ends the term and leaves at least ``min_stem`` characters."""
+    out = term
+    # shorter suffixes first, so the longest applicable one is the outermost choice
+    for suffix, repl in sorted(rules, key=lambda r: len(r[0])):
+        keep = F.length(term) - len(suffix)
+        ok = term.endswith(suffix) & (keep >= min_stem)
+        out = F.when(ok, F.concat(term.substr(F.lit(1), keep), F.lit(repl))).otherwise(out)
+    return out
