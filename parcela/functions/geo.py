@@ -73,7 +73,8 @@ def _edges(ring: Column, fn) -> Column:
     return F.zip_with(F.slice(ring, F.lit(1), n), F.slice(ring, F.lit(2), n), fn)
 
 
-_ZERO3 = F.struct(F.lit(0.0).alias("c"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy"))
+def _zero3() -> Column:
+    return F.struct(F.lit(0.0).alias("c"), F.lit(0.0).alias("cx"), F.lit(0.0).alias("cy"))
 
 
 def ring_moments(ring: Column) -> Column:
@@ -89,7 +90,7 @@ def ring_moments(ring: Column) -> Column:
                 cr = ax * by - bx * ay
                 return F.struct(cr.alias("c"), ((ax + bx) * cr).alias("cx"), ((ay + by) * cr).alias("cy"))
 
-            s = F.aggregate(_edges(r, term), _ZERO3, lambda acc, t: F.struct(
+            s = F.aggregate(_edges(r, term), _zero3(), lambda acc, t: F.struct(
                 (acc.c + t.c).alias("c"), (acc.cx + t.cx).alias("cx"), (acc.cy + t.cy).alias("cy")))
 
             def shift(m):
@@ -100,7 +101,8 @@ def ring_moments(ring: Column) -> Column:
     return let(ring, body)
 
 
-_ZERO_M = F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
+def _zero_m() -> Column:
+    return F.struct(F.lit(0.0).alias("a"), F.lit(0.0).alias("mx"), F.lit(0.0).alias("my"))
 
 
 def polygon_moments(poly: Column) -> Column:
@@ -114,7 +116,7 @@ def polygon_moments(poly: Column) -> Column:
         return let(ring_moments(close_ring(ring)), signed)
 
     terms = F.flatten(F.transform(poly, lambda part: F.transform(part, ring_term)))
-    return F.aggregate(terms, _ZERO_M, lambda acc, t: F.struct(
+    return F.aggregate(terms, _zero_m(), lambda acc, t: F.struct(
         (acc.a + t.a).alias("a"), (acc.mx + t.mx).alias("mx"), (acc.my + t.my).alias("my")))
 
 
