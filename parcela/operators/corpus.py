@@ -115,8 +115,7 @@ def term_associations(tdm: DataFrame, n_docs: int, key: str, term: str, min_corr
 
 def whitespace_tokens(text: Column) -> Column:
     """Number of white-space-separated tokens (0 for an empty or blank text)."""
-    t = F.trim(F.coalesce(text, F.lit("")))
-    return F.when(t == "", F.lit(0)).otherwise(F.size(F.split(t, r"\s+"))).cast("long")
+    return F.size(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(\S+)"), 1)).cast("long")
 
 
 EMOTIONS = ["anger", "anticipation", "disgust", "fear", "joy", "sadness", "surprise", "trust"]

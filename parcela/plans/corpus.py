@@ -202,3 +202,68 @@ def speech_corpus_report(spark: SparkSession, root: str, out_dir: str | None = N
     tdm.write.mode("overwrite").option("header", True).csv(f"{out_dir}/term_document")
     report.write.mode("overwrite").option("header", True).csv(f"{out_dir}/speeches")
     return report
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the same results
+
+_STOPS = ", ".join(f"'{w}'" for w in dict.fromkeys(co.STOP_WORDS))
+_TERMS_CTE = f"""WITH tok AS (
+  SELECT speech_id, unnest(string_split_regex(trim(regexp_replace(lower(coalesce(text, '')), '[\\pP\\pN]', '', 'g')),
+                                              '\\s+')) AS term FROM speeches),
+tdm AS (SELECT speech_id, term, count(*) AS n FROM tok
+        WHERE term <> '' AND term NOT IN ({_STOPS}) AND length(term) >= 3 GROUP BY 1, 2)"""
+
+SPEECH_TERMS_SQL = f"{_TERMS_CTE} SELECT speech_id, term, n FROM tdm"
+
+TOP_TERMS_SQL = f"""{_TERMS_CTE},
+tot AS (SELECT term, sum(n) AS total FROM tdm GROUP BY term)
+SELECT (row_number() OVER (ORDER BY total DESC, term))::INT AS rank, term, total FROM tot
+ORDER BY total DESC, term LIMIT 15
+"""
+
+STEMMED_TERM_COUNTS_SQL = f"""{_TERMS_CTE},
+tot AS (SELECT term, sum(n) AS total FROM tdm GROUP BY term),
+st AS (SELECT term, total, CASE
+    WHEN suffix(term, 'mente') AND length(term) - 5 >= 3 THEN left(term, length(term) - 5)
+    WHEN suffix(term, 'es') AND length(term) - 2 >= 3 THEN left(term, length(term) - 2)
+    WHEN suffix(term, 's') AND length(term) - 1 >= 3 THEN left(term, length(term) - 1)
+    ELSE term END AS stem FROM tot)
+SELECT stem, sum(total) AS total, count(*) AS forms FROM st GROUP BY stem
+"""
+
+SPEECH_LENGTHS_SQL = """
+SELECT speech_id, speaker, party, year, len(regexp_extract_all(coalesce(text, ''), '\\S+'))::BIGINT AS words
+FROM speeches
+"""
+
+WORD_FREQUENCIES_SQL = """
+WITH w AS (SELECT speech_id, unnest(regexp_extract_all(lower(coalesce(text, '')), '[\\pL\\pN]+')) AS word
+           FROM speeches)
+SELECT word, count(*) AS n, count(DISTINCT speech_id) AS docs FROM w GROUP BY word
+"""
+
+NGRAM_FREQUENCIES_SQL = """
+WITH w AS (SELECT regexp_extract_all(lower(coalesce(text, '')), '[\\pL\\pN]+') AS ws FROM speeches),
+g AS (SELECT unnest(list_transform(range(1, len(ws)), lambda i: ws[i] || ' ' || ws[i + 1])) AS ngram
+      FROM w WHERE len(ws) >= 2)
+SELECT 2 AS n, ngram, count(*) AS count FROM g GROUP BY ngram
+"""
+
+_CATS = ["anger", "anticipation", "disgust", "fear", "joy", "sadness", "surprise", "trust", "negative", "positive"]
+SPEECH_SENTIMENT_SQL = f"""
+WITH w AS (SELECT DISTINCT speech_id, unnest(regexp_extract_all(lower(coalesce(text, '')), '\\pL+')) AS word
+           FROM speeches),
+lex AS (SELECT DISTINCT word, category FROM emotion_lexicon),
+c AS (SELECT speech_id, {', '.join(f"count(*) FILTER (category = '{c}') AS {c}" for c in _CATS)}
+      FROM w JOIN lex USING (word) GROUP BY speech_id)
+SELECT s.speech_id, {', '.join(f'coalesce({c}, 0) AS {c}' for c in _CATS)}
+FROM speeches s LEFT JOIN c USING (speech_id)
+"""
+
+EMOTION_SHARES_SQL = f"""
+WITH sc AS ({SPEECH_SENTIMENT_SQL}),
+t AS (SELECT {', '.join(f'sum({c}) AS {c}' for c in _CATS[:8])} FROM sc),
+l AS (SELECT emotion, total FROM t UNPIVOT (total FOR emotion IN ({', '.join(_CATS[:8])})))
+SELECT emotion, total::BIGINT AS total, total / nullif(sum(total) OVER (), 0) AS share FROM l
+"""

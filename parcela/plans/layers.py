@@ -58,3 +58,42 @@ def district_crime_means(spark: SparkSession, root: str) -> DataFrame:
 def district_crime_totals(spark: SparkSession, root: str) -> DataFrame:
     """Total crime and theft per district boundary."""
     return ly.district_crime_totals(table(spark, root, "crime_stats"), table(spark, root, "boundaries"))
+
+
+TREES_PER_ZONE_SQL = """
+SELECT substr(upz_code, 4) AS upz_code, count(*) AS trees
+FROM trees WHERE upz_code IS NOT NULL GROUP BY 1
+"""
+
+_NORMALIZED = "translate(lower(trim({})), 'áéíóúàèìòùäëïöüâêîôû', 'aeiouaeiouaeiouaeiou')"
+_OFFENCES = ["homicidios", "lesiones", "hurto_personas", "hurto_residencias", "hurto_comercio", "hurto_autos",
+             "hurto_motos", "hurto_bicicletas", "hurto_celulares", "delitos_sexuales", "violencia_intrafamiliar"]
+_MEANS = ", ".join(f"({' + '.join(f'{o}_{y}' for y in (2018, 2019, 2020, 2021))}) / 4 AS {o}" for o in _OFFENCES)
+
+DISTRICT_CRIME_TOTALS_SQL = f"""
+WITH d AS (SELECT code, {_NORMALIZED.format('name')} AS n FROM boundaries WHERE level = 'district'),
+m AS (SELECT {_NORMALIZED.format('district_name')} AS n, {_MEANS} FROM crime_stats)
+SELECT d.code AS district_code, {' + '.join(f'm.{o}' for o in _OFFENCES)} AS total_crime,
+       {' + '.join(f'm.{o}' for o in _OFFENCES if o.startswith('hurto_'))} AS theft
+FROM d LEFT JOIN m ON d.n = m.n
+"""
+
+DISTRICT_CRIME_MEANS_SQL = f"""
+WITH d AS (SELECT code, {_NORMALIZED.format('name')} AS n FROM boundaries WHERE level = 'district'),
+m AS (SELECT {_NORMALIZED.format('district_name')} AS n, {_MEANS} FROM crime_stats),
+j AS (SELECT d.code, m.* EXCLUDE (n) FROM d LEFT JOIN m ON d.n = m.n)
+SELECT code AS district_code, offence, mean_count
+FROM j UNPIVOT INCLUDE NULLS (mean_count FOR offence IN ({', '.join(_OFFENCES)}))
+"""
+
+TAG_CATALOG_SQL = """
+SELECT t.key AS key, t.value AS value, count(DISTINCT place_id) AS places
+FROM (SELECT place_id, unnest(tags) AS t FROM places) GROUP BY 1, 2
+"""
+
+BIKE_LANE_VERTICES_SQL = """
+WITH p AS (SELECT lane_id, unnest(geometry) AS verts, generate_subscripts(geometry, 1) - 1 AS part FROM bike_lanes)
+SELECT lane_id, part::INT AS part, (generate_subscripts(verts, 1) - 1)::INT AS seq,
+       unnest(verts).x AS lon, unnest(verts).y AS lat
+FROM p
+"""
