@@ -22,15 +22,21 @@ def recency_key() -> Column:
     return F.struct("ingested_at", "published_at", "price")
 
 
-def current_listings(listings: DataFrame) -> DataFrame:
+def current_listings(listings: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``property_id``: its latest snapshot by :func:`recency_key`.
 
     Written as a grouped ``max`` over a struct whose first fields are the
-    recency key and whose last field is the whole row, so the choice is total
-    (exact copies collapse, other ties fall to the row values) and the
-    aggregation combines map-side: a listing with a huge number of snapshots
-    never has to be held or sorted in one task.
+    recency key and whose last field is the carried row, so exact copies
+    collapse and the aggregation combines map-side: a listing with a huge
+    number of snapshots never has to be held or sorted in one task.
+    ``columns`` limits the carried row to what the caller needs, so the
+    Parquet scan reads only those columns (ties on the whole recency key are
+    then broken by the carried values).
     """
+    if columns is not None:
+        keep = ["property_id", "ingested_at", "published_at", "price"] + [c for c in columns if c not in (
+            "property_id", "ingested_at", "published_at", "price")]
+        listings = listings.select(*keep)
     cols = [c for c in listings.columns if c != "property_id"]
     best = F.max(F.struct(recency_key().alias("k"), F.struct(*cols).alias("row"))).alias("best")
     return listings.groupBy("property_id").agg(best).select("property_id", "best.row.*")

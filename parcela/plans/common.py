@@ -13,9 +13,9 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def current(spark: SparkSession, root: str) -> DataFrame:
-    """Current snapshot of every listing under ``root``."""
-    return current_listings(read_table(spark, root, "listings"))
+def current(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Current snapshot of every listing under ``root``, with only ``columns`` (all when none are named)."""
+    return current_listings(read_table(spark, root, "listings"), list(columns) if columns else None)
 
 
 def latest_blocks(blocks: DataFrame) -> DataFrame:

@@ -68,7 +68,7 @@ def first_zones(cur: DataFrame, boundaries: DataFrame) -> DataFrame:
 
 def listing_zones(spark: SparkSession, root: str) -> DataFrame:
     """District, planning zone and neighbourhood containing each listing; one null row per level without a match."""
-    cur = current(spark, root)
+    cur = current(spark, root, "lon", "lat")
     pairs = zone_pairs(cur, table(spark, root, "boundaries")).drop("boundary_id")
     every = cur.select("property_id", F.explode(F.array(*[F.lit(x) for x in LEVELS])).alias("level"))
     return every.join(pairs, ["property_id", "level"], "left").select("property_id", "level", "code", "name")
@@ -76,7 +76,7 @@ def listing_zones(spark: SparkSession, root: str) -> DataFrame:
 
 def listing_zone_indicators(spark: SparkSession, root: str) -> DataFrame:
     """Public-space, green-space and street-light indicators of the containing district and planning zone."""
-    cur = current(spark, root)
+    cur = current(spark, root, "lon", "lat")
     bnd = table(spark, root, "boundaries")
     pairs = zone_pairs(cur, bnd, ["district", "upz"])
     attrs = bnd.select("boundary_id", "public_space_m2", "green_space_m2", "street_lights")
@@ -95,7 +95,7 @@ def listing_zone_indicators(spark: SparkSession, root: str) -> DataFrame:
 
 def listing_upz_fill(spark: SparkSession, root: str) -> DataFrame:
     """Missing planning-zone code filled with the commonest zone code among listings of the same neighbourhood."""
-    z = first_zones(current(spark, root), table(spark, root, "boundaries")) \
+    z = first_zones(current(spark, root, "lon", "lat"), table(spark, root, "boundaries")) \
         .select("property_id", F.col("sector_code"), F.col("upz_code"))
     mode = group_mode(z, ["sector_code"], "upz_code").withColumnRenamed("upz_code", "_m")
     out = z.join(mode, "sector_code", "left")
@@ -106,7 +106,7 @@ def listing_upz_fill(spark: SparkSession, root: str) -> DataFrame:
 
 def listing_attribute_lookup(spark: SparkSession, root: str) -> DataFrame:
     """District crime total and planning-zone tree count of each listing's containing district and zone."""
-    cur = current(spark, root)
+    cur = current(spark, root, "lon", "lat")
     bnd = table(spark, root, "boundaries")
     pairs = zone_pairs(cur, bnd, ["district", "upz"])
     totals = ly.district_crime_totals(table(spark, root, "crime_stats"), bnd).select("district_code", "total_crime")
@@ -130,7 +130,7 @@ def nearest_block(cur: DataFrame, blocks: DataFrame) -> DataFrame:
 
 def listing_nearest_block(spark: SparkSession, root: str) -> DataFrame:
     """Attributes of the nearest block of the latest snapshot, with the distance to its shape."""
-    near = nearest_block(current(spark, root), latest_blocks(table(spark, root, "blocks")))
+    near = nearest_block(current(spark, root, "lon", "lat"), latest_blocks(table(spark, root, "blocks")))
     return near.select("property_id", "block_code",
                        F.when(F.col("stratum") != 0, F.col("stratum")).alias("stratum"),
                        "appraisal_commercial", "appraisal_cadastral", "land_group", "built_area_residential",
@@ -141,7 +141,7 @@ def listing_block_snapshot_area(spark: SparkSession, root: str,
                                 snapshot: dt.date = dt.date(2023, 12, 31)) -> DataFrame:
     """Residential built area of the nearest block from one chosen snapshot date."""
     blocks = table(spark, root, "blocks").filter(F.col("snapshot_date") == F.lit(snapshot))
-    near = nearest_to_listings(current(spark, root), blocks, kind="polygon", tie=["block_id"],
+    near = nearest_to_listings(current(spark, root, "lon", "lat"), blocks, kind="polygon", tie=["block_id"],
                                carry=["block_code", "built_area_residential"])
     return near.select("property_id", "block_code", "built_area_residential")
 
@@ -153,7 +153,7 @@ def place_features(places: DataFrame) -> DataFrame:
 def nearest_place_distance(spark: SparkSession, root: str, kinds=PLACE_KINDS) -> DataFrame:
     """Metres from each listing to the nearest place of each kind (polygons at their centroid)."""
     feats = place_features(table(spark, root, "places"))
-    near = nearest_to_listings(current(spark, root), feats, kind="point", tie=["place_id"], carry=[],
+    near = nearest_to_listings(current(spark, root, "lon", "lat"), feats, kind="point", tie=["place_id"], carry=[],
                                group="kind", groups=list(kinds))
     return near.select("property_id", "kind", "distance_m")
 
@@ -162,14 +162,14 @@ def nearest_bike_lane_distance(spark: SparkSession, root: str) -> DataFrame:
     """Metres to the nearest bike-lane vertex and the lane it belongs to (ties to the smaller lane)."""
     v = line_vertices(table(spark, root, "bike_lanes")).select("lane_id", F.col("lon").alias("fx"),
                                                                 F.col("lat").alias("fy"))
-    near = nearest_to_listings(current(spark, root), v, kind="point", tie=["lane_id"], carry=[])
+    near = nearest_to_listings(current(spark, root, "lon", "lat"), v, kind="point", tie=["lane_id"], carry=[])
     return near.select("property_id", "distance_m", "lane_id")
 
 
 def distance_to_business_centre(spark: SparkSession, root: str, codes=ly.BUSINESS_DISTRICTS) -> DataFrame:
     """Metres from each listing to the business-centre anchor (null without coordinates or anchor)."""
     anchor = ly.business_centre(table(spark, root, "boundaries"), codes).first()
-    cur = current(spark, root)
+    cur = current(spark, root, "lon", "lat")
     if anchor is None or anchor["lon"] is None:
         return cur.select("property_id", F.lit(None).cast("double").alias("distance_m"))
     d = geo.haversine_m(F.col("lon"), F.col("lat"), F.lit(anchor["lon"]), F.lit(anchor["lat"]))
@@ -189,6 +189,6 @@ def restaurant_blocks(places: DataFrame, blocks: DataFrame) -> DataFrame:
 def restaurant_block_count(spark: SparkSession, root: str) -> DataFrame:
     """Number of restaurants snapped to the block of each listing's nearest restaurant."""
     rb = restaurant_blocks(table(spark, root, "places"), table(spark, root, "blocks"))
-    near = nearest_to_listings(current(spark, root), rb, kind="point", tie=["place_id"],
+    near = nearest_to_listings(current(spark, root, "lon", "lat"), rb, kind="point", tie=["place_id"],
                                carry=["block_code", "restaurants"])
     return near.select("property_id", "block_code", "restaurants")

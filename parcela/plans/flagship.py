@@ -20,7 +20,7 @@ from parcela.plans.text_features import structured_or_text_frame
 
 def district_price_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per containing district: priced training listings, median price per m2 and mean metres to a station."""
-    cur = current(spark, root)
+    cur = current(spark, root, "sample", "lon", "lat", "surface_covered", "bathrooms", "title", "description")
     sot = structured_or_text_frame(cur).select("property_id", "area")
     qa = quantiles(sot, "area", [0.05, 0.95])
     sot = sot.withColumn("area", ou.clamp(F.col("area"), qa[0], qa[1]))

@@ -29,32 +29,32 @@ def missingness_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 def summary_stats(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean, sd, min, quartiles and max of the numeric listing columns per split."""
-    return pr.summary_stats(current(spark, root), NUMERIC)
+    return pr.summary_stats(current(spark, root, "sample", *NUMERIC), NUMERIC)
 
 
 def value_counts(spark: SparkSession, root: str, columns=("property_type", "bedrooms")) -> DataFrame:
     """One- or two-way frequency table of listing columns."""
-    return pr.value_counts(current(spark, root), list(columns))
+    return pr.value_counts(current(spark, root, *columns), list(columns))
 
 
 def column_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Agreement of rooms with bedrooms and of total with covered surface."""
-    return pr.column_agreement(current(spark, root), [("rooms", "bedrooms"), ("surface_total", "surface_covered")])
+    return pr.column_agreement(current(spark, root, "rooms", "bedrooms", "surface_total", "surface_covered"), [("rooms", "bedrooms"), ("surface_total", "surface_covered")])
 
 
 def price_histogram(spark: SparkSession, root: str, column: str = "price", bins: int = 30) -> DataFrame:
     """Equal-width histogram of a listing column with its mean and median."""
-    return pr.histogram(current(spark, root), column, bins)
+    return pr.histogram(current(spark, root, column), column, bins)
 
 
 def boxplot_stats(spark: SparkSession, root: str, column: str = "surface_covered") -> DataFrame:
     """Quartiles, whiskers and outlier count of a listing column."""
-    return pr.boxplot_stats(current(spark, root), column)
+    return pr.boxplot_stats(current(spark, root, column), column)
 
 
 def price_density(spark: SparkSession, root: str, column: str = "price") -> DataFrame:
     """Gaussian kernel density of a listing column on 512 points."""
-    return pr.kernel_density(current(spark, root), column)
+    return pr.kernel_density(current(spark, root, column), column)
 
 
 def level_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -69,7 +69,8 @@ def near_zero_variance(spark: SparkSession, root: str) -> DataFrame:
 
 def price_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 1st-99th percentiles of price and covered surface per property type."""
-    return pr.approx_percentiles(current(spark, root), "property_type", ["price", "surface_covered"])
+    return pr.approx_percentiles(current(spark, root, "property_type", "surface_covered"), "property_type",
+                                 ["price", "surface_covered"])
 
 
 def drop_constant_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -79,12 +80,12 @@ def drop_constant_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def sigma_outliers(spark: SparkSession, root: str, column: str = "price", k: float = 2.0) -> DataFrame:
     """Listings at or beyond two sample standard deviations from the mean."""
-    return ou.sigma_outliers(current(spark, root), "property_id", column, k)
+    return ou.sigma_outliers(current(spark, root, column), "property_id", column, k)
 
 
 def winsorize_listings(spark: SparkSession, root: str) -> DataFrame:
     """Area clamped to its 5%-95% quantiles, price to its 95% and bathrooms to their 97.5% quantile."""
-    cur = current(spark, root)
+    cur = current(spark, root, "surface_covered", "bathrooms", "title", "description")
     sot = structured_or_text_frame(cur).join(cur.select("property_id", "price"), "property_id")
     qa = pr.quantiles(sot, "area", [0.05, 0.95])
     qp = pr.quantiles(sot, "price", [0.95])
@@ -103,7 +104,7 @@ def listing_block_stratum(spark: SparkSession, root: str, cur: DataFrame) -> Dat
 
 def area_outlier_replace(spark: SparkSession, root: str, limit: float = 1000.0) -> DataFrame:
     """Areas above 1000 m2 replaced by the mean area of their bedrooms, bathrooms and stratum group."""
-    cur = current(spark, root)
+    cur = current(spark, root, "bedrooms", "bathrooms", "surface_covered", "surface_total", "lon", "lat")
     s = listing_block_stratum(spark, root, cur)
     df = cur.select("property_id", "bedrooms", "bathrooms",
                     F.coalesce("surface_covered", "surface_total").alias("area")).join(s, "property_id", "left")
@@ -124,19 +125,20 @@ def drop_incomplete(df: DataFrame, required=REQUIRED) -> DataFrame:
 
 def drop_incomplete_train(spark: SparkSession, root: str, required=REQUIRED) -> DataFrame:
     """Training listings still missing a required value removed, every test listing kept."""
-    return drop_incomplete(current(spark, root), required).select("property_id", "sample")
+    return drop_incomplete(current(spark, root, "sample", *required), required).select("property_id", "sample")
 
 
 def exclude_large_areas(spark: SparkSession, root: str, limit: float = 1000.0) -> DataFrame:
     """Current listings whose id never shows a raw area above 1000 m2 in any snapshot."""
     raw = table(spark, root, "listings")
     bad = raw.filter((F.col("surface_total") > limit) | (F.col("surface_covered") > limit)).select("property_id")
-    return current(spark, root).select("property_id").join(bad, "property_id", "left_anti")
+    return current(spark, root, "property_id").select("property_id").join(bad, "property_id", "left_anti")
 
 
 def price_quintiles(spark: SparkSession, root: str) -> DataFrame:
     """Priced, located training listings with their price quintile and its bounds."""
-    cur = current(spark, root).filter(is_train() & F.col("price").isNotNull() & F.col("lon").isNotNull()
+    cur = current(spark, root, "sample", "lon", "lat").filter(is_train() & F.col("price").isNotNull()
+                                                            & F.col("lon").isNotNull()
                                       & F.col("lat").isNotNull())
     out = ou.quantile_bins(cur.select("property_id", "lon", "lat", "price"), "price", 5)
     return out.select("property_id", "lon", "lat", "price", "quintile", "lower", "upper")
@@ -144,14 +146,14 @@ def price_quintiles(spark: SparkSession, root: str) -> DataFrame:
 
 def one_hot_levels(spark: SparkSession, root: str) -> DataFrame:
     """Full-rank one-hot coding of property type fitted on training rows, unseen levels to 'new'."""
-    cur = current(spark, root)
+    cur = current(spark, root, "sample", "property_type")
     levels = fe.fit_levels(cur.filter(is_train()), "property_type")
     return fe.one_hot_long(cur, "property_id", "property_type", levels)
 
 
 def standardize_features(spark: SparkSession, root: str) -> DataFrame:
     """Z-scores of numeric listing columns with training mean and sample sd."""
-    cur = current(spark, root)
+    cur = current(spark, root, "sample", *SCALED)
     scaler = fe.fit_scaler(cur.filter(is_train()), SCALED)
     return fe.standardize_long(cur, "property_id", SCALED, scaler)
 

@@ -20,7 +20,7 @@ def with_text(cur: DataFrame) -> DataFrame:
 
 
 def _text(spark: SparkSession, root: str) -> DataFrame:
-    return with_text(current(spark, root))
+    return with_text(current(spark, root, "title", "description"))
 
 
 def listing_text(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +70,7 @@ def amenity_flags(spark: SparkSession, root: str) -> DataFrame:
 
 def phrase_flags(spark: SparkSession, root: str) -> DataFrame:
     """Flags set when the whole trimmed description equals a listed phrase."""
-    return current(spark, root).select("property_id", *tx.phrase_flags(F.col("description")))
+    return current(spark, root, "description").select("property_id", *tx.phrase_flags(F.col("description")))
 
 
 def structured_or_text_frame(cur: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def structured_or_text_frame(cur: DataFrame) -> DataFrame:
 
 def structured_or_text(spark: SparkSession, root: str) -> DataFrame:
     """Area and bathrooms from the structured columns first and the text second; parking 0 when unmentioned."""
-    return structured_or_text_frame(current(spark, root))
+    return structured_or_text_frame(current(spark, root, "surface_covered", "bathrooms", "title", "description"))
 
 
 def ngram_search(spark: SparkSession, root: str, n: int = 2, literal: str = "bano") -> DataFrame:
