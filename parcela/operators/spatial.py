@@ -112,9 +112,25 @@ def _best(pairs: DataFrame, kind: str, tie: list[str], carry: list[str]) -> Data
     return pairs.groupBy("_pid", "_grp", "_px", "_py").agg(F.min(cand).alias("_best"))
 
 
+def group_cells(feats: DataFrame, min_cell: float, per_cell: float = 1.0) -> DataFrame:
+    """``_grp`` -> ``_cell``: a base cell size per feature group from its density.
+
+    The cell holds about ``per_cell`` features on average (the square root of
+    the group's extent per feature), never less than the features' mean extent
+    or ``min_cell``; dense layers get small cells and sparse ones large cells,
+    so most points find their nearest feature in the first neighbourhood.
+    """
+    b = F.col("_b")
+    st = feats.groupBy("_grp").agg(
+        F.count("*").alias("_n"), (F.max(b.maxx) - F.min(b.minx)).alias("_w"), (F.max(b.maxy) - F.min(b.miny)).alias("_h"),
+        F.avg(F.greatest(b.maxx - b.minx, b.maxy - b.miny)).alias("_ext"))
+    spacing = F.sqrt(F.col("_w") * F.col("_h") * per_cell / F.col("_n"))
+    return st.select("_grp", F.greatest(spacing, F.col("_ext"), F.lit(min_cell)).alias("_cell"))
+
+
 def nearest(points: DataFrame, features: DataFrame, *, kind: str, point_keys: list[str],
             tie: list[str], carry: list[str] | None = None, group: str | None = None,
-            cell: float = 0.005, factor: int = 4, levels: int = 3,
+            cell: float = 0.0005, factor: int = 4, levels: int = 2,
             lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Exact nearest feature of each point, optionally per feature group.
 
@@ -122,7 +138,8 @@ def nearest(points: DataFrame, features: DataFrame, *, kind: str, point_keys: li
     polygon column (``kind='polygon'``; distance 0 inside, else metres to the
     boundary).  Ties on distance go to the smallest ``tie`` columns.  When
     ``group`` is given, ``points`` carries that column as well and a point is
-    matched only with features of its own group.
+    matched only with features of its own group.  ``cell`` is the smallest
+    base cell (degrees); the base cell of each group follows its density.
 
     Returns ``point_keys``, ``group`` (if any), ``distance_m`` and the ``carry``
     feature columns, one row per point (and group) that has a feature.
@@ -131,23 +148,24 @@ def nearest(points: DataFrame, features: DataFrame, *, kind: str, point_keys: li
     """
     carry = list(dict.fromkeys((carry or []) + tie))
     feats = _feature_frame(features, kind, group, carry)
+    cells = broadcast_if_small(cut_lineage(group_cells(feats, cell)), 100_000)
+    feats = feats.join(cells, "_grp")
     grp = F.col(group) if group else F.lit(0)
     pts = (points.select(F.struct(*point_keys).alias("_pid"), grp.alias("_grp"),
                          F.col(lon).alias("_px"), F.col(lat).alias("_py"))
            .filter(F.col("_px").isNotNull() & F.col("_py").isNotNull()))
-    pts = cut_lineage(pts)
-    groups = broadcast_if_small(feats.select("_grp").distinct())
-    pts = pts.join(groups, "_grp", "left_semi")
+    pts = cut_lineage(pts.join(cells, "_grp"))
 
     resolved: list[DataFrame] = []
     todo = pts
     for level in range(levels):
-        size = cell * factor ** level
+        size = F.col("_cell") * float(factor ** level)
         rep = (feats.withColumn("_cx", F.explode(_cells(F.col("_b.minx"), F.col("_b.maxx"), size, 1)))
                .withColumn("_cy", F.explode(_cells(F.col("_b.miny"), F.col("_b.maxy"), size, 1))))
         q = (todo.withColumn("_cx", F.floor(F.col("_px") / size).cast("long"))
              .withColumn("_cy", F.floor(F.col("_py") / size).cast("long")))
-        best = _best(q.join(rep, ["_grp", "_cx", "_cy"]), kind, tie, carry)
+        best = _best(q.join(rep.drop("_cell"), ["_grp", "_cx", "_cy"]), kind, tie, carry)
+        best = best.join(cells, "_grp")
         # a feature with no replica in the 3 x 3 neighbourhood lies wholly outside it
         ix, iy = F.floor(F.col("_px") / size), F.floor(F.col("_py") / size)
         dx = F.least(F.col("_px") - (ix - 1) * size, (ix + 2) * size - F.col("_px"))
@@ -159,7 +177,7 @@ def nearest(points: DataFrame, features: DataFrame, *, kind: str, point_keys: li
         resolved.append(best.filter("_ok").select("_pid", "_grp", "_best"))
         todo = todo.join(best.filter("_ok").select("_pid", "_grp"), ["_pid", "_grp"], "left_anti")
 
-    resolved.append(_summary_fallback(todo, feats, kind, tie, carry, cell))
+    resolved.append(_summary_fallback(todo, feats, kind, tie, carry))
     out = resolved[0]
     for r in resolved[1:]:
         out = out.unionByName(r)
@@ -172,16 +190,17 @@ def nearest(points: DataFrame, features: DataFrame, *, kind: str, point_keys: li
 
 
 def _summary_fallback(todo: DataFrame, feats: DataFrame, kind: str, tie: list[str],
-                      carry: list[str], size: float) -> DataFrame:
+                      carry: list[str]) -> DataFrame:
     """Exact nearest for the points the neighbourhood levels left open.
 
-    Every point meets the summaries (bounding cells) of the non-empty grid
+    Every point meets the summaries (bounding cells) of the non-empty base
     cells of its group; their number is bounded by the covered area over the
     cell area, not by the data.  With ``lb`` the least and ``ub`` the largest
     distance from the point to a cell, no feature of a cell whose ``lb``
     exceeds the smallest ``ub`` can be nearest; only the surviving cells'
     features are compared.
     """
+    size = F.col("_cell")
     member = (feats.withColumn("_cx", F.explode(_cells(F.col("_b.minx"), F.col("_b.maxx"), size, 0)))
               .withColumn("_cy", F.explode(_cells(F.col("_b.miny"), F.col("_b.maxy"), size, 0))))
     summaries = member.select("_grp", "_cx", "_cy").distinct()
@@ -199,7 +218,7 @@ def _summary_fallback(todo: DataFrame, feats: DataFrame, kind: str, tie: list[st
     u = pc.groupBy("_pid", "_grp").agg(F.min("_ub").alias("_u"))
     keep = pc.join(u, ["_pid", "_grp"]).filter(F.col("_lb") <= F.col("_u")).select("_pid", "_grp", "_px", "_py",
                                                                                   "_cx", "_cy")
-    best = _best(keep.join(member, ["_grp", "_cx", "_cy"]), kind, tie, carry)
+    best = _best(keep.join(member.drop("_cell"), ["_grp", "_cx", "_cy"]), kind, tie, carry)
     return best.select("_pid", "_grp", "_best")
 
 
