@@ -148,10 +148,11 @@ def point_in_ring(px: Column, py: Column, ring: Column) -> Column:
     return (hits % 2) == 1
 
 
-def point_in_polygon(px, py, poly: Column) -> Column:
+def point_in_polygon(px, py, poly: Column, closed: bool = False) -> Column:
     """True when some part holds the point inside its outer ring and outside all of its holes.
 
-    Rings are closed first when open.  Coordinates are planar (x = lon, y = lat).
+    Rings are closed first when open (pass ``closed=True`` for a polygon that
+    went through :func:`close_rings` already).  Coordinates are planar (x = lon, y = lat).
     """
     px, py = _c(px), _c(py)
 
@@ -160,7 +161,7 @@ def point_in_polygon(px, py, poly: Column) -> Column:
             outer = let(F.element_at(rings, 1), lambda r: point_in_ring(px, py, r))
             holes = F.slice(rings, F.lit(2), F.greatest(F.size(rings) - 1, F.lit(0)))
             return outer & ~F.exists(holes, lambda h: point_in_ring(px, py, h))
-        return let(F.transform(part, close_ring), body)
+        return body(part) if closed else let(F.transform(part, close_ring), body)
 
     return F.coalesce(F.exists(poly, part_contains), F.lit(False))
 
@@ -179,24 +180,22 @@ def distance_to_segment_m(px: Column, py: Column, a: Column, b: Column) -> Colum
     len2 = dx * dx + dy * dy
     t = F.when(len2 > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), -(ax * dx + ay * dy) / len2))) \
         .otherwise(F.lit(0.0))
+    return haversine_m(px, py, px + (ax + t * dx) / k, py + ay + t * dy)
 
-    def at(tt):
-        return haversine_m(px, py, px + (ax + tt * dx) / k, py + ay + tt * dy)
-    return let(t, at)
 
-
-def distance_to_boundary_m(px, py, poly: Column) -> Column:
+def distance_to_boundary_m(px, py, poly: Column, closed: bool = False) -> Column:
     """Great-circle metres from a point to the nearest point of any ring of a polygon."""
     px, py = _c(px), _c(py)
-    rings = F.flatten(close_rings(poly))
+    rings = F.flatten(poly if closed else close_rings(poly))
     per_ring = F.transform(rings, lambda r: F.array_min(
         _edges(r, lambda a, b: distance_to_segment_m(px, py, a, b))))
     return F.array_min(per_ring)
 
 
-def distance_to_polygon_m(px, py, poly: Column) -> Column:
+def distance_to_polygon_m(px, py, poly: Column, closed: bool = False) -> Column:
     """0 when the point lies inside the polygon, else metres to its boundary."""
-    return F.when(point_in_polygon(px, py, poly), F.lit(0.0)).otherwise(distance_to_boundary_m(px, py, poly))
+    return F.when(point_in_polygon(px, py, poly, closed), F.lit(0.0)).otherwise(
+        distance_to_boundary_m(px, py, poly, closed))
 
 
 def city_grid_to_lonlat(easting, northing) -> Column:

@@ -52,7 +52,7 @@ def within_join(points: DataFrame, polygons: DataFrame, *, point_keys: list[str]
     caller left-joins the pairs back.  Polygons may overlap, so a point may
     pair with several.
     """
-    pg = (polygons.select(*polygon_keys, F.col(geometry).alias("_g"))
+    pg = (polygons.select(*polygon_keys, geo.close_rings(F.col(geometry)).alias("_g"))
           .withColumn("_b", polygon_bbox(F.col("_g")))
           .filter(F.col("_b.minx").isNotNull()))
     pg = (pg.withColumn("_cx", F.explode(_cells(F.col("_b.minx"), F.col("_b.maxx"), cell, 0)))
@@ -64,7 +64,7 @@ def within_join(points: DataFrame, polygons: DataFrame, *, point_keys: list[str]
     pairs = pts.join(broadcast_if_small(pg), ["_cx", "_cy"])
     inside = (F.col("_px").between(F.col("_b.minx"), F.col("_b.maxx"))
               & F.col("_py").between(F.col("_b.miny"), F.col("_b.maxy"))
-              & geo.point_in_polygon(F.col("_px"), F.col("_py"), F.col("_g")))
+              & geo.point_in_polygon(F.col("_px"), F.col("_py"), F.col("_g"), closed=True))
     return pairs.filter(inside).select(*point_keys, *polygon_keys)
 
 
@@ -95,19 +95,64 @@ def _feature_frame(features: DataFrame, kind: str, group: str | None, carry: lis
             .filter(F.col("_fx").isNotNull() & F.col("_fy").isNotNull())
         return f.withColumn("_b", F.struct(F.col("_fx").alias("minx"), F.col("_fy").alias("miny"),
                                            F.col("_fx").alias("maxx"), F.col("_fy").alias("maxy")))
-    f = features.select(g.alias("_grp"), F.col("geometry").alias("_g"), *carry)
-    return f.withColumn("_b", polygon_bbox(F.col("_g"))).filter(F.col("_b.minx").isNotNull())
+    # rings are closed and cut into edges once per feature, not again for every candidate pair
+    f = features.select(g.alias("_grp"), geo.close_rings(F.col("geometry")).alias("_g"), *carry)
+    return (f.withColumn("_b", polygon_bbox(F.col("_g"))).filter(F.col("_b.minx").isNotNull())
+            .withColumn("_e", polygon_edges(F.col("_g"))).drop("_g"))
+
+
+def polygon_edges(poly: Column) -> Column:
+    """``array<struct<part, ring, a, b>>``: every edge of every closed ring, with its part and ring index."""
+    def ring_edges(ring, ri, pi):
+        n = F.size(ring) - 1
+        return F.zip_with(F.slice(ring, F.lit(1), n), F.slice(ring, F.lit(2), n),
+                          lambda a, b: F.struct(pi.alias("part"), ri.alias("ring"), a.alias("a"), b.alias("b")))
+    return F.flatten(F.flatten(F.transform(poly, lambda part, pi: F.transform(
+        part, lambda ring, ri: ring_edges(ring, ri, pi)))))
 
 
 def _distance(kind: str) -> Column:
     px, py = F.col("_px"), F.col("_py")
     if kind == "point":
         return geo.haversine_m(px, py, F.col("_fx"), F.col("_fy"))
-    return geo.distance_to_polygon_m(px, py, F.col("_g"))
+    return geo.distance_to_polygon_m(px, py, F.col("_g"), closed=True)
+
+
+_KEYS = ["_grp", "_cx", "_cy", "_pid", "_px", "_py"]
+
+
+def _polygon_distances(pairs: DataFrame, carry: list[str]) -> DataFrame:
+    """Distance of each (point, cell, polygon) candidate: 0 inside, else metres to the nearest edge.
+
+    Edges become rows, so the crossing test and the point-to-segment distance
+    are plain arithmetic; parity per ring, containment per part and the
+    minimum per polygon are grouped aggregates keyed by the cell first, so
+    they reuse the partitioning of the cell join.
+    """
+    px, py = F.col("_px"), F.col("_py")
+    e = pairs.select(*_KEYS, *carry, F.explode("_e").alias("e"))
+    a, b = F.col("e.a"), F.col("e.b")
+    straddle = (a.y > py) != (b.y > py)
+    xint = (b.x - a.x) * F.try_divide(py - a.y, b.y - a.y) + a.x
+    cross = F.when(straddle & (px < xint), F.lit(1)).otherwise(F.lit(0))
+    e = e.select(*_KEYS, *carry, F.col("e.part").alias("_part"), F.col("e.ring").alias("_ring"),
+                 cross.alias("_x"), geo.distance_to_segment_m(px, py, a, b).alias("_d"))
+    rings = e.groupBy(*_KEYS, *carry, "_part", "_ring").agg((F.sum("_x") % 2).alias("_par"), F.min("_d").alias("_d"))
+    parts = rings.groupBy(*_KEYS, *carry, "_part").agg(
+        F.max(F.when(F.col("_ring") == 0, F.col("_par"))).alias("_o"),
+        F.max(F.when(F.col("_ring") > 0, F.col("_par"))).alias("_h"), F.min("_d").alias("_d"))
+    inside_part = (F.col("_o") == 1) & (F.coalesce(F.col("_h"), F.lit(0)) == 0)
+    polys = parts.groupBy(*_KEYS, *carry).agg(F.max(inside_part.cast("int")).alias("_in"), F.min("_d").alias("_d"))
+    return polys.withColumn("_dist", F.when(F.col("_in") == 1, F.lit(0.0)).otherwise(F.col("_d")))
 
 
 def _best(pairs: DataFrame, kind: str, tie: list[str], carry: list[str]) -> DataFrame:
-    cand = F.struct(_distance(kind).alias("d"), *[F.col(t).alias(f"_t{i}") for i, t in enumerate(tie)],
+    if kind == "polygon":
+        pairs = _polygon_distances(pairs, carry)
+        d = F.col("_dist")
+    else:
+        d = _distance(kind)
+    cand = F.struct(d.alias("d"), *[F.col(t).alias(f"_t{i}") for i, t in enumerate(tie)],
                     F.struct(*carry).alias("f"))
     return pairs.groupBy("_pid", "_grp", "_px", "_py").agg(F.min(cand).alias("_best"))
 

@@ -144,3 +144,30 @@ def test_nearest_place_distance_one_row_per_listing_and_kind(spark, sf0001):
     n = current(spark, sf0001).filter(F.col("lon").isNotNull()).count()
     assert rows.count() == n * len(enrichment.PLACE_KINDS)
     assert rows.select("property_id", "kind").distinct().count() == rows.count()
+
+
+def test_nearest_polygon_with_holes_and_parts_matches_brute_force(spark):
+    rnd = random.Random(11)
+    polys = []
+    for i in range(40):
+        x, y = -74.2 + rnd.random() * 0.18, 4.58 + rnd.random() * 0.22
+        s = 0.002 + rnd.random() * 0.004
+        outer = _square(x, y, x + s, y + s)[:-1]  # left open on purpose
+        hole = _square(x + s / 4, y + s / 4, x + s / 2, y + s / 2)
+        second = _square(x + 2 * s, y, x + 3 * s, y + s)
+        polys.append((i, [[outer, hole], [second]] if i % 2 else [[outer]]))
+    pts = [(f"p{i}", -74.21 + rnd.random() * 0.2, 4.57 + rnd.random() * 0.25) for i in range(250)]
+    # a point inside a hole, one inside an outer ring, and one far away
+    x, y = polys[1][1][0][0][0]["x"], polys[1][1][0][0][0]["y"]
+    pts += [("in_hole", x + 0.0007 * 1.0, y + 0.0007), ("far", -60.0, 20.0)]
+    fdf = spark.createDataFrame(polys, T.StructType([T.StructField("fid", T.LongType()),
+                                                     T.StructField("geometry", POLY)]))
+    pdf = spark.createDataFrame(pts, "pid string, lon double, lat double")
+    got = {r["pid"]: (r["distance_m"], r["fid"]) for r in
+           nearest(pdf, fdf, kind="polygon", point_keys=["pid"], tie=["fid"]).collect()}
+    brute = pdf.crossJoin(fdf).withColumn("d", geo.distance_to_polygon_m(F.col("lon"), F.col("lat"), F.col("geometry")))
+    want = {r["pid"]: (r["b"]["d"], r["b"]["fid"]) for r in
+            brute.groupBy("pid").agg(F.min(F.struct("d", "fid")).alias("b")).collect()}
+    assert set(got) == set(want)
+    for k, (d, fid) in want.items():
+        assert got[k][1] == fid and got[k][0] == pytest.approx(d, rel=1e-9, abs=1e-6), k
