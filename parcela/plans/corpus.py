@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.ml.clustering import LDA, BisectingKMeans
 from pyspark.ml.feature import CountVectorizer
@@ -182,10 +183,11 @@ def speech_corpus_report(spark: SparkSession, root: str, out_dir: str | None = N
 
     The term table, top terms, associations of the leading term, sentiment
     and the per-speech report are written as CSV folders under ``out_dir``
-    (default: a fresh folder in the shared checkpoint folder); the per-speech
+    (a fresh run folder; default in the shared checkpoint folder); the per-speech
     report is returned.
     """
-    out_dir = out_dir or scratch_path(spark, "speech-corpus-report")
+    out_dir = scratch_path(spark, "speech-corpus-report") if out_dir is None else \
+        f"{out_dir.rstrip('/')}/speech-corpus-report-{uuid.uuid4().hex}"
     lengths = speech_lengths(spark, root)
     tdm = cut_lineage(term_table(spark, root))
     terms = tdm.groupBy("speech_id").agg(F.sum("n").alias("terms"), F.count("*").alias("distinct_terms"))
@@ -198,9 +200,9 @@ def speech_corpus_report(spark: SparkSession, root: str, out_dir: str | None = N
     report = (lengths.join(terms, "speech_id", "left").join(clusters, "speech_id", "left")
               .join(dom, "speech_id", "left").join(sent, "speech_id", "left")
               .withColumn("polarity", F.col("positive") - F.col("negative")))
-    co.top_terms(tdm, 100).write.mode("overwrite").option("header", True).csv(f"{out_dir}/top_terms")
-    tdm.write.mode("overwrite").option("header", True).csv(f"{out_dir}/term_document")
-    report.write.mode("overwrite").option("header", True).csv(f"{out_dir}/speeches")
+    co.top_terms(tdm, 100).write.option("header", True).csv(f"{out_dir}/top_terms")
+    tdm.write.option("header", True).csv(f"{out_dir}/term_document")
+    report.write.option("header", True).csv(f"{out_dir}/speeches")
     return report
 
 

@@ -7,22 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcela.operators.listings import split_valid, staged_listings
 from parcela.session import ensure_checkpoint_dir, scratch_path
-from parcela.sources.tables import read_table, table_path
+from parcela.sources.tables import read_table, stage_table, table_path
 from parcela.streaming.upsert import read_keyed_table, run_upsert_stream
 
 
 def listings_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Validate raw listings, quarantine bad rows with a reason and write one current row per listing.
 
-    Both tables are written with overwrite under ``out_dir`` (default: a
-    ``parcela-stage`` folder in the shared checkpoint folder), so a rerun
-    replaces them; the staged table is returned as read back.
+    Both tables get a new version under ``out_dir`` (default: a
+    ``parcela-stage`` folder in the shared checkpoint folder); readers take the
+    newest (:func:`parcela.sources.tables.read_staged`), so a rerun replaces
+    the staged table instead of appending to it.
     """
     out_dir = out_dir or ensure_checkpoint_dir(spark).rstrip("/") + "/parcela-stage"
     good, bad = split_valid(read_table(spark, root, "listings"))
-    bad.write.mode("overwrite").parquet(f"{out_dir}/listings_quarantine")
-    staged_listings(good).write.mode("overwrite").parquet(f"{out_dir}/listings")
-    return spark.read.parquet(f"{out_dir}/listings")
+    stage_table(bad, f"{out_dir}/listings_quarantine")
+    return stage_table(staged_listings(good), f"{out_dir}/listings")
 
 
 def listings_upsert_stream(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

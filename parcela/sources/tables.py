@@ -79,7 +79,49 @@ def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("multiLine", True).csv(path))
 
 
-def stage_table(df: DataFrame, path: str) -> DataFrame:
-    """Write a stage as Parquet (nested columns included), replacing any previous run, and read it back."""
-    df.write.mode("overwrite").parquet(path)
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Newest committed ``version=...`` folder of a staged table, or None."""
+    fs, p = _fs(spark, table_dir)
+    if not fs.exists(p):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()
+                   and st.getPath().getName().startswith("version="))
+    for name in reversed(names):
+        if path_exists(spark, f"{table_dir.rstrip('/')}/{name}/_SUCCESS"):
+            return f"{table_dir.rstrip('/')}/{name}"
+    return None
+
+
+def stage_table(df: DataFrame, table_dir: str) -> DataFrame:
+    """Write a new version of a staged table (Parquet, nested columns included) and read it back.
+
+    Each run writes a fresh ``version=<time>-<id>`` folder and readers take the
+    newest committed one, so a rerun replaces what readers see without
+    deleting or appending to earlier output; old versions are left to the
+    owner's retention policy.
+    """
+    import datetime as dt
+    import uuid
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    path = f"{table_dir.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def read_staged(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest version of a staged table written by :func:`stage_table`."""
+    path = latest_version(spark, table_dir)
+    if path is None:
+        raise FileNotFoundError(f"no committed version under {table_dir}")
+    return spark.read.parquet(path)

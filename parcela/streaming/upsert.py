@@ -3,8 +3,8 @@
 Raw listing files are consumed with Structured Streaming.  Each micro-batch
 is validated; bad rows go to a quarantine folder, and the latest good
 version of each listing in the batch goes to a change folder named after the
-batch id.  Writing a batch's folders with overwrite makes a replayed batch
-(after a failure between the write and the offset commit) idempotent, and the
+batch id.  A replayed batch (after a failure between the write and the offset
+commit) finds its committed folders and skips them, so it is idempotent; the
 query checkpoint makes a restart resume at the first unprocessed file.  The
 keyed table is the per-key maximum over all change folders by recency, so
 the order in which batches arrive, late rows included, does not matter.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcela.operators.listings import normalized_sample, recency_key, split_valid
-from parcela.sources.tables import SCHEMAS
+from parcela.sources.tables import SCHEMAS, path_exists
 
 KEYED_COLUMNS = ["property_id", "sample", "price", "published_at", "ingested_at"]
 
@@ -27,12 +27,25 @@ def _latest(df: DataFrame) -> DataFrame:
     return df.groupBy("property_id").agg(best).select("property_id", "b.row.*")
 
 
+def _write_once(df: DataFrame, path: str) -> None:
+    """Write a batch folder unless a committed one exists: a replayed batch holds the same rows, so it is skipped.
+
+    A folder left without its commit marker by a crash mid-write was made by
+    this same batch and is replaced.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return
+    mode = "overwrite" if path_exists(spark, path) else "errorifexists"
+    df.write.mode(mode).parquet(path)
+
+
 def apply_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     """Write one micro-batch: quarantined rows and the batch's latest good row per listing."""
     good, bad = split_valid(batch)
-    bad.write.mode("overwrite").parquet(f"{table_dir}/quarantine/batch={batch_id}")
+    _write_once(bad, f"{table_dir}/quarantine/batch={batch_id}")
     changes = _latest(good.withColumn("sample", normalized_sample()).select(*KEYED_COLUMNS))
-    changes.write.mode("overwrite").parquet(f"{table_dir}/changes/batch={batch_id}")
+    _write_once(changes, f"{table_dir}/changes/batch={batch_id}")
 
 
 def run_upsert_stream(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,

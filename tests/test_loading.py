@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from parcela.operators.listings import current_listings, split_valid, staged_listings
 from parcela.plans import staging
-from parcela.sources.tables import SCHEMAS, read_table
+from parcela.sources.tables import SCHEMAS, read_staged, read_table
 from parcela.streaming.upsert import KEYED_COLUMNS, read_keyed_table, run_upsert_stream
 
 
@@ -34,6 +34,8 @@ def test_staged_load_one_row_per_listing_and_rerun_replaces(spark, sf001):
     n1 = a.count()
     b = staging.listings_load(spark, sf001, out)
     assert b.count() == n1 == b.select("property_id").distinct().count()
+    # readers see one current version, not the two runs appended
+    assert read_staged(spark, f"{out}/listings").count() == n1
     assert b.filter(F.col("versions") < 1).count() == 0
     assert set(b.select("sample").distinct().toPandas()["sample"]) <= {"train", "test"}
 
