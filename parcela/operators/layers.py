@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcela.functions import geo
+from parcela.operators.spatial import broadcast_if_small
 from parcela.sources.tables import CRIME_OFFENCES, CRIME_YEARS
 
 #: the whole map window (lon/lat degrees)
@@ -151,7 +152,7 @@ def district_crime(crime: DataFrame, boundaries: DataFrame) -> DataFrame:
     d = boundaries.filter(F.col("level") == "district").select(
         F.col("code").alias("district_code_b"), normalize_name("name").alias("_n"))
     m = offence_means(crime).withColumn("_n", normalize_name("district_name")).drop("district_code", "district_name")
-    return d.join(F.broadcast(m), "_n", "left").drop("_n").withColumnRenamed("district_code_b", "district_code")
+    return d.join(broadcast_if_small(m), "_n", "left").drop("_n").withColumnRenamed("district_code_b", "district_code")
 
 
 def district_crime_means(crime: DataFrame, boundaries: DataFrame) -> DataFrame:

@@ -39,31 +39,29 @@ def missing_profile(df: DataFrame, columns: list[str]) -> DataFrame:
 def missingness_correlation(df: DataFrame, columns: list[str]) -> DataFrame:
     """column_a, column_b, r: Pearson correlation of null indicators over all rows, constant ones left out.
 
-    Computed from one pass of indicator sums and pairwise co-occurrence sums.
+    One pass computes the indicator sums and pairwise co-occurrence counts;
+    that single row (bounded by the number of columns squared) is turned into
+    correlations on the driver.
     """
     ind = {c: F.col(c).isNull().cast("long") for c in columns}
     aggs = [F.count("*").alias("_n")] + [F.sum(ind[c]).alias(f"s_{i}") for i, c in enumerate(columns)]
     for i, a in enumerate(columns):
         for j in range(i + 1, len(columns)):
             aggs.append(F.sum(ind[a] * ind[columns[j]]).alias(f"p_{i}_{j}"))
-    row = df.agg(*aggs)
-    pairs = []
-    n = F.col("_n").cast("double")
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            si, sj = F.col(f"s_{i}").cast("double"), F.col(f"s_{j}").cast("double")
+    row = df.agg(*aggs).first()
+    n = float(row["_n"])
+    s = [float(row[f"s_{i}"] or 0) for i in range(len(columns))]
+    keep = [i for i in range(len(columns)) if 0 < s[i] < n]
+    out = []
+    for i in keep:
+        for j in keep:
             if i == j:
-                sij = si
+                r = 1.0
             else:
-                lo, hi = min(i, j), max(i, j)
-                sij = F.col(f"p_{lo}_{hi}").cast("double")
-            keep = (si > 0) & (si < n) & (sj > 0) & (sj < n)
-            r = F.try_divide(n * sij - si * sj, F.sqrt((n * si - si * si) * (n * sj - sj * sj)))
-            r = F.when(F.lit(i == j), F.lit(1.0)).otherwise(r)
-            pairs.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), r.alias("r"),
-                                  keep.alias("keep")))
-    return row.select(F.explode(F.array(*pairs)).alias("p")).filter("p.keep").select(
-        "p.column_a", "p.column_b", "p.r")
+                sij = float(row[f"p_{min(i, j)}_{max(i, j)}"] or 0)
+                r = (n * sij - s[i] * s[j]) / math.sqrt((n * s[i] - s[i] ** 2) * (n * s[j] - s[j] ** 2))
+            out.append((columns[i], columns[j], r))
+    return df.sparkSession.createDataFrame(out, "column_a string, column_b string, r double")
 
 
 def split_rows(df: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ def listing_zone_indicators(spark: SparkSession, root: str) -> DataFrame:
     bnd = table(spark, root, "boundaries")
     pairs = zone_pairs(cur, bnd, ["district", "upz"])
     attrs = bnd.select("boundary_id", "public_space_m2", "green_space_m2", "street_lights")
-    pairs = pairs.join(F.broadcast(attrs), "boundary_id")
+    pairs = pairs.join(broadcast_if_small(attrs), "boundary_id")
     d = pairs.filter(F.col("level") == "district").select(
         "property_id", F.col("code").alias("district_code"),
         F.col("public_space_m2").alias("district_public_space_m2"),
@@ -112,7 +112,7 @@ def listing_attribute_lookup(spark: SparkSession, root: str) -> DataFrame:
     totals = ly.district_crime_totals(table(spark, root, "crime_stats"), bnd).select("district_code", "total_crime")
     trees = ly.trees_per_zone(table(spark, root, "trees"))
     d = pairs.filter(F.col("level") == "district").select("property_id", F.col("code").alias("district_code"))
-    d = d.join(F.broadcast(totals), "district_code", "left")
+    d = d.join(broadcast_if_small(totals), "district_code", "left")
     u = pairs.filter(F.col("level") == "upz").select("property_id", F.col("code").alias("upz_code"))
     u = u.join(broadcast_if_small(trees), "upz_code", "left") \
         .withColumn("trees", F.coalesce("trees", F.lit(0).cast("long")))
