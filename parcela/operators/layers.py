@@ -177,3 +177,22 @@ def trees_per_zone(trees: DataFrame) -> DataFrame:
     return (trees.filter(F.col("upz_code").isNotNull())
             .groupBy(F.substring("upz_code", 4, 1 << 20).alias("upz_code"))
             .agg(F.count("*").alias("trees")))
+
+
+def reproject_points(df: DataFrame, x: str = "x", y: str = "y", srid: str = "srid") -> DataFrame:
+    """Adds ``lon``/``lat`` from points in EPSG:4326 (as given), 3857 (spherical Web Mercator) or the city grid."""
+    s = F.col(srid)
+    grid = geo.city_grid_to_lonlat(F.col(x), F.col(y))
+    lon = F.when(s == 3857, geo.mercator_to_lon(x)).when(s == CITY_GRID_SRID, grid.x).otherwise(F.col(x))
+    lat = F.when(s == 3857, geo.mercator_to_lat(y)).when(s == CITY_GRID_SRID, grid.y).otherwise(F.col(y))
+    return df.withColumn("lon", lon).withColumn("lat", lat)
+
+
+#: code used here for the city's transverse Mercator grid
+CITY_GRID_SRID = -1
+
+
+def points_from_columns(df: DataFrame, x: str, y: str, out: str = "point") -> DataFrame:
+    """A ``struct<x, y>`` point column from two coordinate columns (null if either is missing)."""
+    return df.withColumn(out, F.when(F.col(x).isNotNull() & F.col(y).isNotNull(),
+                                     F.struct(F.col(x).alias("x"), F.col(y).alias("y"))))

@@ -192,3 +192,15 @@ def restaurant_block_count(spark: SparkSession, root: str) -> DataFrame:
     near = nearest_to_listings(current(spark, root, "lon", "lat"), rb, kind="point", tie=["place_id"],
                                carry=["block_code", "restaurants"])
     return near.select("property_id", "block_code", "restaurants")
+
+
+def neighbourhood_stratum_map(spark: SparkSession, root: str) -> DataFrame:
+    """The table behind the stratum map: each located listing with its neighbourhood's rounded mean block stratum."""
+    from parcela.operators.table import group_mean_label
+    cur = current(spark, root, "lon", "lat")
+    zones = first_zones(cur, table(spark, root, "boundaries")).select("property_id", "sector_code")
+    near = nearest_block(cur, latest_blocks(table(spark, root, "blocks"))).select(
+        "property_id", "lon", "lat", F.when(F.col("stratum") != 0, F.col("stratum")).alias("stratum"))
+    rows = near.join(zones, "property_id", "left")
+    return group_mean_label(rows, "stratum", ["sector_code"], "sector_stratum").select(
+        "property_id", "lon", "lat", "sector_code", "stratum", F.col("sector_stratum").cast("int"))
