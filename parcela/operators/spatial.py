@@ -193,6 +193,8 @@ def nearest(points: DataFrame, features: DataFrame, *, kind: str, point_keys: li
     """
     carry = list(dict.fromkeys((carry or []) + tie))
     feats = _feature_frame(features, kind, group, carry)
+    # the prepared layer (closed rings, edges, boxes, cell size) is written once and read by every level
+    feats = cut_lineage(feats)
     cells = broadcast_if_small(cut_lineage(group_cells(feats, cell)), 100_000)
     feats = feats.join(cells, "_grp")
     grp = F.col(group) if group else F.lit(0)
