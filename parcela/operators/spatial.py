@@ -8,9 +8,9 @@
   polygons) exactly.  Level by level it searches the 3 x 3 cells around each
   point and accepts the best candidate only if it is closer than any feature
   outside that neighbourhood can be.  Points left over (remote points, sparse
-  layers) go to a final step that pairs them with per-cell summaries, which
-  are bounded by the area covered rather than by the number of rows, prunes
-  cells by distance bounds and compares only the features of surviving cells.
+  layers) descend a pyramid of cell summaries from a top level of a bounded
+  number of cells, keeping at each level only the cells that can still hold
+  their nearest feature, and compare the features of the surviving base cells.
 
 No step pairs every point with every feature, and a layer side is broadcast
 only after its row count was checked against a bound.
@@ -19,12 +19,15 @@ only after its row count was checked against a bound.
 from __future__ import annotations
 
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcela.functions import geo
 from parcela.session import cut_lineage
 
+#: cells per axis of the top level of a layer's cell pyramid
+TOP_CELLS = 16
+
 #: largest row count of a side that may be broadcast to every task
 BROADCAST_MAX_ROWS = 2_000_000
 
@@ -158,19 +161,24 @@ def _best(pairs: DataFrame, kind: str, tie: list[str], carry: list[str]) -> Data
 
 
 def group_cells(feats: DataFrame, min_cell: float, per_cell: float = 1.0) -> DataFrame:
-    """``_grp`` -> ``_cell``: a base cell size per feature group from its density.
+    """``_grp`` -> ``_cell``, ``_top``: a base cell size per feature group from its density, and pyramid height.
 
     The cell holds about ``per_cell`` features on average (the square root of
     the group's extent per feature), never less than the features' mean extent
     or ``min_cell``; dense layers get small cells and sparse ones large cells,
     so most points find their nearest feature in the first neighbourhood.
+    ``_top`` is the least level whose cells (``_cell * 4**_top``) span the
+    group's extent in at most ``TOP_CELLS`` per axis.
     """
     b = F.col("_b")
     st = feats.groupBy("_grp").agg(
         F.count("*").alias("_n"), (F.max(b.maxx) - F.min(b.minx)).alias("_w"), (F.max(b.maxy) - F.min(b.miny)).alias("_h"),
         F.avg(F.greatest(b.maxx - b.minx, b.maxy - b.miny)).alias("_ext"))
     spacing = F.sqrt(F.col("_w") * F.col("_h") * per_cell / F.col("_n"))
-    return st.select("_grp", F.greatest(spacing, F.col("_ext"), F.lit(min_cell)).alias("_cell"))
+    cell = F.greatest(spacing, F.col("_ext"), F.lit(min_cell))
+    span = F.greatest(F.col("_w"), F.col("_h")) / (F.lit(float(TOP_CELLS)) * F.col("_cell"))
+    top = F.coalesce(F.greatest(F.ceil(F.log(4.0, span)), F.lit(0)), F.lit(0)).cast("int")
+    return st.select("_grp", cell.alias("_cell"), "_w", "_h").select("_grp", "_cell", top.alias("_top"))
 
 
 def nearest(points: DataFrame, features: DataFrame, *, kind: str, point_keys: list[str],
@@ -211,7 +219,7 @@ def nearest(points: DataFrame, features: DataFrame, *, kind: str, point_keys: li
                .withColumn("_cy", F.explode(_cells(F.col("_b.miny"), F.col("_b.maxy"), size, 1))))
         q = (todo.withColumn("_cx", F.floor(F.col("_px") / size).cast("long"))
              .withColumn("_cy", F.floor(F.col("_py") / size).cast("long")))
-        best = _best(q.join(rep.drop("_cell"), ["_grp", "_cx", "_cy"]), kind, tie, carry)
+        best = _best(q.join(rep.drop("_cell", "_top"), ["_grp", "_cx", "_cy"]), kind, tie, carry)
         best = best.join(cells, "_grp")
         # a feature with no replica in the 3 x 3 neighbourhood lies wholly outside it
         ix, iy = F.floor(F.col("_px") / size), F.floor(F.col("_py") / size)
@@ -224,7 +232,7 @@ def nearest(points: DataFrame, features: DataFrame, *, kind: str, point_keys: li
         resolved.append(best.filter("_ok").select("_pid", "_grp", "_best"))
         todo = todo.join(best.filter("_ok").select("_pid", "_grp"), ["_pid", "_grp"], "left_anti")
 
-    resolved.append(_summary_fallback(todo, feats, kind, tie, carry))
+    resolved.append(_summary_fallback(todo, feats, cells, kind, tie, carry))
     out = resolved[0]
     for r in resolved[1:]:
         out = out.unionByName(r)
@@ -236,24 +244,40 @@ def nearest(points: DataFrame, features: DataFrame, *, kind: str, point_keys: li
     return out.select(*cols)
 
 
-def _summary_fallback(todo: DataFrame, feats: DataFrame, kind: str, tie: list[str],
-                      carry: list[str]) -> DataFrame:
-    """Exact nearest for the points the neighbourhood levels left open.
-
-    Every point meets the summaries (bounding cells) of the non-empty base
-    cells of its group; their number is bounded by the covered area over the
-    cell area, not by the data.  With ``lb`` the least and ``ub`` the largest
-    distance from the point to a cell, no feature of a cell whose ``lb``
-    exceeds the smallest ``ub`` can be nearest; only the surviving cells'
-    features are compared.
+def _pyramid(feats: DataFrame) -> DataFrame:
+    """Cell summaries of every level: ``_grp, _lvl, _cx, _cy, _sb``.
+
+    Level ``l`` has cells of ``_cell * 4**l`` degrees; a feature belongs to
+    every cell its box covers, and ``_sb`` is the joint box of a cell's
+    features.  Cell indices of level ``l`` are the base indices shifted right
+    by ``2 l`` bits, so every cell lies inside one cell of the level above.
+    The top level ``_top`` of a group has at most about ``TOP_CELLS`` cells per
+    axis, so the number of top summaries does not grow with the data.
     """
-    size = F.col("_cell")
-    member = (feats.withColumn("_cx", F.explode(_cells(F.col("_b.minx"), F.col("_b.maxx"), size, 0)))
-              .withColumn("_cy", F.explode(_cells(F.col("_b.miny"), F.col("_b.maxy"), size, 0))))
-    summaries = member.select("_grp", "_cx", "_cy").distinct()
-    pc = todo.join(broadcast_if_small(summaries), "_grp")
-    x0, x1 = F.col("_cx") * size, (F.col("_cx") + 1) * size
-    y0, y1 = F.col("_cy") * size, (F.col("_cy") + 1) * size
+    b = F.col("_b")
+    base = feats.select("_grp", "_top", "_b",
+                        F.floor(b.minx / F.col("_cell")).cast("long").alias("_x0"),
+                        F.floor(b.maxx / F.col("_cell")).cast("long").alias("_x1"),
+                        F.floor(b.miny / F.col("_cell")).cast("long").alias("_y0"),
+                        F.floor(b.maxy / F.col("_cell")).cast("long").alias("_y1"))
+    lv = base.withColumn("_lvl", F.explode(F.sequence(F.lit(0), F.col("_top"))))
+    shift = [F.expr(f"shiftright({c}, 2 * _lvl)") for c in ("_x0", "_x1", "_y0", "_y1")]
+    cov = (lv.withColumn("_cx", F.explode(F.sequence(shift[0], shift[1])))
+           .withColumn("_cy", F.explode(F.sequence(shift[2], shift[3]))))
+    return cov.groupBy("_grp", "_lvl", "_cx", "_cy").agg(
+        F.struct(F.min(b.minx).alias("minx"), F.min(b.miny).alias("miny"),
+                 F.max(b.maxx).alias("maxx"), F.max(b.maxy).alias("maxy")).alias("_sb"))
+
+
+def _prune(cand: DataFrame) -> DataFrame:
+    """Keep the candidate cells of each point whose least distance is within the smallest largest distance.
+
+    Every feature of a cell lies in the cell's joint box ``_sb``, so the
+    least distance to the box bounds the features from below and the largest
+    distance bounds the nearest of them from above; a cell whose lower bound
+    exceeds some cell's upper bound cannot hold the nearest feature.
+    """
+    x0, x1, y0, y1 = F.col("_sb.minx"), F.col("_sb.maxx"), F.col("_sb.miny"), F.col("_sb.maxy")
     px, py = F.col("_px"), F.col("_py")
     dx = F.greatest(x0 - px, px - x1, F.lit(0.0))
     dy = F.greatest(y0 - py, py - y1, F.lit(0.0))
@@ -261,11 +285,38 @@ def _summary_fallback(todo: DataFrame, feats: DataFrame, kind: str, tie: list[st
     lb = F.greatest(_lat_bound_m(dy), _lon_bound_m(dx, F.cos(F.radians(py)), cos_box)) * _SAFETY
     ub = F.greatest(geo.haversine_m(px, py, x0, y0), geo.haversine_m(px, py, x0, y1),
                     geo.haversine_m(px, py, x1, y0), geo.haversine_m(px, py, x1, y1)) * (1 + 1e-6) + 1e-3
-    pc = pc.withColumn("_lb", lb).withColumn("_ub", ub)
-    u = pc.groupBy("_pid", "_grp").agg(F.min("_ub").alias("_u"))
-    keep = pc.join(u, ["_pid", "_grp"]).filter(F.col("_lb") <= F.col("_u")).select("_pid", "_grp", "_px", "_py",
-                                                                                  "_cx", "_cy")
-    best = _best(keep.join(member.drop("_cell"), ["_grp", "_cx", "_cy"]), kind, tie, carry)
+    w = Window.partitionBy("_pid", "_grp")
+    return (cand.withColumn("_lb", lb).withColumn("_u", F.min(ub).over(w))
+            .filter(F.col("_lb") <= F.col("_u")).drop("_lb", "_u"))
+
+
+def _summary_fallback(todo: DataFrame, feats: DataFrame, cells: DataFrame, kind: str, tie: list[str],
+                      carry: list[str]) -> DataFrame:
+    """Exact nearest for the points the neighbourhood levels left open, by a coarse-to-fine descent.
+
+    Each point starts with the top-level summaries of its group (a bounded
+    number), keeps the cells that can still hold its nearest feature, opens
+    their children on the level below and prunes again, down to the base
+    cells, whose features are compared exactly.  Work per point follows the
+    cells that survive pruning, not the size of the layer.
+    """
+    summ = cut_lineage(_pyramid(feats))
+    top = summ.join(cells.select("_grp", "_top"), "_grp").filter(F.col("_lvl") == F.col("_top")).drop("_top")
+    max_top = cells.agg(F.max("_top")).first()[0] or 0
+    cand = todo.select("_pid", "_grp", "_px", "_py").join(broadcast_if_small(top, 1_000_000), "_grp")
+    for level in range(max_top, 0, -1):
+        act = _prune(cand.filter(F.col("_lvl") == level))
+        kids = act.select("_pid", "_grp", "_px", "_py", (F.col("_lvl") - 1).alias("_lvl"),
+                          F.col("_cx").alias("_pcx"), F.col("_cy").alias("_pcy"))
+        child = summ.filter(F.col("_lvl") == level - 1).withColumn("_pcx", F.shiftright("_cx", 2)) \
+            .withColumn("_pcy", F.shiftright("_cy", 2))
+        kids = kids.join(child, ["_grp", "_lvl", "_pcx", "_pcy"]).drop("_pcx", "_pcy")
+        cand = cut_lineage(cand.filter(F.col("_lvl") != level).unionByName(kids))
+    keep = _prune(cand).select("_pid", "_grp", "_px", "_py", "_cx", "_cy")
+    size = F.col("_cell")
+    member = (feats.withColumn("_cx", F.explode(_cells(F.col("_b.minx"), F.col("_b.maxx"), size, 0)))
+              .withColumn("_cy", F.explode(_cells(F.col("_b.miny"), F.col("_b.maxy"), size, 0))))
+    best = _best(keep.join(member.drop("_cell", "_top"), ["_grp", "_cx", "_cy"]), kind, tie, carry)
     return best.select("_pid", "_grp", "_best")
 
 

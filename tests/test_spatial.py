@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcela.functions import geo
+from parcela.operators import spatial
 from parcela.operators.spatial import nearest, within_join
 from parcela.plans import enrichment
 from parcela.plans.common import current, latest_blocks, table
@@ -171,3 +172,39 @@ def test_nearest_polygon_with_holes_and_parts_matches_brute_force(spark):
     assert set(got) == set(want)
     for k, (d, fid) in want.items():
         assert got[k][1] == fid and got[k][0] == pytest.approx(d, rel=1e-9, abs=1e-6), k
+
+
+@pytest.mark.parametrize("kind", ["point", "polygon"])
+def test_nearest_pyramid_descent_matches_brute_force(spark, monkeypatch, kind):
+    # no neighbourhood levels and a two-cell top level: every point descends a pyramid several levels deep
+    monkeypatch.setattr(spatial, "TOP_CELLS", 2)
+    rnd = random.Random(23)
+    feats, polys = [], []
+    for i in range(300):
+        x, y = -74.3 + rnd.random() * 0.6, 4.4 + rnd.random() * 0.6
+        feats.append((i, x, y))
+        s = 0.001 + rnd.random() * 0.01
+        # L-shaped outlines whose boxes reach into cells the shape itself never enters
+        polys.append((i, [[[_pt(x, y), _pt(x + s, y), _pt(x + s, y + s / 8), _pt(x + s / 8, y + s / 8),
+                            _pt(x + s / 8, y + s), _pt(x, y + s), _pt(x, y)]]]))
+    feats += [(900, -74.0, 4.7), (901, -74.0, 4.7)]  # two features on one spot: ties go to the smaller key
+    pts = [(f"p{i}", -74.5 + rnd.random() * 1.0, 4.2 + rnd.random() * 1.0) for i in range(200)]
+    pts += [("far", -60.0, 20.0), ("swapped", 4.7, -74.1), ("on_tie", -74.0, 4.7)]
+    pdf = spark.createDataFrame(pts, "pid string, lon double, lat double")
+    if kind == "point":
+        fdf = spark.createDataFrame(feats, "fid long, fx double, fy double")
+        dist = geo.haversine_m(F.col("lon"), F.col("lat"), F.col("fx"), F.col("fy"))
+    else:
+        fdf = spark.createDataFrame(polys, T.StructType([T.StructField("fid", T.LongType()),
+                                                         T.StructField("geometry", POLY)]))
+        dist = geo.distance_to_polygon_m(F.col("lon"), F.col("lat"), F.col("geometry"))
+    cells = spatial.group_cells(spatial._feature_frame(fdf, kind, None, ["fid"]), 0.0005)
+    assert cells.first()["_top"] >= 2
+    got = {r["pid"]: (r["distance_m"], r["fid"]) for r in
+           nearest(pdf, fdf, kind=kind, point_keys=["pid"], tie=["fid"], levels=0).collect()}
+    brute = pdf.crossJoin(fdf).withColumn("d", dist)
+    want = {r["pid"]: (r["b"]["d"], r["b"]["fid"]) for r in
+            brute.groupBy("pid").agg(F.min(F.struct("d", "fid")).alias("b")).collect()}
+    assert set(got) == set(want)
+    for k, (d, fid) in want.items():
+        assert got[k][1] == fid and got[k][0] == pytest.approx(d, rel=1e-9, abs=1e-6), k
