@@ -8,7 +8,7 @@ import uuid
 from pyspark.ml.clustering import LDA, BisectingKMeans
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcela.operators import corpus as co
@@ -93,26 +93,34 @@ def sentiment_trajectory(spark: SparkSession, root: str, window_share: float = 0
     sc = speech_sentiment(spark, root).join(_speeches(spark, root).select("speech_id", "year"), "speech_id")
     per = sc.filter(F.col("year").isNotNull()).groupBy("year").agg(
         F.avg(F.col("positive") - F.col("negative")).alias("polarity"), F.count("*").alias("speeches"))
-    rows = per.orderBy("year").collect()
-    n = len(rows)
+    per = cut_lineage(per)
+    n = per.count()
     schema = "period int, year int, speeches bigint, polarity double, rolling double, low_pass double"
     if n == 0:
         return spark.createDataFrame([], schema)
-    x = [r["polarity"] for r in rows]
+    # the series has one row per period, so a window over the whole of it stays small
+    order = Window.orderBy("year")
+    whole = Window.partitionBy()
     half = max(1, math.ceil(window_share * n)) // 2
-    roll = [sum(x[max(0, i - half):i + half + 1]) / len(x[max(0, i - half):i + half + 1]) for i in range(n)]
     kk = min(low_pass, n)
-    coef = [sum(x[t] * math.cos(math.pi * k * (t + 0.5) / n) for t in range(n)) for k in range(kk)]
-    lp = [coef[0] / n + 2 / n * sum(coef[k] * math.cos(math.pi * k * (t + 0.5) / n) for k in range(1, kk))
-          for t in range(n)]
-
-    def scale(v):
-        lo, hi = min(v), max(v)
-        return [0.0 if hi == lo else 2 * (a - lo) / (hi - lo) - 1 for a in v]
-
-    roll, lp = scale(roll), scale(lp)
-    data = [(i, rows[i]["year"], rows[i]["speeches"], x[i], roll[i], lp[i]) for i in range(n)]
-    return spark.createDataFrame(data, schema)
+    t = F.col("period").cast("double") + 0.5
+    x = F.col("polarity")
+    s = per.withColumn("period", (F.row_number().over(order) - 1).cast("int"))
+    s = s.withColumn("rolling", F.avg(x).over(order.rowsBetween(-half, half)))
+    # first kk DCT-II coefficients of the series, then the inverse transform that keeps only them
+    for k in range(kk):
+        s = s.withColumn(f"_c{k}", F.sum(x * F.cos(F.lit(math.pi * k / n) * t)).over(whole))
+    lp = F.col("_c0") / n
+    for k in range(1, kk):
+        lp = lp + F.lit(2.0 / n) * F.col(f"_c{k}") * F.cos(F.lit(math.pi * k / n) * t)
+    s = s.withColumn("low_pass", lp)
+
+    def scale(c: str):
+        lo, hi = F.min(c).over(whole), F.max(c).over(whole)
+        return F.when(hi == lo, F.lit(0.0)).otherwise(F.lit(2.0) * (F.col(c) - lo) / (hi - lo) - 1)
+
+    return s.select("period", F.col("year").cast("int"), "speeches", "polarity", scale("rolling").alias("rolling"),
+                    scale("low_pass").alias("low_pass"))
 
 
 def speech_distances(spark: SparkSession, root: str, stop_words=co.STOP_WORDS) -> DataFrame:

@@ -107,3 +107,27 @@ def test_listing_upz_fill_keeps_known_codes(spark, sf001):
     first = zones[zones["level"] == "upz"].dropna(subset=["code"]).groupby("property_id")["code"].min()
     known = z.set_index("property_id").join(first.rename("orig"), how="inner")
     assert (known["upz_code"] == known["orig"]).all() and not known["filled"].any()
+
+
+def test_sentiment_trajectory_matches_numpy(spark, sf001):
+    sc = corpus.speech_sentiment(spark, sf001).toPandas()
+    years = corpus.table(spark, sf001, "speeches").select("speech_id", "year").toPandas()
+    d = sc.merge(years, on="speech_id").dropna(subset=["year"])
+    d["p"] = d["positive"] - d["negative"]
+    per = d.groupby("year").agg(polarity=("p", "mean"), speeches=("p", "size")).sort_index()
+    x = per["polarity"].to_numpy()
+    n, half, kk = len(x), max(1, math.ceil(0.1 * len(x))) // 2, min(3, len(x))
+    roll = np.array([x[max(0, i - half):i + half + 1].mean() for i in range(n)])
+    t = np.arange(n) + 0.5
+    coef = [np.sum(x * np.cos(np.pi * k * t / n)) for k in range(kk)]
+    lp = coef[0] / n + sum(2 / n * coef[k] * np.cos(np.pi * k * t / n) for k in range(1, kk))
+
+    def scale(v):
+        return np.zeros_like(v) if v.max() == v.min() else 2 * (v - v.min()) / (v.max() - v.min()) - 1
+
+    got = corpus.sentiment_trajectory(spark, sf001).toPandas().sort_values("period")
+    assert list(got["year"]) == [int(y) for y in per.index]
+    assert list(got["speeches"]) == list(per["speeches"])
+    np.testing.assert_allclose(got["polarity"], x, rtol=1e-9)
+    np.testing.assert_allclose(got["rolling"], scale(roll), rtol=1e-9, atol=1e-12)
+    np.testing.assert_allclose(got["low_pass"], scale(lp), rtol=1e-9, atol=1e-12)
