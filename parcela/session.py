@@ -54,15 +54,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, spread: bool = False) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
 
     Used between the stages of iterative jobs (imputation cascades, fold loops)
     so that plans do not grow with the number of stages and a lost executor
     only recomputes from the last written stage.
+
+    With ``spread``, a result in fewer partitions than the cluster has cores
+    (a small table after adaptive coalescing) is dealt round-robin over that
+    many partitions and written again, so model fits that read it many times
+    run on every core.  A large result keeps its partitions.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    out = df.checkpoint(eager=True)
+    if spread:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        if out.rdd.getNumPartitions() < cores:
+            out = out.repartition(cores).checkpoint(eager=True)
+    return out
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
