@@ -24,7 +24,10 @@ def build_session(app: str = "parcela", master: str | None = None,
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     if master:
-        b = b.master(master).config("spark.driver.memory", "8g")
+        # small local tables: let adaptive coalescing keep about one partition per core instead of
+        # merging every shuffle under 1 MB into one task; large shuffles still follow the advisory size
+        b = (b.master(master).config("spark.driver.memory", "8g")
+             .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k"))
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = b.getOrCreate()
