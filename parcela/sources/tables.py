@@ -79,20 +79,20 @@ def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("multiLine", True).csv(path))
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def latest_version(spark: SparkSession, table_dir: str) -> str | None:
     """Newest committed ``version=...`` folder of a staged table, or None."""
-    fs, p = _fs(spark, table_dir)
+    fs, p = file_system(spark, table_dir)
     if not fs.exists(p):
         return None
     names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()

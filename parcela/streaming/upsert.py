@@ -6,8 +6,13 @@ version of each listing in the batch goes to a change folder named after the
 batch id.  A replayed batch (after a failure between the write and the offset
 commit) finds its committed folders and skips them, so it is idempotent; the
 query checkpoint makes a restart resume at the first unprocessed file.  The
-keyed table is the per-key maximum over all change folders by recency, so
-the order in which batches arrive, late rows included, does not matter.
+keyed table is the per-key maximum by recency, so the order in which batches
+arrive, late rows included, does not matter.
+
+Every ``compact_every`` batches the newest compacted base and the change
+folders after it are folded into a new base (``base/upto=<batch>``), written
+once like a batch.  Readers take the newest committed base and only the
+change folders after it, so a read does not grow with the stream's history.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcela.operators.listings import normalized_sample, recency_key, split_valid
-from parcela.sources.tables import SCHEMAS, path_exists
+from parcela.sources.tables import SCHEMAS, file_system, path_exists
 
 KEYED_COLUMNS = ["property_id", "sample", "price", "published_at", "ingested_at"]
 
@@ -40,32 +45,62 @@ def _write_once(df: DataFrame, path: str) -> None:
     df.write.mode(mode).parquet(path)
 
 
-def apply_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
-    """Write one micro-batch: quarantined rows and the batch's latest good row per listing."""
+def apply_batch(batch: DataFrame, batch_id: int, table_dir: str, compact_every: int = 10) -> None:
+    """Write one micro-batch: quarantined rows and the batch's latest good row per listing; compact on schedule."""
     good, bad = split_valid(batch)
     _write_once(bad, f"{table_dir}/quarantine/batch={batch_id}")
     changes = _latest(good.withColumn("sample", normalized_sample()).select(*KEYED_COLUMNS))
     _write_once(changes, f"{table_dir}/changes/batch={batch_id}")
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        _write_once(_keyed(batch.sparkSession, table_dir, upto=batch_id), f"{table_dir}/base/upto={batch_id}")
 
 
 def run_upsert_stream(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                      files_per_batch: int = 1):
+                      files_per_batch: int = 1, compact_every: int = 10):
     """Process every listing file available at ``source`` (a folder or glob) and stop; safe to rerun after a
     crash, since the checkpoint records which files were applied."""
     stream = (spark.readStream.schema(SCHEMAS["listings"]).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))
-    q = (stream.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, table_dir))
+    q = (stream.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, table_dir, compact_every))
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     q.awaitTermination()
     return q
 
 
+_CHANGE_SCHEMA = ("property_id string, sample string, price double, published_at timestamp_ntz, "
+                  "ingested_at timestamp_ntz")
+
+
+def _newest_base(spark: SparkSession, table_dir: str, upto: int | None = None) -> int | None:
+    """Batch id of the newest committed base (at most ``upto`` when given), or None."""
+    fs, p = file_system(spark, f"{table_dir}/base")
+    if not fs.exists(p):
+        return None
+    ids = sorted(int(st.getPath().getName()[len("upto="):]) for st in fs.listStatus(p)
+                 if st.isDirectory() and st.getPath().getName().startswith("upto="))
+    for i in reversed(ids):
+        if (upto is None or i <= upto) and path_exists(spark, f"{table_dir}/base/upto={i}/_SUCCESS"):
+            return i
+    return None
+
+
+def _keyed(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
+    """Latest good row per property_id over the batches up to ``upto`` (all when None)."""
+    base = _newest_base(spark, table_dir, None if upto is None else upto - 1)
+    changes = spark.read.schema(_CHANGE_SCHEMA + ", batch bigint").parquet(f"{table_dir}/changes")
+    if base is not None:
+        changes = changes.filter(F.col("batch") > base)
+    if upto is not None:
+        changes = changes.filter(F.col("batch") <= upto)
+    rows = changes.drop("batch")
+    if base is not None:
+        rows = rows.unionByName(spark.read.schema(_CHANGE_SCHEMA).parquet(f"{table_dir}/base/upto={base}"))
+    return _latest(rows).select(*KEYED_COLUMNS)
+
+
 def read_keyed_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The keyed table: latest good row per property_id over all applied batches."""
-    changes = spark.read.schema(
-        "property_id string, sample string, price double, published_at timestamp_ntz, ingested_at timestamp_ntz"
-    ).parquet(f"{table_dir}/changes")
-    return _latest(changes).select(*KEYED_COLUMNS)
+    return _keyed(spark, table_dir)
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcela.operators.listings import current_listings, split_valid, staged_listings
@@ -45,7 +47,8 @@ def _batch_answer(spark, root):
     return staged_listings(good).select(*KEYED_COLUMNS)
 
 
-def test_stream_restart_equals_batch(spark, sf001):
+@pytest.mark.parametrize("compact_every", [10, 2])
+def test_stream_restart_equals_batch(spark, sf001, compact_every):
     # split the listings into several files; run the stream on the first files, stop, then add the rest
     work = tempfile.mkdtemp(prefix="parcela-test-stream-")
     src = f"{work}/source"
@@ -55,18 +58,19 @@ def test_stream_restart_equals_batch(spark, sf001):
             .parquet(f"{work}/staging{i}")
     import glob
     import shutil
-    import os
     os.makedirs(src)
     files = [glob.glob(f"{work}/staging{i}/*.parquet")[0] for i in range(4)]
     for i, f in enumerate(files[:2]):
         shutil.copy(f, f"{src}/part{i}.parquet")
-    run_upsert_stream(spark, src, f"{work}/table", f"{work}/ckpt")
+    run_upsert_stream(spark, src, f"{work}/table", f"{work}/ckpt", compact_every=compact_every)
     # replay of an already applied batch changes nothing; then the remaining files arrive
-    run_upsert_stream(spark, src, f"{work}/table", f"{work}/ckpt")
+    run_upsert_stream(spark, src, f"{work}/table", f"{work}/ckpt", compact_every=compact_every)
     for i, f in enumerate(files[2:], start=2):
         shutil.copy(f, f"{src}/part{i}.parquet")
-    run_upsert_stream(spark, src, f"{work}/table", f"{work}/ckpt")
+    run_upsert_stream(spark, src, f"{work}/table", f"{work}/ckpt", compact_every=compact_every)
     got = read_keyed_table(spark, f"{work}/table")
+    if compact_every == 2:
+        assert os.path.exists(f"{work}/table/base/upto=3/_SUCCESS")
     want = _batch_answer(spark, sf001)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
