@@ -153,8 +153,10 @@ def count_vectors(spark: SparkSession, root: str, stop_words=co.STOP_WORDS, min_
     s = _speeches(spark, root)
     toks = s.select("speech_id", F.filter(co.normalize(F.col("text"), stop_words),
                                           lambda w: F.length(w) >= min_len).alias("terms"))
-    toks = toks.filter(F.size("terms") > 0)
-    model = CountVectorizer(inputCol="terms", outputCol="features", minDF=1.0, vocabSize=1 << 18).fit(toks)
+    toks = cut_lineage(toks.filter(F.size("terms") > 0))
+    # the vocabulary holds every distinct term: no term is dropped for a size cap
+    n_terms = toks.select(F.explode("terms").alias("t")).distinct().count()
+    model = CountVectorizer(inputCol="terms", outputCol="features", minDF=1.0, vocabSize=max(1, n_terms)).fit(toks)
     return cut_lineage(model.transform(toks).select("speech_id", "features")), model.vocabulary
 
 

@@ -131,3 +131,23 @@ def test_sentiment_trajectory_matches_numpy(spark, sf001):
     np.testing.assert_allclose(got["polarity"], x, rtol=1e-9)
     np.testing.assert_allclose(got["rolling"], scale(roll), rtol=1e-9, atol=1e-12)
     np.testing.assert_allclose(got["low_pass"], scale(lp), rtol=1e-9, atol=1e-12)
+
+
+def test_speech_clusters_cover_every_speech_with_terms(spark, sf001):
+    got = corpus.speech_clusters(spark, sf001, k=4).toPandas()
+    vec, _ = corpus.count_vectors(spark, sf001)
+    ids = set(vec.select("speech_id").toPandas()["speech_id"])
+    assert set(got["speech_id"]) == ids and got["speech_id"].is_unique
+    assert 1 <= got["cluster"].nunique() <= 4 and got["cluster"].between(0, 3).all()
+
+
+def test_speech_topics_rank_distinct_vocabulary_terms(spark, sf001):
+    got = corpus.speech_topics(spark, sf001, k=3, top=10).toPandas()
+    _, vocab = corpus.count_vectors(spark, sf001)
+    assert sorted(got["topic"].unique()) == [0, 1, 2]
+    assert set(got["term"]) <= set(vocab)
+    for _, t in got.groupby("topic"):
+        t = t.sort_values("rank")
+        assert list(t["rank"]) == list(range(1, 11)) and t["term"].is_unique
+        assert (t["weight"] > 0).all() and (t["weight"] <= 1).all()
+        assert (t["weight"].diff().dropna() <= 1e-15).all()
