@@ -88,6 +88,18 @@ def _lon_bound_m(ddeg: Column, cos_a: Column, cos_b_min: Column) -> Column:
     return F.lit(2 * geo.EARTH_RADIUS_M) * F.asin(F.least(F.lit(1.0), s))
 
 
+def _box_bound_m(dx: Column, dy: Column, cos_p: Column, cos_box_min: Column) -> Column:
+    """Least metres from a point to any point whose lat and lon differ by at least ``dy`` and ``dx`` degrees.
+
+    From haversine, hav(d) = hav(dlat) + cos(lat_a) cos(lat_b) hav(dlon), and each term is at least its value
+    at the least differences and the least cosine; unlike either one-axis bound it stays tight for points far
+    away in a diagonal direction.
+    """
+    h = (F.pow(F.sin(F.radians(dy) / 2), 2)
+         + F.greatest(cos_p * cos_box_min, F.lit(0.0)) * F.pow(F.sin(F.radians(F.least(dx, F.lit(180.0))) / 2), 2))
+    return F.lit(2 * geo.EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
+
+
 _SAFETY = 1.0 - 1e-9
 
 
@@ -282,7 +294,7 @@ def _prune(cand: DataFrame) -> DataFrame:
     dx = F.greatest(x0 - px, px - x1, F.lit(0.0))
     dy = F.greatest(y0 - py, py - y1, F.lit(0.0))
     cos_box = F.least(F.cos(F.radians(y0)), F.cos(F.radians(y1)))
-    lb = F.greatest(_lat_bound_m(dy), _lon_bound_m(dx, F.cos(F.radians(py)), cos_box)) * _SAFETY
+    lb = _box_bound_m(dx, dy, F.cos(F.radians(py)), cos_box) * _SAFETY
     ub = F.greatest(geo.haversine_m(px, py, x0, y0), geo.haversine_m(px, py, x0, y1),
                     geo.haversine_m(px, py, x1, y0), geo.haversine_m(px, py, x1, y1)) * (1 + 1e-6) + 1e-3
     w = Window.partitionBy("_pid", "_grp")
