@@ -4,7 +4,8 @@ Raw listing files are consumed with Structured Streaming.  Each micro-batch
 is validated; bad rows go to a quarantine folder, and the latest good
 version of each listing in the batch goes to a change folder named after the
 batch id.  A replayed batch (after a failure between the write and the offset
-commit) finds its committed folders and skips them, so it is idempotent; the
+commit) finds its committed folders and skips them, so it is idempotent; a
+try cut short leaves an uncommitted attempt folder that readers ignore; the
 query checkpoint makes a restart resume at the first unprocessed file.  The
 keyed table is the per-key maximum by recency, so the order in which batches
 arrive, late rows included, does not matter.
@@ -17,6 +18,8 @@ change folders after it, so a read does not grow with the stream's history.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,17 +35,27 @@ def _latest(df: DataFrame) -> DataFrame:
     return df.groupBy("property_id").agg(best).select("property_id", "b.row.*")
 
 
+def _committed_attempt(spark: SparkSession, path: str) -> str | None:
+    """The committed ``attempt=...`` folder under ``path``, or None."""
+    fs, p = file_system(spark, path)
+    if not fs.exists(p):
+        return None
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("attempt=") and path_exists(spark, f"{path}/{name}/_SUCCESS"):
+            return f"{path}/{name}"
+    return None
+
+
 def _write_once(df: DataFrame, path: str) -> None:
-    """Write a batch folder unless a committed one exists: a replayed batch holds the same rows, so it is skipped.
+    """Write a batch folder unless it is committed already: a replayed batch holds the same rows, so it is skipped.
 
-    A folder left without its commit marker by a crash mid-write was made by
-    this same batch and is replaced.
+    Every try writes a fresh ``attempt=<id>`` folder under ``path``; one left
+    by a crash mid-write holds only hidden temporary files, so readers see
+    nothing of it and nothing has to be removed.
     """
-    spark = df.sparkSession
-    if path_exists(spark, f"{path}/_SUCCESS"):
-        return
-    mode = "overwrite" if path_exists(spark, path) else "errorifexists"
-    df.write.mode(mode).parquet(path)
+    if _committed_attempt(df.sparkSession, path) is None:
+        df.write.parquet(f"{path}/attempt={uuid.uuid4().hex}")
 
 
 def apply_batch(batch: DataFrame, batch_id: int, table_dir: str, compact_every: int = 10) -> None:
@@ -71,30 +84,32 @@ _CHANGE_SCHEMA = ("property_id string, sample string, price double, published_at
                   "ingested_at timestamp_ntz")
 
 
-def _newest_base(spark: SparkSession, table_dir: str, upto: int | None = None) -> int | None:
-    """Batch id of the newest committed base (at most ``upto`` when given), or None."""
+def _newest_base(spark: SparkSession, table_dir: str, upto: int | None = None) -> tuple[int, str] | None:
+    """(batch id, folder) of the newest committed base, at most ``upto`` when given, or None."""
     fs, p = file_system(spark, f"{table_dir}/base")
     if not fs.exists(p):
         return None
     ids = sorted(int(st.getPath().getName()[len("upto="):]) for st in fs.listStatus(p)
                  if st.isDirectory() and st.getPath().getName().startswith("upto="))
     for i in reversed(ids):
-        if (upto is None or i <= upto) and path_exists(spark, f"{table_dir}/base/upto={i}/_SUCCESS"):
-            return i
+        if upto is None or i <= upto:
+            path = _committed_attempt(spark, f"{table_dir}/base/upto={i}")
+            if path is not None:
+                return i, path
     return None
 
 
 def _keyed(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
     """Latest good row per property_id over the batches up to ``upto`` (all when None)."""
     base = _newest_base(spark, table_dir, None if upto is None else upto - 1)
-    changes = spark.read.schema(_CHANGE_SCHEMA + ", batch bigint").parquet(f"{table_dir}/changes")
+    changes = spark.read.schema(_CHANGE_SCHEMA + ", batch bigint, attempt string").parquet(f"{table_dir}/changes")
     if base is not None:
-        changes = changes.filter(F.col("batch") > base)
+        changes = changes.filter(F.col("batch") > base[0])
     if upto is not None:
         changes = changes.filter(F.col("batch") <= upto)
-    rows = changes.drop("batch")
+    rows = changes.drop("batch", "attempt")
     if base is not None:
-        rows = rows.unionByName(spark.read.schema(_CHANGE_SCHEMA).parquet(f"{table_dir}/base/upto={base}"))
+        rows = rows.unionByName(spark.read.schema(_CHANGE_SCHEMA).parquet(base[1]))
     return _latest(rows).select(*KEYED_COLUMNS)
 
 
@@ -104,4 +119,5 @@ def read_keyed_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/quarantine")
+    """Quarantined rows of every applied batch, with their batch id and reason."""
+    return spark.read.parquet(f"{table_dir}/quarantine").drop("attempt")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from parcela.operators.listings import current_listings, split_valid, staged_listings
 from parcela.plans import staging
 from parcela.sources.tables import SCHEMAS, read_staged, read_table
-from parcela.streaming.upsert import KEYED_COLUMNS, read_keyed_table, run_upsert_stream
+from parcela.streaming.upsert import KEYED_COLUMNS, apply_batch, read_keyed_table, run_upsert_stream
 
 
 def test_validation_reasons(spark):
@@ -70,7 +70,7 @@ def test_stream_restart_equals_batch(spark, sf001, compact_every):
     run_upsert_stream(spark, src, f"{work}/table", f"{work}/ckpt", compact_every=compact_every)
     got = read_keyed_table(spark, f"{work}/table")
     if compact_every == 2:
-        assert os.path.exists(f"{work}/table/base/upto=3/_SUCCESS")
+        assert glob.glob(f"{work}/table/base/upto=3/attempt=*/_SUCCESS")
     want = _batch_answer(spark, sf001)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -87,3 +87,18 @@ def test_current_listing_prefers_later_then_priced(spark):
         rows.append(tuple(r[f.name] for f in schema.fields))
     cur = {r["property_id"]: r["price"] for r in current_listings(spark.createDataFrame(rows, schema)).collect()}
     assert cur == {"x": 5.0, "y": None}
+
+
+def test_uncommitted_attempt_is_left_in_place_and_ignored(spark, sf0001):
+    # a try cut short by a crash leaves an attempt folder holding only hidden temporary files
+    table = f"{tempfile.mkdtemp(prefix='parcela-test-attempt-')}/table"
+    os.makedirs(f"{table}/changes/batch=0/attempt=crashed/_temporary/0")
+    raw = read_table(spark, sf0001, "listings")
+    apply_batch(raw, 0, table, compact_every=0)
+    apply_batch(raw, 0, table, compact_every=0)  # a replay of the committed batch writes nothing
+    attempts = sorted(os.listdir(f"{table}/changes/batch=0"))
+    assert len(attempts) == 2 and "attempt=crashed" in attempts
+    got = read_keyed_table(spark, table)
+    want = _batch_answer(spark, sf0001)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
