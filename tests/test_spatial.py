@@ -208,3 +208,29 @@ def test_nearest_pyramid_descent_matches_brute_force(spark, monkeypatch, kind):
     assert set(got) == set(want)
     for k, (d, fid) in want.items():
         assert got[k][1] == fid and got[k][0] == pytest.approx(d, rel=1e-9, abs=1e-6), k
+
+
+def test_box_lower_bound_never_exceeds_a_distance_to_the_box(spark):
+    rnd = random.Random(31)
+    rows = []
+    for i in range(300):
+        x0, y0 = -75 + rnd.random() * 2, 4 + rnd.random() * 2
+        x1, y1 = x0 + rnd.random() * 0.3, y0 + rnd.random() * 0.3
+        # near points, far points and swapped-coordinate points in a diagonal direction
+        px, py = rnd.choice([(x0 + rnd.uniform(-1, 1), y0 + rnd.uniform(-1, 1)),
+                             (rnd.uniform(-80, 10), rnd.uniform(-80, 30)), (y0, x0)])
+        for j in range(25):
+            rows.append((i, px, py, x0, y0, x1, y1, x0 + (x1 - x0) * (j % 5) / 4, y0 + (y1 - y0) * (j // 5) / 4))
+    df = spark.createDataFrame(rows, "i int, px double, py double, x0 double, y0 double, x1 double, y1 double, "
+                                     "sx double, sy double")
+    px, py = F.col("px"), F.col("py")
+    dx = F.greatest(F.col("x0") - px, px - F.col("x1"), F.lit(0.0))
+    dy = F.greatest(F.col("y0") - py, py - F.col("y1"), F.lit(0.0))
+    cos_box = F.least(F.cos(F.radians("y0")), F.cos(F.radians("y1")))
+    lb = spatial._box_bound_m(dx, dy, F.cos(F.radians(py)), cos_box)
+    got = df.groupBy("i").agg(F.max(lb).alias("lb"), F.min(geo.haversine_m(px, py, F.col("sx"), F.col("sy"))).alias("d"))
+    bad = got.filter(F.col("lb") > F.col("d") * (1 + 1e-9) + 1e-6).count()
+    assert bad == 0
+    # and it stays tight for far points, where one-axis bounds fall far short and prune nothing
+    loose = got.filter((F.col("d") > 1_000_000) & (F.col("lb") < 0.95 * F.col("d"))).count()
+    assert got.filter(F.col("d") > 1_000_000).count() > 50 and loose == 0
