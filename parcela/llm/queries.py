@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcela.llm import exact, packing, simhash, token_files, tokens
+from parcela.llm import exact, language, packing, quality, repeats, simhash, token_files, tokens, vectors
 from parcela.session import scratch_path
 
 
@@ -50,3 +50,34 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Place of every document's tokens in training sequences of 2,048 tokens."""
     return packing.pack(_table(spark, root, "documents"), word_tokenizer())
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the 35-word windows that occur again anywhere."""
+    found = repeats.remove_repeats(_table(spark, root, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def _remainder(n: int):
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, by models that two thirds of the documents teach."""
+    docs = _table(spark, root, "documents")
+    model = language.train(docs, use=_remainder(3) != 1)
+    return language.identify(docs, model).withColumn("held_out", _remainder(3) == 1).select(
+        "doc_id", "held_out", "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, by labels of four fifths of them."""
+    docs = _table(spark, root, "documents")
+    model = quality.train(docs, _table(spark, root, "labels").where(_remainder(5) != 0))
+    return quality.score(docs, model).select(
+        "doc_id", (_remainder(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Number of near-duplicates of every embedding, and the group it belongs to."""
+    return vectors.near_vectors(_table(spark, root, "embeddings"))
