@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcela.session import scratch_path
+
 SLICE_BYTES = 4_000_000
 
 
@@ -43,3 +45,17 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, work: Callable[[pa.Ar
                 yield pa.RecordBatch.from_pydict(out)
 
     return rows.mapInArrow(run, schema)
+
+
+def without(docs: DataFrame, gone: DataFrame, **keys) -> DataFrame:
+    """``docs`` without the rows whose ``keys`` (expressions by column of ``gone``) are in ``gone``; null is a value.
+
+    ``gone`` is written first, so that Spark knows its size and shuffles the documents only if it is large.
+    """
+    folder = scratch_path(docs.sparkSession, "gone")
+    gone.select(*[F.col(k).alias(f"_gone_{k}") for k in keys]).distinct().write.parquet(folder)
+    left = docs.sparkSession.read.parquet(folder)
+    same = F.lit(True)
+    for k, value in keys.items():
+        same = same & value.eqNullSafe(left[f"_gone_{k}"])
+    return docs.join(left, same, "left_anti")

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcela.llm.batches import without
 from parcela.session import cut_lineage
 
 
@@ -55,8 +56,5 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       keep_largest: bool = False) -> DataFrame:
     """The documents without exact copies, with all their columns."""
-    gone = exact_groups(docs, id_col, text_col, keep_largest).where("not kept")
-    gone = cut_lineage(gone.select(F.col(id_col).alias("_gone"), F.col("digest").alias("_digest")).distinct())
-    same = F.col("_gone").eqNullSafe(docs[id_col]) & (
-        F.col("_digest") == content_hash(F.coalesce(docs[text_col], F.lit(""))))
-    return docs.join(gone, same, "left_anti")
+    gone = exact_groups(docs, id_col, text_col, keep_largest).where("not kept").withColumnRenamed(id_col, "id")
+    return without(docs, gone, id=docs[id_col], digest=content_hash(F.coalesce(docs[text_col], F.lit(""))))

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcela.llm.batches import map_texts
+from parcela.llm.batches import map_texts, without
 
 ORDER = 4
 BITS = 12
@@ -210,3 +210,9 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     kind = docs.schema[id_col].dataType.simpleString()
     return map_texts(docs, id_col, text_col, work, f"`{id_col}` {kind}, lang_pred string, score double, "
                                                    "cross_entropy double, rejected boolean")
+
+
+def keep_identified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The documents in a language that the collection's own labels teach, with all their columns."""
+    found = identify(docs, train(docs, id_col=id_col, text_col=text_col, lang_col=lang_col), id_col, text_col)
+    return without(docs, found.where("rejected").select(F.col(id_col).alias("id")), id=docs[id_col])

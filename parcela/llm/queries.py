@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcela.llm import exact, language, packing, quality, repeats, simhash, token_files, tokens, vectors
+from parcela.llm import exact, katz, language, packing, quality, repeats, simhash, token_files, tokens, vectors
 from parcela.session import scratch_path
 
 
@@ -54,8 +54,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the 35-word windows that occur again anywhere."""
-    found = repeats.remove_repeats(_table(spark, root, "documents"))
-    return found.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    found = repeats.remove_repeats(_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select("doc.doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def _remainder(n: int):
@@ -81,3 +81,10 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Number of near-duplicates of every embedding, and the group it belongs to."""
     return vectors.near_vectors(_table(spark, root, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document, by a model that four fifths of the documents teach."""
+    held_out = _remainder(5) == 1
+    found = katz.score_texts(_table(spark, root, "documents"), learn=~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

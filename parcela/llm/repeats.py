@@ -57,9 +57,9 @@ def _anchor_filter(rows: DataFrame, block: int, bits: int) -> tuple[np.ndarray,
 
 def remove_repeats(docs: DataFrame, length: int = 35, id_col: str = "doc_id", text_col: str = "text",
                    filter_bits: int = FILTER_BITS) -> DataFrame:
-    """``(doc_id, n_words, n_removed, text)`` without any ``length`` words in a row that also start elsewhere.
+    """The documents without any ``length`` words in a row that also start elsewhere.
 
-    Every word goes that is covered by such a window, at each of its places, in the same document too; what is left
+    Returns ``doc``, a struct of all columns but the text, with ``n_words``, ``n_removed`` and ``text``.  Every word goes that is covered by such a window, at each of its places, in the same document too; what is left
     is joined by single spaces.  A null text has no words, and shorter texts than ``length`` words keep them all.
     Rows that repeat an id are documents of their own.
 
@@ -74,8 +74,10 @@ def remove_repeats(docs: DataFrame, length: int = 35, id_col: str = "doc_id", te
     """
     block = (length + 1) // 2
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("_id"), F.hash(text_col).alias("_tag"),
-                       F.coalesce(F.col(text_col).cast("binary"), F.lit(bytearray())).alias("_text"))
+    whole = docs.select(F.col(id_col).alias("_id"), F.hash(text_col).alias("_tag"),
+                        F.coalesce(F.col(text_col).cast("binary"), F.lit(bytearray())).alias("_text"),
+                        F.struct(*[docs[c] for c in docs.columns if c != text_col]).alias("doc"))
+    rows = whole.drop("doc")
     session = docs.sparkSession.sparkContext
     anchors = session.broadcast(_anchor_filter(rows, block, filter_bits))
     shift = np.uint64(64 - filter_bits)
@@ -124,9 +126,9 @@ def remove_repeats(docs: DataFrame, length: int = 35, id_col: str = "doc_id", te
                     n_removed.append(n_words[-1] - len(words))
                     kept.append(b" ".join(words))
                 yield pa.RecordBatch.from_pydict({
-                    id_col: part.column(0), "n_words": pa.array(n_words, pa.int64()),
+                    "doc": part.column(0), "n_words": pa.array(n_words, pa.int64()),
                     "n_removed": pa.array(n_removed, pa.int64()), "text": pa.array(kept).cast(pa.string())})
 
-    joined = rows.join(found, F.col("_id").eqNullSafe(F.col("_of")) & (F.col("_tag") == F.col("_same")), "left")
-    return joined.select("_id", "_text", "at").mapInArrow(
-        cut, f"`{id_col}` {kind}, n_words bigint, n_removed bigint, text string")
+    joined = whole.join(found, F.col("_id").eqNullSafe(F.col("_of")) & (F.col("_tag") == F.col("_same")), "left")
+    schema = whole.select("doc").schema.add("n_words", "long").add("n_removed", "long").add("text", "string")
+    return joined.select("doc", "_text", "at").mapInArrow(cut, schema)

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcela.llm.batches import map_texts
+from parcela.llm.batches import map_texts, without
 from parcela.llm.graph import connected_components
 from parcela.session import cut_lineage
 
@@ -116,5 +116,4 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      max_bits: int = 2) -> DataFrame:
     """The documents with one of each SimHash component, that with the smallest id, and all their columns."""
     found = simhash_components(docs, id_col, text_col, shingle, max_bits)
-    gone = cut_lineage(found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_gone")).distinct())
-    return docs.join(gone, docs[id_col] == F.col("_gone"), "left_anti")
+    return without(docs, found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("id")), id=docs[id_col])
