@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations, product
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +14,6 @@ from parcela.llm.batches import map_texts, without
 from parcela.llm.graph import connected_components
 from parcela.session import cut_lineage
 
-SEGMENT = 4
-
 
 def _fingerprints(texts: list[bytes], shingle: int) -> np.ndarray:
     """64-bit SimHash of each text over shingles of ``shingle`` words, repeats included."""
@@ -36,16 +34,15 @@ def _fingerprints(texts: list[bytes], shingle: int) -> np.ndarray:
 
 
 def _segment_counts(prints: np.ndarray) -> np.ndarray:
-    """Number of ones in each four-bit segment, packed into the segment's own four bits."""
-    x = prints - ((prints >> np.uint64(1)) & np.uint64(0x5555555555555555))
-    return (x & np.uint64(0x3333333333333333)) + ((x >> np.uint64(2)) & np.uint64(0x3333333333333333))
+    """Number of ones in each two-bit segment, packed into the segment's own two bits."""
+    return prints - ((prints >> np.uint64(1)) & np.uint64(0x5555555555555555))
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3) -> DataFrame:
     """``(doc_id, fingerprint, counts)`` of every document.
 
     A-Z count as lower case; a text of fewer than ``shingle`` words is one shingle, one without words (or null) has
-    fingerprint zero.  ``counts`` packs the ones per four-bit segment.
+    fingerprint zero.  ``counts`` packs the ones per two-bit segment.
     """
     def work(ids, texts):
         prints = _fingerprints(texts, shingle)
@@ -56,16 +53,15 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return map_texts(docs, id_col, text_col, work, f"`{id_col}` {kind}, fingerprint bigint, counts bigint")
 
 
-def _near_counts(radius: int) -> list[int]:
-    """Sums of up to ``radius`` unit steps in the packed segment counts."""
-    steps = [0] + [s << (SEGMENT * k) for k in range(64 // SEGMENT) for s in (1, -1)]
-    return sorted({sum(x) for x in product(steps, repeat=radius)})
+def _changes(steps: list[int], radius: int) -> list[int]:
+    """Up to ``radius`` of the bit changes ``steps`` taken together, as signed numbers."""
+    masks = {sum(x) for n in range(radius + 1) for x in combinations(steps, n)}
+    return sorted(m - (1 << 64) if m >> 63 else m for m in masks if m < 1 << 64)
 
 
-def _near_bits(radius: int) -> list[int]:
-    """Masks with up to ``radius`` ones, as signed numbers."""
-    masks = [sum(1 << b for b in bits) for n in range(radius + 1) for bits in combinations(range(64), n)]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+# a unit step of one segment's count: 0 and 1 change places, or 1 and 2
+COUNT_STEPS = [s << k for k in range(0, 64, 2) for s in (1, 3)]
+BIT_STEPS = [1 << k for k in range(64)]
 
 
 def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
@@ -83,14 +79,14 @@ def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     if max_bits < 0 or max_bits % 2:
         raise ValueError("max_bits must be even")
     radius = max_bits // 2
-    steps = F.array(*[F.lit(s).cast("bigint") for s in _near_counts(radius)])
+    steps = F.array(*[F.lit(s).cast("bigint") for s in _changes(COUNT_STEPS, radius)])
     vectors = prints.groupBy("counts").agg(F.count("*").alias("n"))
     company = (vectors.select("counts", "n", F.explode(steps).alias("step"))
-               .select("counts", "n", (F.col("counts") + F.col("step")).alias("point"))
+               .select("counts", "n", F.col("counts").bitwiseXOR(F.col("step")).alias("point"))
                .groupBy("point").agg(F.sum("n").alias("n"), F.collect_list("counts").alias("counts")).where("n > 1")
                .select(F.explode("counts").alias("counts")).distinct())
     candidates = prints.join(cut_lineage(company), "counts", "left_semi")
-    masks = F.array(*[F.lit(m).cast("bigint") for m in _near_bits(radius)])
+    masks = F.array(*[F.lit(m).cast("bigint") for m in _changes(BIT_STEPS, radius)])
     return (candidates.select("id", "fingerprint", F.explode(masks).alias("mask"))
             .select("id", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("point"))
             .groupBy("point").agg(F.collect_list("id").alias("ids")).where("size(ids) > 1")
