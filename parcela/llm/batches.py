@@ -28,7 +28,7 @@ def slices(batch: pa.RecordBatch, column: int = 1, limit: int = SLICE_BYTES) ->
         at = to
 
 
-def map_texts(docs: DataFrame, id_col: str, text_col: str, work: Callable[[pa.Array, list], dict], schema: str,
+def map_texts(docs: DataFrame, id_col: str, text_col: str, work: Callable[..., dict | pa.RecordBatch], schema: str,
               *others: str) -> DataFrame:
     """Apply ``work(ids, texts)`` to slices of documents and return its columns, named as in ``schema``.
 
@@ -42,7 +42,7 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, work: Callable[[pa.Ar
         for batch in batches:
             for part in slices(batch):
                 out = work(part.column(0), part.column(1).to_pylist(), *part.columns[2:])
-                yield pa.RecordBatch.from_pydict(out)
+                yield out if isinstance(out, pa.RecordBatch) else pa.RecordBatch.from_pydict(out)
 
     return rows.mapInArrow(run, schema)
 

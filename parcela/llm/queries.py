@@ -27,10 +27,8 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def token_id_files(spark: SparkSession, root: str) -> DataFrame:
     """Write every document's token ids, each closed by id 2, as compressed token files, and read them back."""
-    encoded = tokens.encode(_table(spark, root, "documents"), word_tokenizer())
-    closed = encoded.select("doc_id", F.concat("ids", F.lit(bytearray((2).to_bytes(4, "little")))).alias("ids"))
     folder = scratch_path(spark, "token-files")
-    token_files.write_token_files(closed, folder)
+    token_files.write_texts(_table(spark, root, "documents"), folder, word_tokenizer(), end_id=2)
     return token_files.read_token_files(spark, folder, digest=True)
 
 

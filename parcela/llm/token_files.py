@@ -19,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcela.llm.batches import slices
+from parcela.llm import bpe
+from parcela.llm.batches import map_texts, slices
 
 LONGEST = 16
 EVERY = 256
@@ -105,22 +106,39 @@ def write_token_files(encoded: DataFrame, folder: str, id_col: str = "doc_id") -
 
     Null ids count as none.  Rows with equal ids of documents lie side by side in any order, null ones first.
     """
-    spark = encoded.sparkSession
     kind = encoded.schema[id_col].dataType.simpleString()
-    # ids below 65,536 take half the room while they wait for the global counts
     rows = encoded.select(F.col(id_col).alias("_id"), F.coalesce("ids", F.lit(bytearray())).alias("ids"))
 
     def halve(batches):
         for batch in batches:
             for part in slices(batch):
-                ids = [np.frombuffer(x, dtype="<u4") for x in part.column(1).to_pylist()]
-                narrow = [bool(len(x) == 0 or x.max() < 65536) for x in ids]
-                yield pa.RecordBatch.from_pydict({
-                    "_id": part.column(0), "narrow": narrow,
-                    "ids": [(x.astype("<u2") if n else x).tobytes() for x, n in zip(ids, narrow)]})
+                yield narrow(part.column(0), part.column(1).to_pylist())
+
+    _write(rows.mapInArrow(halve, f"_id {kind}, narrow boolean, ids binary"), folder, id_col)
+
+
+def write_texts(docs: DataFrame, folder: str, tokenizer: str, end_id: int | None = None, id_col: str = "doc_id",
+                text_col: str = "text") -> None:
+    """Encode texts, close each with ``end_id`` if given, and write them as a new data set in ``folder``."""
+    end = b"" if end_id is None else end_id.to_bytes(4, "little")
+    kind = docs.schema[id_col].dataType.simpleString()
+    _write(map_texts(docs, id_col, text_col,
+                     lambda ids, texts: narrow(ids, [x + end for x in bpe.load(tokenizer).encode(texts)]),
+                     f"_id {kind}, narrow boolean, ids binary"), folder, id_col)
 
+
+def narrow(ids: pa.Array, tokens: list[bytes]) -> pa.RecordBatch:
+    """Documents' ids in two bytes each where all are below 65,536: half the room until the counts are known."""
+    own = [np.frombuffer(x, dtype="<u4") for x in tokens]
+    small = [bool(len(x) == 0 or x.max() < 65536) for x in own]
+    return pa.RecordBatch.from_pydict({
+        "_id": ids, "narrow": small, "ids": [(x.astype("<u2") if n else x).tobytes() for x, n in zip(own, small)]})
+
+
+def _write(rows: DataFrame, folder: str, id_col: str) -> None:
+    spark, kind = rows.sparkSession, rows.schema["_id"].dataType.simpleString()
     waiting = folder.rstrip("/") + "/waiting"
-    rows.mapInArrow(halve, f"_id {kind}, narrow boolean, ids binary").write.option("compression", "zstd").parquet(waiting)
+    rows.write.option("compression", "zstd").parquet(waiting)
     rows = spark.read.parquet(waiting)
 
     def widen(batch) -> list[np.ndarray]:
@@ -130,7 +148,7 @@ def write_token_files(encoded: DataFrame, folder: str, id_col: str = "doc_id") -
     def count(batches):
         total = np.zeros(0, dtype=np.int64)
         for batch in batches:
-            for part in slices(batch, 2):
+            for part in slices(batch, 2, 1_000_000):
                 own = np.bincount(np.concatenate(widen(part)))
                 if len(own) > len(total):
                     total = np.concatenate([total, np.zeros(len(own) - len(total), dtype=np.int64)])
@@ -148,31 +166,23 @@ def write_token_files(encoded: DataFrame, folder: str, id_col: str = "doc_id") -
         folder.rstrip("/") + "/code")
 
     def squeeze(batches):
+        number, done = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for part in slices(batch, 2):
+            for part in slices(batch, 2, 1_000_000):
                 ids = widen(part)
                 sizes = np.array([len(x) for x in ids], dtype=np.int64)
                 buffer, starts, at = pack_bits(np.concatenate(ids), sizes, codes, lengths)
                 edges = np.concatenate([[0], np.cumsum(sizes)])
                 yield pa.RecordBatch.from_pydict({
-                    "_id": part.column(0), "n_tokens": pa.array(sizes),
+                    id_col: part.column(0), "n_tokens": pa.array(sizes),
                     "bits": [buffer[a:b].tobytes() for a, b in zip(starts, starts[1:])],
                     "checkpoints": [(at[a:b:EVERY] - 8 * s).astype("<u4").tobytes()
-                                    for a, b, s in zip(edges, edges[1:], starts)]})
+                                    for a, b, s in zip(edges, edges[1:], starts)],
+                    "part": pa.array(np.full(len(sizes), number), pa.int32()), "start": pa.array(done + edges[:-1])})
+                done += int(edges[-1])
 
-    def number(batches):
-        part, done = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            ends = done + np.cumsum(batch.column(1).to_numpy())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.full(batch.num_rows, part), pa.int32()),
-                 pa.array(ends - batch.column(1).to_numpy())],
-                names=[id_col, "n_tokens", "bits", "checkpoints", "part", "start"])
-            done = int(ends[-1]) if len(ends) else done
-
-    packed = rows.mapInArrow(squeeze, f"_id {kind}, n_tokens bigint, bits binary, checkpoints binary")
-    (packed.repartitionByRange("_id").sortWithinPartitions("_id")
-     .mapInArrow(number, f"`{id_col}` {kind}, n_tokens bigint, bits binary, checkpoints binary, part int, start bigint")
+    (rows.repartitionByRange("_id").sortWithinPartitions("_id")
+     .mapInArrow(squeeze, f"`{id_col}` {kind}, n_tokens bigint, bits binary, checkpoints binary, part int, start bigint")
      .write.option("compression", "none").parquet(folder.rstrip("/") + "/blocks"))
 
 
