@@ -32,6 +32,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hash of every word of the texts in turn, and the number of words of each text."""
+    return word_hashes_and_endings(texts)[:2]
+
+
+def word_hashes_and_endings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same, and each word's last two bytes as a number (with the blank before a word of one byte)."""
     data = np.frombuffer(b"\n".join(texts) + b"\n", dtype=np.uint8)
     blank = BLANK[data]
     word = np.diff(np.concatenate([[True], blank]).astype(np.int8))
@@ -40,7 +45,8 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_SIGNS[data] * up[:len(data)])])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
     edges = np.cumsum(np.fromiter((len(t) + 1 for t in texts), dtype=np.int64, count=len(texts)))
-    return hashes, np.diff(np.searchsorted(starts, edges), prepend=0)
+    endings = data[ends - 1].astype(np.int64) << 8 | data[ends - 2]
+    return hashes, np.diff(np.searchsorted(starts, edges), prepend=0), endings
 
 
 def run_hashes(words: np.ndarray, size: int, which: int = 0) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcela.llm.batches import map_texts
-from parcela.llm.hashing import word_hashes
+from parcela.llm.hashing import word_hashes_and_endings
 from parcela.session import scratch_path
 
 COMMON = 60_000
@@ -34,10 +34,9 @@ CUTOFF = 5
 
 def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash of each word, words per text, and the class of each word's ending."""
-    texts = [t.lower() for t in texts]
-    hashes, sizes = word_hashes(texts)
-    last = np.fromiter((int.from_bytes(w[-2:], "little") for t in texts for w in t.split()), np.int64, len(hashes))
-    return hashes.view(np.int64), sizes, COMMON + last * 40503 % 65521 % ENDINGS
+    hashes, sizes, last = word_hashes_and_endings([b" " + t.lower() for t in texts])
+    # a word of one byte follows any kind of blank
+    return hashes.view(np.int64), sizes, COMMON + np.where((last & 255) < 33, last | 255, last) * 40503 % 65521 % ENDINGS
 
 
 @dataclass
