@@ -65,7 +65,7 @@ def remove_repeats(docs: DataFrame, length: int = 35, id_col: str = "doc_id", te
 
     1. The texts are cut into non-overlapping reference blocks of half a window.  Each window holds a whole one.
     2. Every rolling run of a block's length is looked up among the reference blocks, in a filter of fixed size.
-    3. Each hit is extended to all windows that hold it.  Windows are told apart by 128 bits and counted, so that
+    3. Each hit is extended to all windows that hold it.  Windows are told apart by 96 bits and counted, so that
        exactly those that occur again remain; together they are the maximal repeats.
 
     The filter only spares windows that can't recur.  It drops nearly all of these up to some tens of millions of
@@ -79,11 +79,13 @@ def remove_repeats(docs: DataFrame, length: int = 35, id_col: str = "doc_id", te
                         F.struct(*[docs[c] for c in docs.columns if c != text_col]).alias("doc"))
     rows = whole.drop("doc")
     session = docs.sparkSession.sparkContext
-    anchors = session.broadcast(_anchor_filter(rows, block, filter_bits))
+    # mostly zeros while the corpus is small
+    anchors = session.broadcast([pa.compress(x.tobytes(), "zstd", asbytes=True) for x in _anchor_filter(rows, block, filter_bits)])
     shift = np.uint64(64 - filter_bits)
 
     def probe(batches):
-        every, twice = anchors.value
+        every, twice = (np.frombuffer(pa.decompress(x, 8 << filter_bits, "zstd", asbytes=True), dtype=np.uint64)
+                        for x in anchors.value)
         for batch in batches:
             for part in slices(batch, 2, 1_000_000):
                 words, sizes = word_hashes(part.column(2).to_pylist())
@@ -101,11 +103,11 @@ def remove_repeats(docs: DataFrame, length: int = 35, id_col: str = "doc_id", te
                 doc = np.repeat(np.arange(len(sizes)), sizes)[at]
                 yield pa.RecordBatch.from_pydict({
                     "a": pa.array(run_hashes(words, length)[at].view(np.int64)),
-                    "b": pa.array(run_hashes(words, length, 1)[at].view(np.int64)),
+                    "b": pa.array((run_hashes(words, length, 1)[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
                     "_id": part.column(0).take(pa.array(doc)), "_tag": part.column(1).take(pa.array(doc)),
                     "at": pa.array(own, pa.int32())})
 
-    windows = rows.mapInArrow(probe, f"a bigint, b bigint, _id {kind}, _tag int, at int")
+    windows = rows.mapInArrow(probe, f"a bigint, b int, _id {kind}, _tag int, at int")
     again = cut_lineage(windows.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b"))
     found = (windows.join(again, ["a", "b"]).groupBy("_id", "_tag")
              .agg(F.collect_set("at").alias("at")).withColumnsRenamed({"_id": "_of", "_tag": "_same"}))
