@@ -21,11 +21,11 @@ LETTERS = r"\p{L}+"
 
 #: default stop words removed before counting terms (common Spanish function words)
 STOP_WORDS = ["de", "la", "que", "el", "en", "y", "a", "los", "del", "se", "las", "por", "un", "para",
-              "con", "no", "una", "su", "al", "lo", "como", "mas", "pero", "sus", "le", "ya", "o",
-              "este", "si", "porque", "esta", "entre", "cuando", "muy", "sin", "sobre", "tambien", "me",
+              "con", "no", "una", "su", "al", "lo", "como", "más", "pero", "sus", "le", "ya", "o",
+              "este", "si", "porque", "esta", "entre", "cuando", "muy", "sin", "sobre", "también", "me",
               "hasta", "hay", "donde", "quien", "desde", "todo", "nos", "durante", "todos", "uno", "les",
               "ni", "contra", "otros", "ese", "eso", "ante", "ellos", "e", "esto", "mi", "antes",
-              "algunos", "que", "unos", "yo", "otro", "otras", "otra", "el", "tanto", "esa", "estos",
+              "algunos", "qué", "unos", "yo", "otro", "otras", "otra", "él", "tanto", "esa", "estos",
               "mucho", "quienes", "nada", "muchos", "cual", "poco", "ella", "estar", "estas", "algunas",
               "algo", "nosotros"]
 

@@ -11,6 +11,9 @@ from parcela.sources.tables import LISTING_COLUMNS
 LON_RANGE = (-74.22, -74.02)
 LAT_RANGE = (4.57, 4.82)
 MIN_TRAIN_PRICE = 1_000_000.0
+#: what decides between snapshots of equal recency, before the texts
+TIE_BREAKERS = ["sample", "city", "operation_type", "property_type", "surface_total", "surface_covered", "rooms",
+                "bedrooms", "bathrooms", "lon", "lat"]
 NON_NEGATIVE = ["surface_total", "surface_covered", "bedrooms", "rooms", "bathrooms"]
 
 
@@ -30,16 +33,17 @@ def current_listings(listings: DataFrame, columns: list[str] | None = None) -> D
     collapse and the aggregation combines map-side: a listing with a huge
     number of snapshots never has to be held or sorted in one task.
     ``columns`` limits the carried row to what the caller needs, so the
-    Parquet scan reads only those columns (ties on the whole recency key are
-    then broken by the carried values).
+    Parquet scan reads only those and the short columns that break ties on
+    the recency key, which are the same for every caller.
     """
-    if columns is not None:
-        keep = ["property_id", "ingested_at", "published_at", "price"] + [c for c in columns if c not in (
-            "property_id", "ingested_at", "published_at", "price")]
-        listings = listings.select(*keep)
-    cols = [c for c in listings.columns if c != "property_id"]
+    first = ["ingested_at", "published_at", "price"]
+    rest = listings.columns if columns is None else columns
+    cols = first + [c for c in dict.fromkeys([*TIE_BREAKERS, *rest]) if c in listings.columns and c not in (
+        "property_id", *first)]
     best = F.max(F.struct(recency_key().alias("k"), F.struct(*cols).alias("row"))).alias("best")
-    return listings.groupBy("property_id").agg(best).select("property_id", "best.row.*")
+    keep = listings.columns if columns is None else dict.fromkeys(["property_id", *first, *columns])
+    rows = listings.groupBy("property_id").agg(best).select("property_id", "best.row.*")
+    return rows.select(*[c for c in keep if c in rows.columns])
 
 
 def normalized_sample(col: str = "sample") -> Column:

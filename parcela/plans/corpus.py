@@ -37,9 +37,11 @@ def word_frequencies(spark: SparkSession, root: str) -> DataFrame:
     return co.word_frequencies(_speeches(spark, root), "speech_id", "text")
 
 
-def ngram_frequencies(spark: SparkSession, root: str, n: int = 2) -> DataFrame:
-    """Counts of word n-grams (n = 2 or 3) over the speeches."""
-    return co.ngram_counts(_speeches(spark, root), "text", n).select(F.col("n").cast("int"), "ngram", "count")
+def ngram_frequencies(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of word bigrams and trigrams over the speeches."""
+    speeches = _speeches(spark, root)
+    both = co.ngram_counts(speeches, "text", 2).unionAll(co.ngram_counts(speeches, "text", 3))
+    return both.select(F.col("n").cast("int"), "ngram", "count")
 
 
 def speech_lengths(spark: SparkSession, root: str) -> DataFrame:
@@ -86,12 +88,12 @@ def sentiment_trajectory(spark: SparkSession, root: str, window_share: float = 0
     """Polarity (positive - negative) over the corpus order of years, smoothed two ways.
 
     Speeches are first averaged per year, so the series is bounded by the
-    number of periods however large the corpus.  ``rolling`` is the centred
+    number of periods however large the corpus; those without a year are the last period.  ``rolling`` is the centred
     mean over ``window_share`` of the periods; ``low_pass`` keeps the first
     cosine (DCT-II) coefficients of the series.  Both are scaled to [-1, 1].
     """
     sc = speech_sentiment(spark, root).join(_speeches(spark, root).select("speech_id", "year"), "speech_id")
-    per = sc.filter(F.col("year").isNotNull()).groupBy("year").agg(
+    per = sc.groupBy("year").agg(
         F.avg(F.col("positive") - F.col("negative")).alias("polarity"), F.count("*").alias("speeches"))
     per = cut_lineage(per)
     n = per.count()
@@ -99,7 +101,7 @@ def sentiment_trajectory(spark: SparkSession, root: str, window_share: float = 0
     if n == 0:
         return spark.createDataFrame([], schema)
     # the series has one row per period, so a window over the whole of it stays small
-    order = Window.orderBy("year")
+    order = Window.orderBy(F.col("year").asc_nulls_last())
     whole = Window.partitionBy()
     half = max(1, math.ceil(window_share * n)) // 2
     kk = min(low_pass, n)
@@ -191,8 +193,8 @@ def stemmed_term_counts(spark: SparkSession, root: str, rules=SUFFIX_RULES, stop
 def speech_corpus_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The corpus job: per-speech lengths, term counts, cluster, dominant topic and sentiment, exported as tables.
 
-    The term table, top terms, associations of the leading term, sentiment
-    and the per-speech report are written as CSV folders under ``out_dir``
+    The term table, top terms, associations of the leading term, topic terms
+    and the per-speech report with its sentiment are written as CSV folders under ``out_dir``
     (a fresh run folder; default in the shared checkpoint folder); the per-speech
     report is returned.
     """
@@ -210,6 +212,8 @@ def speech_corpus_report(spark: SparkSession, root: str, out_dir: str | None = N
     report = (lengths.join(terms, "speech_id", "left").join(clusters, "speech_id", "left")
               .join(dom, "speech_id", "left").join(sent, "speech_id", "left")
               .withColumn("polarity", F.col("positive") - F.col("negative")))
+    term_associations(spark, root).write.option("header", True).csv(f"{out_dir}/associations")
+    speech_topics(spark, root).write.option("header", True).csv(f"{out_dir}/topic_terms")
     co.top_terms(tdm, 100).write.option("header", True).csv(f"{out_dir}/top_terms")
     tdm.write.option("header", True).csv(f"{out_dir}/term_document")
     report.write.option("header", True).csv(f"{out_dir}/speeches")
@@ -258,8 +262,11 @@ SELECT word, count(*) AS n, count(DISTINCT speech_id) AS docs FROM w GROUP BY wo
 NGRAM_FREQUENCIES_SQL = """
 WITH w AS (SELECT regexp_extract_all(lower(coalesce(text, '')), '[\\pL\\pN]+') AS ws FROM speeches),
 g AS (SELECT unnest(list_transform(range(1, len(ws)), lambda i: ws[i] || ' ' || ws[i + 1])) AS ngram
-      FROM w WHERE len(ws) >= 2)
-SELECT 2 AS n, ngram, count(*) AS count FROM g GROUP BY ngram
+      FROM w WHERE len(ws) >= 2
+      UNION ALL
+      SELECT unnest(list_transform(range(1, len(ws) - 1), lambda i: ws[i] || ' ' || ws[i + 1] || ' ' || ws[i + 2]))
+      FROM w WHERE len(ws) >= 3)
+SELECT len(string_split(ngram, ' '))::INT AS n, ngram, count(*) AS count FROM g GROUP BY ngram
 """
 
 _CATS = ["anger", "anticipation", "disgust", "fear", "joy", "sadness", "surprise", "trust", "negative", "positive"]

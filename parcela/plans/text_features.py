@@ -69,8 +69,8 @@ def amenity_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def phrase_flags(spark: SparkSession, root: str) -> DataFrame:
-    """Flags set when the whole trimmed description equals a listed phrase."""
-    return current(spark, root, "description").select("property_id", *tx.phrase_flags(F.col("description")))
+    """Flags set when the whole trimmed text, title and description together, equals a listed phrase."""
+    return _text(spark, root).select("property_id", *tx.phrase_flags(F.col("text")))
 
 
 def structured_or_text_frame(cur: DataFrame) -> DataFrame:

@@ -27,6 +27,12 @@ def test_select_rename_clean(spark):
         ["distnearest_cai", "dist_nearest"]
 
 
+def test_renames_apply_in_turn_and_names_stay_unique(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "a int, A int, a_2 int")
+    assert len(set(tb.clean_names(df).columns)) == 3
+    assert tb.rename_columns(df, [("^a$", "b"), ("^b$", "c")]).columns[0] == "c"
+
+
 def test_casts_lookup_merge_override(spark):
     df = spark.createDataFrame([("1", None, 5.0), ("x", "a", None)], "v string, k string, w double")
     assert [r[0] for r in tb.cast_columns(df, ["v"], "int").collect()] == [1, None]

@@ -55,8 +55,18 @@ def test_keyword_and_amenity_flags(spark):
     assert row["has_chimenea"] == 0 and row["has_zona_verde"] == 1 and row["gimnasio"] == 1
 
 
+@pytest.mark.parametrize("text,flag", [
+    ("Cocina tipo Amerikana", "cocina_americana"), ("cocina abierta", "cocina_americana"),
+    ("COCINA INTEGRAL", "cocina_integral"), ("parqueaderos para visitantes", "parqueadero_visitantes"),
+    ("zona de lavandería", "lavanderia"), ("dos balcónes", "balcon"), ("vijilancia 24 horas", "seguridad"),
+    ("walk in closet", "walking_closet")])
+def test_amenities_with_accents_and_misspellings(spark, text, flag):
+    row = spark.createDataFrame([(text,)], "t string").select(*tx.amenity_flags(F.col("t"))).first()
+    assert [k for k, v in row.asDict().items() if v] == [flag]
+
+
 def test_phrase_flags_need_the_whole_text(spark):
-    df = spark.createDataFrame([("apto con gimnasio",), ("  Gimnasio ",), (None,)], "d string")
+    df = spark.createDataFrame([("apto con gimnasio",), ("  Gimnasio\n",), (None,)], "d string")
     assert [r["gimnasio"] for r in df.select(*tx.phrase_flags(F.col("d"))).collect()] == [0, 1, 0]
 
 
