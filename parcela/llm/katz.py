@@ -162,7 +162,7 @@ def _pairs(rows: DataFrame, counts, kind: str, sections: int) -> DataFrame:
         value = np.where(count > 0, np.log10(np.maximum(count, 1)) - np.log10(known.tokens[history] + 0.5),
                          np.log10(share[pair & 0xFFFF]))
         out = {"id": pa.concat_arrays([c.flatten() for c in table.column("ids").chunks]),
-               "seen": pa.array(np.bincount(doc, value, start))}
+               "seen": pa.array(np.bincount(doc, value, start), pa.float64())}
         for r in range(1, CUTOFF + 1):
             out[f"m{r}"] = pa.array(np.bincount(doc[count == r], minlength=start), pa.int32())
         new = np.flatnonzero(count == 0)
@@ -177,7 +177,7 @@ def _pairs(rows: DataFrame, counts, kind: str, sections: int) -> DataFrame:
         for r in range(1, CUTOFF + 2):
             stats[f"n{r}"] = pa.array(np.bincount(own[n == r], minlength=len(some)), pa.int64())
         stats["many"] = pa.array(np.bincount(own, np.where(n > CUTOFF, n, 0), len(some)).astype(np.int64))
-        stats["share"] = pa.array(np.bincount(own, share[keys & 0xFFFF], len(some)))
+        stats["share"] = pa.array(np.bincount(own, share[keys & 0xFFFF], len(some)), pa.float64())
         names = [x.split()[0] for x in _PARTS.split(", ")]
         both = pa.concat_tables([documents, pa.table(stats)], promote_options="default")
         return both.select(names)
@@ -242,8 +242,9 @@ def score_texts(docs: DataFrame, learn: Column | None = None, id_col: str = "doc
         n = len(sizes)
         return {"id": ids, "n_tokens": pa.array(sizes + 1, pa.int64()),
                 "n_known": pa.array(np.bincount(doc[common], minlength=n) + int(known.tokens[END] > 0), pa.int64()),
-                "base": pa.array(np.bincount(doc[common], own[classes[common]], n) + own[END] - base * (sizes + 1)),
-                "inner": pa.array(-np.bincount(doc[~common], of_class[classes[~common]], n))}
+                "base": pa.array(np.bincount(doc[common], own[classes[common]], n) + own[END] - base * (sizes + 1),
+                                 pa.float64()),
+                "inner": pa.array(-np.bincount(doc[~common], of_class[classes[~common]], n), pa.float64())}
 
     def rare(ids, texts):
         hashes, sizes, endings = _words(texts)

@@ -89,6 +89,8 @@ class LanguageModel:
     def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Total log probability per text and language, characters counted, and letters."""
         grams, sizes, letters = _grams(texts)
+        if not self.languages:
+            return np.zeros((len(texts), 1)), sizes, np.zeros(len(texts), dtype=np.int64)
         ends = np.concatenate([[0], np.cumsum(sizes)])
         total = np.zeros((len(texts), len(self.languages)))
         some = np.flatnonzero(sizes)
@@ -149,7 +151,8 @@ def train(docs: DataFrame, use: Column | None = None, per_language: int = 1500,
 
     Rows without a language are left out, and where ``use`` is given, those for which it isn't true.  A fifth of the
     chosen documents sets each language's limit for rejection instead: the mean cross-entropy per character plus
-    eight standard deviations, of at least 0.15 each.
+    eight standard deviations, of at least 0.15 each.  Without any text to learn from, the model knows no language and
+    takes every text for one without letters.
     """
     rows = docs.where(f"`{lang_col}` is not null").where(F.lit(True) if use is None else use)
     rows = rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
@@ -171,7 +174,7 @@ def train(docs: DataFrame, use: Column | None = None, per_language: int = 1500,
     fit = map_texts(picked.where("k % 5 != 0"), "id", "text", count, "lang string, gram bigint, n bigint", "lang", "k")
     counts = fit.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     if counts.empty:
-        raise ValueError("no text with a language to learn from")
+        return LanguageModel([], [], [], np.zeros(0), np.zeros(0))
     model = build_model(counts)
 
     def measure(ids, texts, langs, k):
@@ -202,7 +205,9 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
         best, some = total.argmax(1), letters > 0
         top = total[np.arange(len(best)), best]
         entropy = -top / np.maximum(sizes, 1)
-        odd = ~some | ((sizes >= 50) & (entropy > model.limits[best]))
+        odd = ~some
+        if some.any():
+            odd |= (sizes >= 50) & (entropy > model.limits[best])
         return {id_col: ids, "lang_pred": [model.languages[b] if s else UNKNOWN for b, s in zip(best, some)],
                 "score": pa.array(np.where(some, 1 / np.exp(total - top[:, None]).sum(1), 0)),
                 "cross_entropy": pa.array(np.where(some, entropy, np.nan)), "rejected": pa.array(odd)}

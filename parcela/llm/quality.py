@@ -70,6 +70,8 @@ class QualityModel:
 
     def score(self, texts: list[bytes], block: int = 256) -> np.ndarray:
         """Share of label 1 among the nearest labelled documents, weighted by cosine."""
+        if not len(self.labels):
+            return np.full(len(texts), 0.5)
         out = []
         for at in range(0, len(texts), block):
             cosine = self.embed(term_counts(texts[at:at + block])) @ self.vectors.T
@@ -87,7 +89,8 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 4000, dimensions:
           id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> QualityModel:
     """Fit on up to ``per_label`` documents with label 0 and as many with label 1, chosen by a hash of their id.
 
-    Null labels are left out; of an id with several labels the smallest counts.
+    Null labels are left out; of an id with several labels the smallest counts.  Without any
+    label every score is one half.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(
         F.min(label_col).cast("int").alias("label"))
@@ -100,7 +103,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 4000, dimensions:
 
     rows = map_texts(picked, "id", "text", work, "label int, terms binary", "label").toArrow()
     if not rows.num_rows:
-        raise ValueError("no labelled document to learn from")
+        return QualityModel(np.zeros(BINS), np.zeros((BINS, 1)), np.zeros((0, 1)), np.zeros(0), neighbours)
     counts = np.stack([np.frombuffer(x.as_py(), dtype=np.float32) for x in rows.column("terms")])
     found = (counts > 0).sum(0)
     weights = np.log((1 + len(counts)) / (1 + found)).astype(np.float32) + 1
