@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -57,6 +59,25 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+@contextmanager
+def shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Frames made inside drop their shuffle files as soon as their action ends.
+
+    Spark otherwise keeps them on the executors' disks until the driver collects garbage.  For frames whose
+    result is stored and read from there: one that is run again shuffles again.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def cut_lineage(df: DataFrame, spread: bool = False) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
 
@@ -70,7 +91,8 @@ def cut_lineage(df: DataFrame, spread: bool = False) -> DataFrame:
     run on every core.  A large result keeps its partitions.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    out = df.checkpoint(eager=True)
+    with shuffle_files_freed(df.sparkSession):
+        out = df.select("*").checkpoint(eager=True)
     if spread:
         cores = df.sparkSession.sparkContext.defaultParallelism
         if out.rdd.getNumPartitions() < cores:
