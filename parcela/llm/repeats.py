@@ -109,8 +109,9 @@ def remove_repeats(docs: DataFrame, length: int = 35, id_col: str = "doc_id", te
 
     windows = rows.mapInArrow(probe, f"a bigint, b int, _id {kind}, _tag int, at int")
     again = cut_lineage(windows.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1").select("a", "b"))
-    found = (windows.join(again, ["a", "b"]).groupBy("_id", "_tag")
-             .agg(F.collect_set("at").alias("at")).withColumnsRenamed({"_id": "_of", "_tag": "_same"}))
+    # written before the texts are shuffled, so that the windows' shuffle files are gone by then
+    found = cut_lineage(windows.join(again, ["a", "b"]).groupBy("_id", "_tag")
+                        .agg(F.collect_set("at").alias("at")).withColumnsRenamed({"_id": "_of", "_tag": "_same"}))
 
     def cut(batches):
         for batch in batches:
