@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcela.session import scratch_path
@@ -59,3 +59,16 @@ def without(docs: DataFrame, gone: DataFrame, **keys) -> DataFrame:
     for k, value in keys.items():
         same = same & value.eqNullSafe(left[f"_gone_{k}"])
     return docs.join(left, same, "left_anti")
+
+
+def first_by_hash(rows: DataFrame, group: str, n: int, parts: int = 64) -> DataFrame:
+    """The ``n`` rows of each ``group`` whose ``id`` hashes lowest, with their place ``k`` from 1.
+
+    Each group is first cut to ``n`` rows in each of ``parts`` parts, so that no task sorts the whole of a large one.
+    """
+    order = [F.xxhash64("id"), F.col("id")]
+    part = F.pmod(F.xxhash64("id"), F.lit(parts))
+    some = (rows.withColumn("part", part)
+            .withColumn("k", F.row_number().over(Window.partitionBy(group, "part").orderBy(*order)))
+            .where(F.col("k") <= n).drop("part"))
+    return some.withColumn("k", F.row_number().over(Window.partitionBy(group).orderBy(*order))).where(F.col("k") <= n)

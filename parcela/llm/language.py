@@ -7,10 +7,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcela.llm.batches import map_texts, without
+from parcela.llm.batches import first_by_hash, map_texts, without
 
 ORDER = 4
 BITS = 12
@@ -156,8 +156,7 @@ def train(docs: DataFrame, use: Column | None = None, per_language: int = 1500,
     """
     rows = docs.where(f"`{lang_col}` is not null").where(F.lit(True) if use is None else use)
     rows = rows.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = rows.select("id", "lang").withColumn("k", place).where(F.col("k") <= per_language)
+    chosen = first_by_hash(rows.select("id", "lang"), "lang", per_language)
     picked = rows.join(F.broadcast(chosen.select("id", "k").dropDuplicates(["id"])), "id")
 
     def count(ids, texts, langs, k):

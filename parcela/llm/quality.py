@@ -6,10 +6,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcela.llm.batches import map_texts
+from parcela.llm.batches import first_by_hash, map_texts
 from parcela.llm.hashing import word_hashes
 
 BINS = 1024
@@ -94,8 +94,7 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = 4000, dimensions:
     """
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(
         F.min(label_col).cast("int").alias("label"))
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
-    chosen = known.withColumn("k", place).where(F.col("k") <= per_label).select("id", "label")
+    chosen = first_by_hash(known, "label", per_label).select("id", "label")
     picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "id")
 
     def work(ids, texts, label):

@@ -10,10 +10,12 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from parcela.llm import bpe, exact, katz, language, packing, quality, repeats, simhash, token_files, tokens, vectors
+from parcela.llm.batches import first_by_hash
 from parcela.llm.graph import connected_components
 from parcela.llm.queries import word_tokenizer
 
@@ -223,3 +225,10 @@ def test_empty_tables(spark, tmp_path):
                   quality.score(docs, quality.train(docs, docs)), token_files.read_token_files(spark, f"{tmp_path}/none"),
                   vectors.near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>"))):
         assert found.count() == 0
+
+
+def test_first_by_hash_is_the_plain_ranking(spark):
+    rows = spark.range(3000).select("id", F.when(F.col("id") % 10 > 0, "many").otherwise("few").alias("g"))
+    plain = F.row_number().over(Window.partitionBy("g").orderBy(F.xxhash64("id"), "id"))
+    expected = rows.withColumn("k", plain).where("k <= 500")
+    assert sorted(first_by_hash(rows, "g", 500).collect()) == sorted(expected.collect())
