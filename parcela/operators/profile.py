@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcela.operators.listings import normalized_sample
+from parcela.operators.quantile import group_quantiles, quantiles
 
 
 def _null_count(c: str) -> Column:
@@ -80,12 +81,12 @@ def summary_stats(df: DataFrame, columns: list[str]) -> DataFrame:
     long = long_values(split_rows(df), ["split"], columns).filter(F.col("split").isin("all", "train", "test"))
     stats = long.groupBy("split", "column").agg(
         F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"),
-        F.min("value").alias("min"), F.percentile("value", [0.25, 0.5, 0.75]).alias("q"),
-        F.max("value").alias("max"))
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    quartiles = group_quantiles(long, ["split", "column"], F.col("value"), [0.25, 0.5, 0.75])
     spark = df.sparkSession
     grid = spark.createDataFrame([(s, c) for s in ("all", "train", "test") for c in columns],
                                  "split string, column string")
-    out = grid.join(stats, ["split", "column"], "left")
+    out = grid.join(stats, ["split", "column"], "left").join(quartiles, ["split", "column"], "left")
     return out.select("split", "column", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean",
                       F.when(F.col("n") >= 2, F.col("sd")).alias("sd"), "min",
                       F.col("q")[0].alias("q25"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q75"),
@@ -119,15 +120,14 @@ def column_agreement(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
 def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
     """bin 1..bins, lower, upper, n; equal-width, left-closed, maximum in the last bin; mean and median repeated."""
     v = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    st = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.avg("v").alias("mean"),
-               F.median("v").alias("median")).first()
+    st = v.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.avg("v").alias("mean")).first()
     spark = df.sparkSession
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     if st["lo"] is None:
         return grid.select("bin", *[F.lit(None).cast("double").alias(c) for c in ("lower", "upper")],
                            F.lit(0).cast("long").alias("n"),
                            *[F.lit(None).cast("double").alias(c) for c in ("mean", "median")])
-    lo, hi = st["lo"], st["hi"]
+    lo, hi, median = st["lo"], st["hi"], quantiles(v, "v", [0.5])[0]
     width = (hi - lo) / bins
     b = F.lit(1) if width == 0 else F.least(F.floor((F.col("v") - lo) / width).cast("int") + 1, F.lit(bins))
     counts = v.groupBy(b.alias("bin")).agg(F.count("*").alias("n"))
@@ -135,13 +135,7 @@ def histogram(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
     return out.select("bin", (F.lit(lo) + (F.col("bin") - 1) * width).alias("lower"),
                       (F.lit(lo) + F.col("bin") * width).alias("upper"),
                       F.coalesce("n", F.lit(0)).cast("long").alias("n"),
-                      F.lit(st["mean"]).alias("mean"), F.lit(st["median"]).alias("median"))
-
-
-def quantiles(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
-    """Exact quantiles (linear interpolation at 1 + p(n - 1)) of the non-null values, as driver constants."""
-    r = df.agg(F.percentile(F.col(column).cast("double"), probs).alias("q")).first()["q"]
-    return list(r) if r is not None else [None] * len(probs)
+                      F.lit(st["mean"]).alias("mean"), F.lit(median).alias("median"))
 
 
 def boxplot_stats(df: DataFrame, column: str) -> DataFrame:
@@ -172,13 +166,14 @@ def kernel_density(df: DataFrame, column: str, points: int = 512, bins_per_h: in
     """
     v = df.select(F.col(column).cast("double").alias("v")).filter(F.col("v").isNotNull())
     st = v.agg(F.count("*").alias("n"), F.stddev_samp("v").alias("sd"), F.min("v").alias("lo"),
-               F.max("v").alias("hi"), F.percentile("v", [0.25, 0.75]).alias("q")).first()
+               F.max("v").alias("hi")).first()
     spark = df.sparkSession
     schema = "point int, x double, density double"
     n = st["n"]
     if not n or st["sd"] is None:
         return spark.createDataFrame([], schema)
-    iqr = st["q"][1] - st["q"][0]
+    q1, q3 = quantiles(v, "v", [0.25, 0.75])
+    iqr = q3 - q1
     spread = min(st["sd"], iqr / 1.34) if iqr > 0 else st["sd"]
     h = 0.9 * spread * n ** (-0.2)
     if not h > 0:

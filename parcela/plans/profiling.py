@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parcela.operators import features as fe
 from parcela.operators import outliers as ou
 from parcela.operators import profile as pr
+from parcela.operators.quantile import column_quantiles
 from parcela.operators.listings import is_train
 from parcela.plans.common import CURRENT_LISTINGS_SQL, current, latest_blocks, table
 from parcela.plans.text_features import structured_or_text_frame
@@ -87,12 +88,10 @@ def winsorize_listings(spark: SparkSession, root: str) -> DataFrame:
     """Area clamped to its 5%-95% quantiles, price to its 95% and bathrooms to their 97.5% quantile."""
     cur = current(spark, root, "surface_covered", "bathrooms", "title", "description")
     sot = structured_or_text_frame(cur).join(cur.select("property_id", "price"), "property_id")
-    qa = pr.quantiles(sot, "area", [0.05, 0.95])
-    qp = pr.quantiles(sot, "price", [0.95])
-    qb = pr.quantiles(sot, "baths", [0.975])
-    return sot.select("property_id", ou.clamp(F.col("area"), qa[0], qa[1]).alias("area"),
-                      ou.clamp(F.col("price"), None, qp[0]).alias("price"),
-                      ou.clamp(F.col("baths"), None, qb[0]).alias("baths"))
+    q = column_quantiles(sot, {"area": [0.05, 0.95], "price": [0.95], "baths": [0.975]})
+    return sot.select("property_id", ou.clamp(F.col("area"), *q["area"]).alias("area"),
+                      ou.clamp(F.col("price"), None, *q["price"]).alias("price"),
+                      ou.clamp(F.col("baths"), None, *q["baths"]).alias("baths"))
 
 
 def listing_block_stratum(spark: SparkSession, root: str, cur: DataFrame) -> DataFrame:

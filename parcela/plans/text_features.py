@@ -6,7 +6,7 @@ lower-cased once and every extractor is a built-in expression on it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcela.functions import text as tx
@@ -73,12 +73,17 @@ def phrase_flags(spark: SparkSession, root: str) -> DataFrame:
     return _text(spark, root).select("property_id", *tx.phrase_flags(F.col("text")))
 
 
+def area_or_text() -> Column:
+    """Covered surface, or where it is missing the area that the text mentions."""
+    return F.coalesce(F.col("surface_covered"), tx.area_sum(tx.combine_text()))
+
+
 def structured_or_text_frame(cur: DataFrame) -> DataFrame:
     """property_id plus area, baths (structured value first, text value second) and parking (0 if none)."""
     t = tx.combine_text()
     return cur.select(
         "property_id",
-        F.coalesce(F.col("surface_covered"), tx.area_sum(t)).alias("area"),
+        area_or_text().alias("area"),
         F.coalesce(F.col("bathrooms"), tx.bathroom_count(t)).alias("baths"),
         F.coalesce(tx.parking_count(t), F.lit(0.0)).alias("parking"))
 
