@@ -61,14 +61,16 @@ def without(docs: DataFrame, gone: DataFrame, **keys) -> DataFrame:
     return docs.join(left, same, "left_anti")
 
 
-def first_by_hash(rows: DataFrame, group: str, n: int, parts: int = 64) -> DataFrame:
+def first_by_hash(rows: DataFrame, group: str, n: int) -> DataFrame:
     """The ``n`` rows of each ``group`` whose ``id`` hashes lowest, with their place ``k`` from 1.
 
-    Each group is first cut to ``n`` rows in each of ``parts`` parts, so that no task sorts the whole of a large one.
+    The range of hashes is cut into 1,024 parts whose rows are counted first.  Only the parts that hold the first
+    ``n`` rows are then ranked, each on its own, so that no task sorts a whole group.
     """
-    order = [F.xxhash64("id"), F.col("id")]
-    part = F.pmod(F.xxhash64("id"), F.lit(parts))
-    some = (rows.withColumn("part", part)
-            .withColumn("k", F.row_number().over(Window.partitionBy(group, "part").orderBy(*order)))
-            .where(F.col("k") <= n).drop("part"))
-    return some.withColumn("k", F.row_number().over(Window.partitionBy(group).orderBy(*order))).where(F.col("k") <= n)
+    order = F.xxhash64("id")
+    rows = rows.withColumn("slot", F.struct(F.col(group).alias("group"), F.shiftright(order, 54).alias("part")))
+    sizes = rows.groupBy("slot").agg(F.count("*").alias("own"))
+    before = F.sum("own").over(Window.partitionBy("slot.group").orderBy("slot.part")) - F.col("own")
+    early = sizes.select("slot", before.alias("before")).where(F.col("before") < n)
+    place = F.col("before") + F.row_number().over(Window.partitionBy("slot").orderBy(order, "id"))
+    return rows.join(early, "slot").withColumn("k", place).where(F.col("k") <= n).drop("slot", "before")
