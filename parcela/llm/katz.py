@@ -1,14 +1,14 @@
 """Word-pair language model with Katz backoff, counted and evaluated in partitioned tables.
 
-Words are those between ASCII blanks, with A-Z in lower case, and each text is closed by an end token.  The commonest
-words are classes of their own; every other word belongs to a class by its last two bytes.  The model is
-
-    P(word | before) = P(class of word | class of the word before) * P(word | its class)
-
-The first factor is a Katz model: pairs seen up to five times are discounted after Good-Turing, and what that leaves
-goes to the unseen classes in proportion to their own frequency, by a weight that makes each history sum to one.
-The second uses the exact count of every word, however rare.  A bounded number of classes lets each task know their
-counts; pairs and rare words, which grow with the corpus, stay in tables that are partitioned by pair and word.
+Words are those between ASCII blanks, with A-Z in lower case, and each text is closed by an end token, which is also
+the history of its first word.  Pairs seen up to five times are discounted after Good-Turing, and what that leaves
+goes to the words not seen after the same history, in proportion to their own count, by a weight that makes each
+history sum to one.  Every word and every pair has its exact count, however rare.
+
+All occurrences of a pair meet in one section of the texts' tokens, which counts and looks them up at once.  The
+commonest words travel as short numbers with counts that every task knows; other words travel as hashes, and all
+occurrences of such a word meet in one section, which counts it too.  This saves space and time only: how many words
+are common has no effect on the scores.
 """
 
 from __future__ import annotations
@@ -22,64 +22,62 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcela.llm.batches import map_texts
-from parcela.llm.hashing import word_hashes_and_endings
+from parcela.llm.hashing import mix, word_hashes
 from parcela.session import scratch_path
 
+# at most 65,534, so that these words and the end token fit into 16 bits
 COMMON = 60_000
-ENDINGS = 4096
-END = COMMON + ENDINGS
-CLASSES = END + 1
 CUTOFF = 5
+SECTION_TOKENS = 3_000_000
+# the highest bit tells a rare word's hash from the number of a common word
+RARE = np.uint64(1 << 63)
+_ELSEWHERE = 0xFFFF
 
 
-def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each word, words per text, and the class of each word's ending."""
-    hashes, sizes, last = word_hashes_and_endings([b" " + t.lower() for t in texts])
-    # a word of one byte follows any kind of blank
-    return hashes.view(np.int64), sizes, COMMON + np.where((last & 255) < 33, last | 255, last) * 40503 % 65521 % ENDINGS
+def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word, and words per text."""
+    return word_hashes([t.lower() for t in texts])
 
 
 @dataclass
 class Counts:
-    """What every task knows: the common words, and per class its tokens and different words in the training texts."""
+    """What every task knows: the common words by hash, and their counts in the training texts with the end token's."""
 
     words: np.ndarray
-    classes: np.ndarray
     counts: np.ndarray
-    tokens: np.ndarray
-    types: np.ndarray
-
-    def classify(self, hashes: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Class of each word, and whether it is a common one."""
-        if not len(self.words):
-            return endings, np.zeros(len(hashes), dtype=bool)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        common = self.words[at] == hashes
-        return np.where(common, self.classes[at], endings), common
-
-    def class_shares(self) -> np.ndarray:
-        """Probability of each class by itself, half a token added to each."""
-        return (self.tokens + 0.5) / (self.tokens.sum() + 0.5 * CLASSES)
-
-
-def _count_words(rows: DataFrame, folder: str) -> tuple[DataFrame, Counts]:
-    def count(ids, texts):
-        hashes, sizes, endings = _words(texts)
-        found, first, n = np.unique(hashes, return_index=True, return_counts=True)
-        return {"word": pa.array(found), "ending": pa.array(endings[first], pa.int32()), "n": pa.array(n, pa.int64())}
-
-    (map_texts(rows.where("learn"), "id", "text", count, "word bigint, ending int, n bigint")
-     .groupBy("word", "ending").agg(F.sum("n").alias("n")).write.parquet(folder))
+
+    def tokens(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Every token of the texts, as the number of a common word or a rare word's hash, and tokens per text."""
+        hashes, sizes = _words(texts)
+        token = hashes | RARE
+        if len(self.words):
+            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+            token = np.where(self.words[at] == hashes, at.astype(np.uint64), token)
+        out = np.full(len(token) + len(sizes), len(self.words), dtype=np.uint64)
+        inner = np.ones(len(out), dtype=bool)
+        inner[np.cumsum(sizes + 1) - 1] = False
+        out[inner] = token
+        return out, sizes + 1
+
+
+def _count_words(rows: DataFrame, folder: str) -> tuple[Counts, int, int]:
+    """The common words, and the number of tokens and of different tokens in the training texts."""
+    def count(ids, texts, learn):
+        hashes, sizes = _words(texts)
+        found, own = np.unique(hashes, return_inverse=True)
+        use = np.repeat(np.array(learn.to_pylist(), dtype=bool), sizes)
+        return {"word": pa.array(found.view(np.int64)), "n": pa.array(np.bincount(own[use], minlength=len(found)), pa.int64()),
+                "every": pa.array(np.bincount(own, minlength=len(found)), pa.int64())}
+
+    (map_texts(rows, "id", "text", count, "word bigint, n bigint, every bigint", "learn")
+     .groupBy("word").agg(F.sum("n").alias("n"), F.sum("every").alias("every")).write.parquet(folder))
     table = rows.sparkSession.read.parquet(folder)
-    top = table.orderBy(F.desc("n"), "word").limit(COMMON).toPandas().sort_values("word")
-    tokens, types = np.zeros(CLASSES), np.zeros(CLASSES)
-    for row in table.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("types")).collect():
-        tokens[row.ending], types[row.ending] = row.n, row.types
-    np.subtract.at(tokens, top.ending.to_numpy(), top.n.to_numpy())
-    np.subtract.at(types, top.ending.to_numpy(), 1)
-    tokens[:len(top)], types[:len(top)] = top.n, 1
-    tokens[END], types[END] = rows.where("learn").count(), 1
-    return table, Counts(top.word.to_numpy(), np.arange(len(top)), top.n.to_numpy(), tokens, types)
+    top = table.orderBy(F.desc("every"), "word").limit(COMMON).toPandas()
+    words = top.word.to_numpy(dtype=np.int64).view(np.uint64)
+    order = np.argsort(words)
+    texts = rows.where("learn").count()
+    sums = table.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("types")).first()
+    return Counts(words[order], np.append(top.n.to_numpy(dtype=np.int64)[order], texts)), sums.n + texts, sums.types + 1
 
 
 def discounts(types: np.ndarray) -> np.ndarray:
@@ -97,93 +95,104 @@ def discounts(types: np.ndarray) -> np.ndarray:
     return out
 
 
-_PARTS = ", ".join(["id {}", "seen double", *[f"m{r} int" for r in range(1, CUTOFF + 1)], "back binary", "history int",
-                    *[f"n{r} bigint" for r in range(1, CUTOFF + 2)], "many bigint", "share double"])
+def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """64-bit key of each pair of tokens."""
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
+
+
+_SEEN = [f"m{r}" for r in range(1, CUTOFF + 1)]
+_TYPES = [f"n{r}" for r in range(1, CUTOFF + 2)]
+_PARTS = ", ".join(["id {}", "size bigint", "known bigint", "own double", "value double", *[f"{c} int" for c in _SEEN],
+                    "back array<int>", "rare_back array<bigint>", "history bigint", *[f"{c} bigint" for c in _TYPES],
+                    "share double"])
 
 
-def _pairs(rows: DataFrame, counts, kind: str, sections: int) -> DataFrame:
-    """Count class pairs and look each token's pair up, section by section.
+def _pairs(rows: DataFrame, counts, kind: str, sections: int, mass: float) -> DataFrame:
+    """Count pairs of tokens and look each one up, section by section.
 
     A section holds all tokens of its pairs, as packed arrays from every slice of the texts.  It returns what each
-    document's tokens add to its score, and what each history's pairs add to its backoff weight.
+    document's tokens add to its scores, and how many pairs each history has by count, with their words' share.
     """
     def deal(ids, texts, learn):
-        hashes, sizes, endings = _words(texts)
-        classes, _ = counts.value.classify(hashes, endings)
-        doc = np.repeat(np.arange(len(sizes)), sizes + 1)
-        ends = np.cumsum(sizes + 1) - 1
-        token = np.full(len(doc), END, dtype=np.int64)
-        inner = np.ones(len(doc), dtype=bool)
-        inner[ends] = False
-        token[inner] = classes
+        word, sizes = counts.value.tokens(texts)
+        doc = np.repeat(np.arange(len(sizes)), sizes)
         # the end of one text is the history of the next one's first word
-        pair = (np.concatenate([[END], token[:-1]]) << 16) | token
-        section = ((pair * 0x9E3779B1) & 0xFFFFFFFF) * sections >> 32
-        order = np.argsort((section << 32) | pair)
-        pair, doc = pair[order], doc[order]
-        edges = np.searchsorted(section[order], np.arange(sections + 1))
+        before = np.concatenate([np.full(1, len(counts.value.words), np.uint64), word[:-1]])
+        key = np.where(word < RARE, _pair_keys(before, word), word)
+        section = ((key & np.uint64(0xFFFFFFFF)) * np.uint64(sections) >> np.uint64(32)).astype(np.min_scalar_type(sections))
+        order = np.argsort(section, kind="stable")
+        before, word, doc = before[order], word[order], doc[order]
+        edges = np.concatenate([[0], np.cumsum(np.bincount(section, minlength=sections))])
         use = np.array(learn.to_pylist(), dtype=bool)
-        out = {"section": [], "size": [], "ids": [], "learn": [], "pairs": [], "docs": []}
+        out = {"section": [], "ids": [], "learn": [], "sizes": [], "common": [], "rare": []}
         for k in np.flatnonzero(np.diff(edges)):
             part = slice(edges[k], edges[k + 1])
-            some, own = np.unique(doc[part], return_inverse=True)
-            steps = np.diff(pair[part], prepend=0).astype("<u4")
+            some = np.flatnonzero(np.diff(doc[part], prepend=-1))
+            both = np.concatenate([before[part], word[part]])
+            short = np.where(both < RARE, both, np.uint64(_ELSEWHERE)).astype("<u2")
             out["section"].append(k)
-            out["size"].append(len(own))
-            out["ids"].append(ids.take(pa.array(some)).to_pylist())
-            out["learn"].append(use[some].tobytes())
-            # byte by byte, the small steps between sorted pairs are mostly zeros
-            out["pairs"].append(pa.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True))
-            out["docs"].append(pa.compress(own.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True))
-        return {"section": pa.array(out["section"], pa.int32()), "size": pa.array(out["size"], pa.int64()),
-                "ids": pa.array(out["ids"], pa.list_(ids.type))} | {
-                    c: pa.array(out[c], pa.binary()) for c in ("learn", "pairs", "docs")}
-
-    def unpack(data: bytes, n: int) -> np.ndarray:
-        planes = np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True), dtype=np.uint8)
-        return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4")[:, 0]
+            out["ids"].append(ids.take(pa.array(doc[part][some])).to_pylist())
+            out["learn"].append(use[doc[part][some]].tobytes())
+            out["sizes"].append(np.diff(some, append=len(both) // 2).astype("<u4").tobytes())
+            out["common"].append(pa.compress(short.view(np.uint8).reshape(-1, 2).T.tobytes(), "zstd", asbytes=True))
+            out["rare"].append(both[both >= RARE].astype("<u8").tobytes())
+        return {"section": pa.array(out["section"], pa.int32()), "ids": pa.array(out["ids"], pa.list_(ids.type))} | {
+            c: pa.array(out[c], pa.binary()) for c in ("learn", "sizes", "common", "rare")}
+
+    def unpack(table: pa.Table):
+        before, word, doc, learn, start = [], [], [], [], 0
+        for flags, sizes, common, rare in zip(*(table.column(c).to_pylist() for c in ("learn", "sizes", "common", "rare"))):
+            sizes = np.frombuffer(sizes, dtype="<u4")
+            n = int(sizes.sum())
+            planes = np.frombuffer(pa.decompress(common, 4 * n, "zstd", asbytes=True), dtype=np.uint8)
+            both = np.ascontiguousarray(planes.reshape(2, -1).T).view("<u2")[:, 0].astype(np.uint64)
+            both[both == _ELSEWHERE] = np.frombuffer(rare, dtype="<u8")
+            before.append(both[:n])
+            word.append(both[n:])
+            doc.append(np.repeat(np.arange(start, start + len(sizes), dtype=np.uint32), sizes))
+            learn.append(np.frombuffer(flags, dtype=bool))
+            start += len(sizes)
+        return *(np.concatenate(x) for x in (before, word, doc, learn)), start
+
+    def lists(values: np.ndarray, doc: np.ndarray, n: int, kind: pa.DataType) -> pa.Array:
+        order = np.argsort(doc, kind="stable")
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(doc[order], np.arange(n + 1)), pa.int32()),
+                                        pa.array(values[order].view(np.int64), kind))
 
     def evaluate(table: pa.Table) -> pa.Table:
-        known = counts.value
-        pair, doc, learn, start = [], [], [], 0
-        for n, flags, p, d in zip(*(table.column(c).to_pylist() for c in ("size", "learn", "pairs", "docs"))):
-            pair.append(np.cumsum(unpack(p, n), dtype=np.uint64).astype(np.uint32))
-            doc.append(unpack(d, n) + np.uint32(start))
-            learn.append(np.frombuffer(flags, dtype=bool))
-            start += len(flags)
-        pair, doc, learn = np.concatenate(pair), np.concatenate(doc), np.concatenate(learn)
-        keys, n = np.unique(pair[learn[doc]], return_counts=True)
-        count = np.zeros(len(pair), dtype=np.int64)
-        if len(keys):
-            at = np.minimum(np.searchsorted(keys, pair), len(keys) - 1)
-            count = np.where(keys[at] == pair, n[at], 0)
-        share = known.class_shares()
-        history = pair >> 16
-        value = np.where(count > 0, np.log10(np.maximum(count, 1)) - np.log10(known.tokens[history] + 0.5),
-                         np.log10(share[pair & 0xFFFF]))
+        before, word, doc, learn, n = unpack(table)
+        use = learn[doc]
+        rare = word >= RARE
+        times = np.zeros(len(word), dtype=np.int64)
+        times[~rare] = counts.value.counts[word[~rare]]
+        _, own = np.unique(word[rare], return_inverse=True)
+        times[rare] = np.bincount(own[use[rare]], minlength=len(own))[own]
+        _, first, own = np.unique(_pair_keys(before, word), return_index=True, return_inverse=True)
+        seen = np.bincount(own[use], minlength=len(first))
+        count = seen[own]
+        alone = np.log10(times + 0.5)
+        value = np.where(count > 0, np.log10(np.maximum(count, 1)), alone - math.log10(mass))
+        new = count == 0
+        common, other = new & (before < RARE), new & (before >= RARE)
         out = {"id": pa.concat_arrays([c.flatten() for c in table.column("ids").chunks]),
-               "seen": pa.array(np.bincount(doc, value, start), pa.float64())}
-        for r in range(1, CUTOFF + 1):
-            out[f"m{r}"] = pa.array(np.bincount(doc[count == r], minlength=start), pa.int32())
-        new = np.flatnonzero(count == 0)
-        new = new[np.argsort(doc[new], kind="stable")]
-        edges = np.searchsorted(doc[new], np.arange(start + 1))
-        back = history[new].astype("<u2")
-        out["back"] = pa.array([back[a:b].tobytes() if b > a else None for a, b in zip(edges, edges[1:])], pa.binary())
-        documents = pa.table(out)
-        before = keys >> 16
-        some, own = np.unique(before, return_inverse=True)
-        stats = {"history": pa.array(some, pa.int32())}
-        for r in range(1, CUTOFF + 2):
-            stats[f"n{r}"] = pa.array(np.bincount(own[n == r], minlength=len(some)), pa.int64())
-        stats["many"] = pa.array(np.bincount(own, np.where(n > CUTOFF, n, 0), len(some)).astype(np.int64))
-        stats["share"] = pa.array(np.bincount(own, share[keys & 0xFFFF], len(some)), pa.float64())
-        names = [x.split()[0] for x in _PARTS.split(", ")]
-        both = pa.concat_tables([documents, pa.table(stats)], promote_options="default")
-        return both.select(names)
-
-    packed = map_texts(rows, "id", "text", deal, f"section int, size bigint, ids array<{kind}>, learn binary, "
-                                                 "pairs binary, docs binary", "learn")
+               "size": pa.array(np.bincount(doc, minlength=n), pa.int64()),
+               "known": pa.array(np.bincount(doc[times > 0], minlength=n), pa.int64()),
+               "own": pa.array(np.bincount(doc, alone, n)), "value": pa.array(np.bincount(doc, value, n)),
+               "back": lists(before[common], doc[common], n, pa.int32()),
+               "rare_back": lists(before[other], doc[other], n, pa.int64())}
+        for r, c in enumerate(_SEEN, 1):
+            out[c] = pa.array(np.bincount(doc[count == r], minlength=n), pa.int32())
+        first, seen = first[seen > 0], seen[seen > 0]
+        some, own = np.unique(before[first], return_inverse=True)
+        stats = {"history": pa.array(some.view(np.int64))}
+        for r, c in enumerate(_TYPES, 1):
+            stats[c] = pa.array(np.bincount(own[seen == r], minlength=len(some)), pa.int64())
+        stats["share"] = pa.array(np.bincount(own, (times[first] + 0.5) / mass, len(some)), pa.float64())
+        both = pa.concat_tables([pa.table(out), pa.table(stats)], promote_options="default")
+        return both.select([x.split()[0] for x in _PARTS.split(", ")])
+
+    packed = map_texts(rows, "id", "text", deal, f"section int, ids array<{kind}>, learn binary, sizes binary, "
+                                                 "common binary, rare binary", "learn")
     return packed.groupBy("section").applyInArrow(evaluate, _PARTS.format(kind))
 
 
@@ -196,68 +205,44 @@ def score_texts(docs: DataFrame, learn: Column | None = None, id_col: str = "doc
     tokens that the training texts hold.  A null or blank text is an end token alone.  Rows that share an id, null
     included, are added up.
     """
+    spark = docs.sparkSession
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                        F.coalesce(F.lit(True) if learn is None else learn, F.lit(False)).alias("learn"))
-    folder = scratch_path(docs.sparkSession, "language-model")
-    table, known = _count_words(rows, f"{folder}/words")
-    counts = docs.sparkSession.sparkContext.broadcast(known)
-    total, types = int(known.tokens.sum()), int(known.types.sum())
-    base = math.log10(total + 0.5 * (types + 1))
-
-    sections = max(24, total // 4_000_000)
-    _pairs(rows, counts, kind, sections).write.parquet(f"{folder}/pairs")
-    parts = docs.sparkSession.read.parquet(f"{folder}/pairs")
-
-    sums = parts.where("history is not null").groupBy("history").agg(
-        *[F.sum(c).alias(c) for c in [f"n{r}" for r in range(1, CUTOFF + 2)] + ["many", "share"]]).toPandas()
-    discount = discounts(np.array([sums[f"n{r}"].sum() for r in range(1, CUTOFF + 2)]))
-    at = sums.history.to_numpy(dtype=np.int64)
-    kept, seen = np.zeros(CLASSES), np.zeros(CLASSES)
-    kept[at] = sums.many + sum(discount[r] * r * sums[f"n{r}"] for r in range(1, CUTOFF + 1))
-    seen[at] = sums.share
-    weight = np.log10((1 - kept / (known.tokens + 0.5)) / np.maximum(1 - seen, 1e-12))
+    folder = scratch_path(spark, "language-model")
+    known, total, types = _count_words(rows, f"{folder}/words")
+    counts = spark.sparkContext.broadcast(known)
+    mass = total + 0.5 * (types + 1)
+
+    _pairs(rows, counts, kind, max(24, total // SECTION_TOKENS), mass).write.parquet(f"{folder}/pairs")
+    parts = spark.read.parquet(f"{folder}/pairs")
+
+    histories = parts.where("history is not null")
+    n = histories.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in _TYPES]).first()
+    discount = discounts(np.array(n))
+    # what the discounts take from a history's pairs, over the share of the words not seen after it
+    left = sum((F.sum(c) * float(r * (1 - discount[r])) for r, c in enumerate(_TYPES[:CUTOFF], 1)), F.lit(0.5))
+    weights = histories.groupBy("history").agg(F.log10(left / F.greatest(1 - F.sum("share"), F.lit(1e-12))).alias("weight"))
+    common = weights.where("history >= 0").toPandas()
+    weight = np.full(len(known.counts), math.log10(0.5))
+    weight[common.history.to_numpy(dtype=np.int64)] = common.weight
 
     def resolve(batches):
-        steps = np.log10(discount[1:])
         for batch in batches:
-            value = batch.column(1).to_numpy().copy()
-            for r in range(CUTOFF):
-                value += steps[r] * batch.column(2 + r).to_numpy()
-            back = batch.column(2 + CUTOFF)
-            for k in np.flatnonzero(back.is_valid().to_numpy(zero_copy_only=False)):
-                value[k] += weight[np.frombuffer(back[k].as_py(), dtype="<u2")].sum()
-            yield pa.RecordBatch.from_pydict({"id": batch.column(0), "score": pa.array(value)})
-
-    by_pair = (parts.where("history is null").select("id", "seen", *[f"m{r}" for r in range(1, CUTOFF + 1)], "back")
-               .mapInArrow(resolve, f"id {kind}, score double").groupBy("id").agg(F.sum("score").alias("score")))
-
-    def single(ids, texts):
-        known = counts.value
-        hashes, sizes, endings = _words(texts)
-        classes, common = known.classify(hashes, endings)
-        doc = np.repeat(np.arange(len(sizes)), sizes)
-        own = np.log10(known.tokens + 0.5)
-        of_class = np.log10(known.tokens + 0.5 * (known.types + 1))
-        n = len(sizes)
-        return {"id": ids, "n_tokens": pa.array(sizes + 1, pa.int64()),
-                "n_known": pa.array(np.bincount(doc[common], minlength=n) + int(known.tokens[END] > 0), pa.int64()),
-                "base": pa.array(np.bincount(doc[common], own[classes[common]], n) + own[END] - base * (sizes + 1),
-                                 pa.float64()),
-                "inner": pa.array(-np.bincount(doc[~common], of_class[classes[~common]], n), pa.float64())}
-
-    def rare(ids, texts):
-        hashes, sizes, endings = _words(texts)
-        _, common = counts.value.classify(hashes, endings)
-        doc = np.repeat(np.arange(len(sizes)), sizes)[~common]
-        return {"word": pa.array(hashes[~common]), "id": ids.take(pa.array(doc))}
-
-    by_word = (map_texts(rows, "id", "text", rare, f"word bigint, id {kind}").join(table.select("word", "n"), "word", "left")
-               .groupBy("id").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare"), F.count("n").alias("found")))
-    zero = F.lit(0.0)
-    every = (map_texts(rows, "id", "text", single, f"id {kind}, n_tokens bigint, n_known bigint, base double, inner double")
-             .unionAll(by_word.select("id", F.lit(0), "found", "rare", "rare")).withColumn("score", zero)
-             .unionAll(by_pair.select("id", F.lit(0), F.lit(0), zero, zero, "score")))
+            back = batch.column(1)
+            of = np.repeat(np.arange(len(back)), np.diff(back.offsets.to_numpy()))
+            yield pa.RecordBatch.from_pydict({"id": batch.column(0), "size": batch.column(2), "known": batch.column(3),
+                                              "own": batch.column(4), "score": pa.array(
+                batch.column(5).to_numpy() + np.bincount(of, weight[back.flatten().to_numpy()], len(back)))})
+
+    # a token's own count as a word stands for its count as a history: a text has each of its tokens once as either
+    value = sum((F.col(c) * float(np.log10(discount[r])) for r, c in enumerate(_SEEN, 1)), F.col("value") - F.col("own"))
+    texts = parts.where("history is null")
+    rare = (texts.select("id", F.explode("rare_back").alias("history")).join(weights.where("history < 0"), "history", "left")
+            .select("id", F.lit(0), F.lit(0), F.lit(0.0), F.coalesce("weight", F.lit(math.log10(0.5)))))
+    every = (texts.select("id", "back", "size", "known", "own", value.alias("value"))
+             .mapInArrow(resolve, f"id {kind}, size bigint, known bigint, own double, score double").unionAll(rare))
     return every.groupBy("id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
-        F.sum("base").alias("base_score"), F.sum(F.col("score") + F.col("inner")).alias("score")).withColumnRenamed("id", id_col)
+        F.sum("size").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
+        (F.sum("own") - F.sum("size") * math.log10(mass)).alias("base_score"),
+        F.sum("score").alias("score")).withColumnRenamed("id", id_col)

@@ -172,6 +172,28 @@ def test_word_model_counts_and_sums_to_one(spark, texts):
     assert 0 < scores[1] < scores[2] and sum(scores.values()) < 1
 
 
+@pytest.mark.parametrize("common", [0, 7, 60_000])
+def test_word_model_counts_the_pairs_of_every_word(spark, texts, monkeypatch, common):
+    monkeypatch.setattr(katz, "COMMON", common)
+    found = {r.doc_id: r.score for r in katz.score_texts(_docs(spark, texts), F.col("doc_id") % 3 != 0).collect()}
+    split = [[None, *(t or "").encode().lower().split(), None] for t in texts]
+    pairs = Counter(p for k, ws in enumerate(split) if k % 3 for p in zip(ws, ws[1:]))
+    words = Counter(w for k, ws in enumerate(split) if k % 3 for w in ws[1:])
+    mass = sum(words.values()) + 0.5 * (len(words) + 1)
+    cut = katz.discounts(np.array([list(pairs.values()).count(r) for r in range(1, 7)]))
+    held = {p: n * (cut[n] if n < 6 else 1) / (words[p[0]] + 0.5) for p, n in pairs.items()}
+    after = {h: [w for g, w in pairs if g == h] for h in words}
+
+    def chance(h, w):
+        if (h, w) in pairs:
+            return held[h, w]
+        seen = after.get(h, [])
+        return (1 - sum(held[h, x] for x in seen)) / (1 - sum(words[x] + 0.5 for x in seen) / mass) * (words[w] + 0.5) / mass
+
+    for k, ws in enumerate(split):
+        assert math.isclose(found[k], sum(math.log10(chance(*p)) for p in zip(ws, ws[1:])), abs_tol=1e-6)
+
+
 def test_discounts_are_between_zero_and_one():
     for n in ([0] * 6, [900, 300, 150, 90, 60, 40], [1, 0, 0, 0, 0, 9]):
         assert all(0 < d < 1 for d in katz.discounts(np.array(n))[1:])
