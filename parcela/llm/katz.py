@@ -8,7 +8,8 @@ history sum to one.  Every word and every pair has its exact count, however rare
 All occurrences of a pair meet in one section of the texts' tokens, which counts and looks them up at once.  The
 commonest words travel as short numbers with counts that every task knows; other words travel as hashes, and all
 occurrences of such a word meet in one section, which counts it too.  This saves space and time only: how many words
-are common has no effect on the scores.
+are common has no effect on the scores.  Pairs that make up much of the texts are counted beforehand, summed within
+each slice first; their occurrences are then spread over all sections, so that none holds a crowd.
 """
 
 from __future__ import annotations
@@ -28,7 +29,9 @@ from parcela.session import scratch_path
 # at most 65,534, so that these words and the end token fit into 16 bits
 COMMON = 60_000
 CUTOFF = 5
-SECTION_TOKENS = 3_000_000
+SECTION_TOKENS = 1_500_000
+# a pair is spread over all sections if it occurs so often and makes up a ten-thousandth of the common words' tokens
+CROWD = 1000
 # the highest bit tells a rare word's hash from the number of a common word
 RARE = np.uint64(1 << 63)
 _ELSEWHERE = 0xFFFF
@@ -39,26 +42,42 @@ def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes([t.lower() for t in texts])
 
 
+def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each value in a sorted table, and whether it is there."""
+    if not len(table):
+        return np.zeros(len(values), dtype=np.int64), np.zeros(len(values), dtype=bool)
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return at, table[at] == values
+
+
 @dataclass
 class Counts:
-    """What every task knows: the common words by hash, and their counts in the training texts with the end token's."""
+    """What every task knows: the common words by hash, and their counts with the end token's.
+
+    ``counts`` holds those in the training texts, ``every`` those in all texts.
+    """
 
     words: np.ndarray
     counts: np.ndarray
+    every: np.ndarray
 
     def tokens(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Every token of the texts, as the number of a common word or a rare word's hash, and tokens per text."""
         hashes, sizes = _words(texts)
-        token = hashes | RARE
-        if len(self.words):
-            at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-            token = np.where(self.words[at] == hashes, at.astype(np.uint64), token)
+        at, common = _find(self.words, hashes)
+        token = np.where(common, at.astype(np.uint64), hashes | RARE)
         out = np.full(len(token) + len(sizes), len(self.words), dtype=np.uint64)
         inner = np.ones(len(out), dtype=bool)
         inner[np.cumsum(sizes + 1) - 1] = False
         out[inner] = token
         return out, sizes + 1
 
+    def pairs(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Every token of the texts with the one before it, and tokens per text."""
+        word, sizes = self.tokens(texts)
+        # the end of one text is the history of the next one's first word
+        return np.concatenate([np.full(1, len(self.words), np.uint64), word[:-1]]), word, sizes
+
 
 def _count_words(rows: DataFrame, folder: str) -> tuple[Counts, int, int]:
     """The common words, and the number of tokens and of different tokens in the training texts."""
@@ -75,9 +94,11 @@ def _count_words(rows: DataFrame, folder: str) -> tuple[Counts, int, int]:
     top = table.orderBy(F.desc("every"), "word").limit(COMMON).toPandas()
     words = top.word.to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(words)
-    texts = rows.where("learn").count()
+    texts, all_texts = rows.where("learn").count(), rows.count()
     sums = table.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("types")).first()
-    return Counts(words[order], np.append(top.n.to_numpy(dtype=np.int64)[order], texts)), sums.n + texts, sums.types + 1
+    known = Counts(words[order], np.append(top.n.to_numpy(dtype=np.int64)[order], texts),
+                   np.append(top.every.to_numpy(dtype=np.int64)[order], all_texts))
+    return known, sums.n + texts, sums.types + 1
 
 
 def discounts(types: np.ndarray) -> np.ndarray:
@@ -100,6 +121,35 @@ def _pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
+def _crowds(rows: DataFrame, counts, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, counts in the training texts, histories and words of the pairs with ``least`` occurrences, by key.
+
+    Both words of such a pair occur as often, so only pairs of frequent words are counted.  Rare words are left out:
+    the common ones all occur more often, so that a rare one makes up a small part of the texts at most.
+    """
+    def count(ids, texts, learn):
+        known = counts.value
+        before, word, sizes = known.pairs(texts)
+        use = np.repeat(np.array(learn.to_pylist(), dtype=bool), sizes)
+        often = np.append(known.every >= least, False)
+        last = np.uint64(len(known.every))
+        both = often[np.minimum(before, last)] & often[np.minimum(word, last)]
+        found, own = np.unique(before[both] << np.uint64(16) | word[both], return_inverse=True)
+        return {"pair": pa.array(found.view(np.int64)), "n": pa.array(np.bincount(own[use[both]], minlength=len(found)), pa.int64()),
+                "every": pa.array(np.bincount(own, minlength=len(found)), pa.int64())}
+
+    if (counts.value.every >= least).any():
+        found = (map_texts(rows, "id", "text", count, "pair bigint, n bigint, every bigint", "learn").groupBy("pair")
+                 .agg(F.sum("n").alias("n"), F.sum("every").alias("every")).where(F.col("every") >= least).toPandas())
+        pair, n = found.pair.to_numpy(dtype=np.int64).view(np.uint64), found.n.to_numpy(dtype=np.int64)
+    else:
+        pair, n = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    before, word = pair >> np.uint64(16), pair & np.uint64(0xFFFF)
+    keys = _pair_keys(before, word)
+    order = np.argsort(keys)
+    return keys[order], n[order], before[order], word[order]
+
+
 _SEEN = [f"m{r}" for r in range(1, CUTOFF + 1)]
 _TYPES = [f"n{r}" for r in range(1, CUTOFF + 2)]
 _PARTS = ", ".join(["id {}", "size bigint", "known bigint", "own double", "value double", *[f"{c} int" for c in _SEEN],
@@ -107,18 +157,20 @@ _PARTS = ", ".join(["id {}", "size bigint", "known bigint", "own double", "value
                     "share double"])
 
 
-def _pairs(rows: DataFrame, counts, kind: str, sections: int, mass: float) -> DataFrame:
+def _pairs(rows: DataFrame, counts, crowds, kind: str, sections: int, mass: float) -> DataFrame:
     """Count pairs of tokens and look each one up, section by section.
 
     A section holds all tokens of its pairs, as packed arrays from every slice of the texts.  It returns what each
     document's tokens add to its scores, and how many pairs each history has by count, with their words' share.
+    Pairs in ``crowds`` go to any section and are looked up there; they are left out of the histories.
     """
     def deal(ids, texts, learn):
-        word, sizes = counts.value.tokens(texts)
+        before, word, sizes = counts.value.pairs(texts)
         doc = np.repeat(np.arange(len(sizes)), sizes)
-        # the end of one text is the history of the next one's first word
-        before = np.concatenate([np.full(1, len(counts.value.words), np.uint64), word[:-1]])
         key = np.where(word < RARE, _pair_keys(before, word), word)
+        crowd = np.flatnonzero(_find(crowds.value[0], key)[1])
+        # runs of neighbours stay together, so that a text is not spread more than needed
+        key[crowd] = mix(crowd.astype(np.uint64) >> np.uint64(6))
         section = ((key & np.uint64(0xFFFFFFFF)) * np.uint64(sections) >> np.uint64(32)).astype(np.min_scalar_type(sections))
         order = np.argsort(section, kind="stable")
         before, word, doc = before[order], word[order], doc[order]
@@ -167,8 +219,10 @@ def _pairs(rows: DataFrame, counts, kind: str, sections: int, mass: float) -> Da
         times[~rare] = counts.value.counts[word[~rare]]
         _, own = np.unique(word[rare], return_inverse=True)
         times[rare] = np.bincount(own[use[rare]], minlength=len(own))[own]
-        _, first, own = np.unique(_pair_keys(before, word), return_index=True, return_inverse=True)
+        keys, first, own = np.unique(_pair_keys(before, word), return_index=True, return_inverse=True)
+        at, crowd = _find(crowds.value[0], keys)
         seen = np.bincount(own[use], minlength=len(first))
+        seen[crowd] = crowds.value[1][at[crowd]]
         count = seen[own]
         alone = np.log10(times + 0.5)
         value = np.where(count > 0, np.log10(np.maximum(count, 1)), alone - math.log10(mass))
@@ -182,7 +236,7 @@ def _pairs(rows: DataFrame, counts, kind: str, sections: int, mass: float) -> Da
                "rare_back": lists(before[other], doc[other], n, pa.int64())}
         for r, c in enumerate(_SEEN, 1):
             out[c] = pa.array(np.bincount(doc[count == r], minlength=n), pa.int32())
-        first, seen = first[seen > 0], seen[seen > 0]
+        first, seen = (x[(seen > 0) & ~crowd] for x in (first, seen))
         some, own = np.unique(before[first], return_inverse=True)
         stats = {"history": pa.array(some.view(np.int64))}
         for r, c in enumerate(_TYPES, 1):
@@ -214,10 +268,16 @@ def score_texts(docs: DataFrame, learn: Column | None = None, id_col: str = "doc
     counts = spark.sparkContext.broadcast(known)
     mass = total + 0.5 * (types + 1)
 
-    _pairs(rows, counts, kind, max(24, total // SECTION_TOKENS), mass).write.parquet(f"{folder}/pairs")
+    crowds = spark.sparkContext.broadcast(_crowds(rows, counts, max(CROWD, int(known.every.sum()) // 10_000)))
+    _pairs(rows, counts, crowds, kind, max(24, total // SECTION_TOKENS), mass).write.parquet(f"{folder}/pairs")
     parts = spark.read.parquet(f"{folder}/pairs")
 
-    histories = parts.where("history is not null")
+    _, times, before, word = crowds.value
+    crowded = [(int(h), *[int(n == r) for r in range(1, CUTOFF + 2)], float((known.counts[w] + 0.5) / mass))
+               for n, h, w in zip(times, before, word) if n]
+    own = ["history", *_TYPES, "share"]
+    histories = parts.where("history is not null").select(own).unionAll(
+        spark.createDataFrame(crowded, parts.select(own).schema))
     n = histories.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in _TYPES]).first()
     discount = discounts(np.array(n))
     # what the discounts take from a history's pairs, over the share of the words not seen after it

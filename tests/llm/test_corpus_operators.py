@@ -172,9 +172,10 @@ def test_word_model_counts_and_sums_to_one(spark, texts):
     assert 0 < scores[1] < scores[2] and sum(scores.values()) < 1
 
 
-@pytest.mark.parametrize("common", [0, 7, 60_000])
-def test_word_model_counts_the_pairs_of_every_word(spark, texts, monkeypatch, common):
+@pytest.mark.parametrize("common, crowd", [(0, 50_000), (7, 3), (60_000, 50_000), (60_000, 3)])
+def test_word_model_counts_the_pairs_of_every_word(spark, texts, monkeypatch, common, crowd):
     monkeypatch.setattr(katz, "COMMON", common)
+    monkeypatch.setattr(katz, "CROWD", crowd)
     found = {r.doc_id: r.score for r in katz.score_texts(_docs(spark, texts), F.col("doc_id") % 3 != 0).collect()}
     split = [[None, *(t or "").encode().lower().split(), None] for t in texts]
     pairs = Counter(p for k, ws in enumerate(split) if k % 3 for p in zip(ws, ws[1:]))
@@ -194,6 +195,21 @@ def test_word_model_counts_the_pairs_of_every_word(spark, texts, monkeypatch, co
         assert math.isclose(found[k], sum(math.log10(chance(*p)) for p in zip(ws, ws[1:])), abs_tol=1e-6)
 
 
+def test_one_repeated_pair_is_spread_over_sections(spark, monkeypatch):
+    monkeypatch.setattr(katz, "CROWD", 1000)
+    pairs, most = katz._pairs, []
+
+    def watched(*args):
+        found = pairs(*args)
+        most.append(found.agg(F.max("size")).first()[0])
+        return found
+
+    monkeypatch.setattr(katz, "_pairs", watched)
+    docs = spark.createDataFrame([(1, "same " * 20_000)], "doc_id bigint, text string")
+    assert katz.score_texts(docs).first().n_tokens == 20_001
+    assert most[0] < 5000
+
+
 def test_discounts_are_between_zero_and_one():
     for n in ([0] * 6, [900, 300, 150, 90, 60, 40], [1, 0, 0, 0, 0, 9]):
         assert all(0 < d < 1 for d in katz.discounts(np.array(n))[1:])
