@@ -57,6 +57,7 @@ def test_keyword_and_amenity_flags(spark):
 
 @pytest.mark.parametrize("text,flag", [
     ("Cocina tipo Amerikana", "cocina_americana"), ("cocina abierta", "cocina_americana"),
+    ("cocina amerciana", "cocina_americana"), ("cocina america", "cocina_americana"),
     ("COCINA INTEGRAL", "cocina_integral"), ("parqueaderos para visitantes", "parqueadero_visitantes"),
     ("zona de lavandería", "lavanderia"), ("dos balcónes", "balcon"), ("vijilancia 24 horas", "seguridad"),
     ("walk in closet", "walking_closet")])
