@@ -172,6 +172,22 @@ def district_crime_totals(crime: DataFrame, boundaries: DataFrame) -> DataFrame:
                        sum(F.col(o) for o in THEFT).alias("theft"))
 
 
+CRIME_FAMILIES = {
+    "vehicle_theft": ["hurto_autos", "hurto_bicicletas", "hurto_motos"],
+    "property_theft": ["hurto_residencias", "hurto_comercio"],
+    "personal_theft": ["hurto_personas", "hurto_celulares"],
+    "physical_offences": ["homicidios", "lesiones", "delitos_sexuales", "violencia_intrafamiliar"],
+}
+
+
+def district_crime_families(crime: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """district_code and the sum of each family's offence means; of crime rows of one name the smallest code counts."""
+    one = crime.groupBy(normalize_name("district_name").alias("_n")).agg(
+        F.min_by(F.struct(*crime.columns), "district_code").alias("row")).select("row.*")
+    return district_crime(one, boundaries).select(
+        "district_code", *[sum(F.col(o) for o in offences).alias(name) for name, offences in CRIME_FAMILIES.items()])
+
+
 def trees_per_zone(trees: DataFrame) -> DataFrame:
     """upz_code (census code without its three-character prefix), trees = rows; null codes dropped."""
     return (trees.filter(F.col("upz_code").isNotNull())

@@ -60,6 +60,11 @@ def district_crime_totals(spark: SparkSession, root: str) -> DataFrame:
     return ly.district_crime_totals(table(spark, root, "crime_stats"), table(spark, root, "boundaries"))
 
 
+def district_crime_families(spark: SparkSession, root: str) -> DataFrame:
+    """Vehicle, property and personal theft and physical offences per district boundary."""
+    return ly.district_crime_families(table(spark, root, "crime_stats"), table(spark, root, "boundaries"))
+
+
 TREES_PER_ZONE_SQL = """
 SELECT substr(upz_code, 4) AS upz_code, count(*) AS trees
 FROM trees WHERE upz_code IS NOT NULL GROUP BY 1
@@ -78,6 +83,16 @@ SELECT d.code AS district_code, {' + '.join(f'm.{o}' for o in _OFFENCES)} AS tot
 FROM d LEFT JOIN m ON d.n = m.n
 """
 
+DISTRICT_CRIME_FAMILIES_SQL = f"""
+WITH d AS (SELECT code, {_NORMALIZED.format('name')} AS n FROM boundaries WHERE level = 'district'),
+m AS (SELECT {_NORMALIZED.format('district_name')} AS n, {_MEANS} FROM crime_stats
+      QUALIFY row_number() OVER (PARTITION BY {_NORMALIZED.format('district_name')} ORDER BY district_code) = 1)
+SELECT d.code AS district_code, m.hurto_autos + m.hurto_bicicletas + m.hurto_motos AS vehicle_theft,
+       m.hurto_residencias + m.hurto_comercio AS property_theft, m.hurto_personas + m.hurto_celulares AS personal_theft,
+       m.homicidios + m.lesiones + m.delitos_sexuales + m.violencia_intrafamiliar AS physical_offences
+FROM d LEFT JOIN m ON d.n = m.n
+"""
+
 DISTRICT_CRIME_MEANS_SQL = f"""
 WITH d AS (SELECT code, {_NORMALIZED.format('name')} AS n FROM boundaries WHERE level = 'district'),
 m AS (SELECT {_NORMALIZED.format('district_name')} AS n, {_MEANS} FROM crime_stats),

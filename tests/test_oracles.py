@@ -10,6 +10,7 @@ from tests.oracle import assert_same, run_sql
 CASES = [
     ("trees_per_zone", layers.trees_per_zone, layers.TREES_PER_ZONE_SQL, ["upz_code"]),
     ("district_crime_totals", layers.district_crime_totals, layers.DISTRICT_CRIME_TOTALS_SQL, ["district_code"]),
+    ("district_crime_families", layers.district_crime_families, layers.DISTRICT_CRIME_FAMILIES_SQL, ["district_code"]),
     ("district_crime_means", layers.district_crime_means, layers.DISTRICT_CRIME_MEANS_SQL,
      ["district_code", "offence"]),
     ("tag_catalog", layers.tag_catalog, layers.TAG_CATALOG_SQL, ["key", "value"]),
