@@ -4,7 +4,7 @@ A tokenizer file with word ends (``</w>``) splits a text into pieces (letters, s
 signs) and merges each piece by itself.  For each distinct piece this module proposes the greedy longest-match
 tokens, which is right for most pieces, and checks every adjacent pair of proposed tokens at once: two tokens
 may stand side by side if no merge across their border would have come before the merges that built them.
-Only pieces with a pair that fails are merged step by step.
+Only pieces with a pair that fails are merged step by step, one merge in each of them at a time.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import heapq
 import json
 import unicodedata
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import regex
@@ -24,6 +25,44 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
 
 
+# longer pieces are proposed and merged one by one
+SHORT = 100
+
+
+class _Numbers:
+    """Small whole numbers by 62-bit keys, looked up for many keys at once; -1 where there is none."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self.bits = max(4, int(len(keys) * 4).bit_length())
+        self.keys = np.full(1 << self.bits, -1, dtype=np.int64)
+        self.values = np.full(1 << self.bits, -1, dtype=np.int32)
+        at, left = self._place(keys), np.arange(len(keys))
+        while len(left):
+            free = self.keys[at] < 0
+            self.keys[at[free]] = keys[left[free]]
+            own = self.keys[at] == keys[left]
+            self.values[at[own]] = values[left[own]]
+            at, left = (at[~own] + 1) & (len(self.keys) - 1), left[~own]
+
+    def _place(self, keys: np.ndarray) -> np.ndarray:
+        spread = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        return (spread >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        at = self._place(keys)
+        found = self.keys[at]
+        out = self.values[at]
+        left = np.flatnonzero((found != keys) & (found >= 0))
+        out[(found != keys)] = -1
+        while len(left):
+            at[left] = (at[left] + 1) & (len(self.keys) - 1)
+            found = self.keys[at[left]]
+            same = found == keys[left]
+            out[left[same]] = self.values[at[left[same]]]
+            left = left[~same & (found >= 0)]
+        return out
+
+
 def _byte_signs() -> dict[str, int]:
     """Byte for each printable sign that stands for it in the vocabulary file."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -56,16 +95,15 @@ class WordBpe:
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self.merges = [(self.ids[raw(a)], self.ids[raw(b)], self.ids[raw(a + b)]) for a, b in merges]
         self.ranks = {(a, b): r for r, (a, b, _) in reversed(list(enumerate(self.merges)))}
-        # longest inner token by its first two bytes: no longer match needs to be tried
-        self.reach: dict[bytes, int] = {}
-        for t in self.ids:
-            if not t.endswith(END):
-                self.reach[t[:2]] = max(len(t), self.reach.get(t[:2], 1))
-        self.longest = max(map(len, self.ids))
         keys = np.array([a * self.size + b for a, b in self.ranks], dtype=np.int64)
         order = np.argsort(keys)
         self.pair_keys = keys[order]
         self.pair_ranks = np.fromiter(self.ranks.values(), dtype=np.int64)[order]
+        self.rank_of = _Numbers(self.pair_keys, self.pair_ranks)
+        self.merged = np.array([c for _, _, c in self.merges], dtype=np.int64)
+        self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], dtype=np.int64)
+        self.last_ids = np.array([self.ids[bytes([b]) + END] for b in range(256)], dtype=np.int64)
+        self._grow_tree()
         self._borders()
         self.cache_size = cache_size
         # two generations each: a full one becomes the old one, from which words in use come back
@@ -74,6 +112,24 @@ class WordBpe:
         self.pieces: dict[bytes, bytes] = {}
         self.old_pieces: dict[bytes, bytes] = {}
 
+    def _grow_tree(self) -> None:
+        """Tree of the tokens' bytes: the next node by node and byte, and the token that ends at each node.
+
+        ``inner`` holds tokens inside a piece, ``final`` those that close one.
+        """
+        nodes: dict[bytes, int] = {b"": 0}
+        steps = []
+        for t in self.ids:
+            body = t.removesuffix(END)
+            for k in range(1, len(body) + 1):
+                if body[:k] not in nodes:
+                    nodes[body[:k]] = len(nodes)
+                    steps.append((nodes[body[:k - 1]] << 8 | body[k - 1], nodes[body[:k]]))
+        self.steps = _Numbers(*np.array(steps, dtype=np.int64).T)
+        self.inner, self.final = (np.full(len(nodes), -1, dtype=np.int64) for _ in range(2))
+        for t, k in self.ids.items():
+            (self.final if t.endswith(END) else self.inner)[nodes[t.removesuffix(END)]] = k
+
     def _borders(self) -> None:
         """For each token the symbols at its left and right border while it is built, and when each is merged."""
         made = {}
@@ -125,24 +181,7 @@ class WordBpe:
         return out
 
     def merge(self, piece: bytes) -> list[int]:
-        """Exact merge of one piece, lowest rank first and leftmost among equals."""
-        if len(piece) > 100:
-            return self._merge_long(piece)
-        ids = [self.ids[piece[k:k + 1]] for k in range(len(piece) - 1)] + [self.ids[piece[-1:] + END]]
-        get = self.ranks.get
-        ranks = [get(p, NEVER) for p in zip(ids, ids[1:])]
-        while ranks and (r := min(ranks)) < NEVER:
-            k = ranks.index(r)
-            ids[k] = self.merges[r][2]
-            del ids[k + 1], ranks[k]
-            if k:
-                ranks[k - 1] = get((ids[k - 1], ids[k]), NEVER)
-            if k < len(ranks):
-                ranks[k] = get((ids[k], ids[k + 1]), NEVER)
-        return ids
-
-    def _merge_long(self, piece: bytes) -> list[int]:
-        """The same with a heap, in O(n log n)."""
+        """Exact merge of one piece, lowest rank first and leftmost among equals, in O(n log n)."""
         n = len(piece)
         ids = [self.ids[piece[k:k + 1]] for k in range(n - 1)] + [self.ids[piece[-1:] + END]]
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -165,36 +204,93 @@ class WordBpe:
                 heapq.heappush(heap, (s, p, ids[p], ids[k]))
         return [t for t in ids if t >= 0]
 
-    def _propose(self, piece: bytes) -> list[int]:
-        ids, out, at, n = self.ids, [], 0, len(piece)
-        whole = piece + END
-        while True:
-            if n - at < self.longest and (last := ids.get(whole[at:])) is not None:
-                out.append(last)
-                return out
-            for to in range(min(at + self.reach.get(piece[at:at + 2], 1), n - 1), at, -1):
-                k = ids.get(piece[at:to])
-                if k is not None:
-                    out.append(k)
-                    at = to
-                    break
+    def _merge_all(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Exact merges of many pieces side by side: ids and their piece.  ``data`` holds the pieces' bytes in turn."""
+        ids = self.byte_ids[data]
+        ids[ends - 1] = self.last_ids[data[ends - 1]]
+        own = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+        done_ids, done_own = [], []
+
+        def ranks(at: np.ndarray) -> np.ndarray:
+            """Rank of the pair that starts at each place; ``NEVER`` for the last token of a piece."""
+            on = np.minimum(at + 1, len(ids) - 1)
+            found = self.rank_of.get(ids[at] * self.size + ids[on])
+            return np.where((found >= 0) & (own[on] == own[at]) & (on > at), found, NEVER)
+
+        rank = ranks(np.arange(len(ids)))
+        while len(ids):
+            starts = np.flatnonzero(np.diff(own, prepend=-1))
+            low = np.repeat(np.minimum.reduceat(rank, starts), np.diff(starts, append=len(ids)))
+            open_ = low < NEVER
+            if not open_.all():
+                done_ids.append(ids[~open_])
+                done_own.append(own[~open_])
+                ids, own, rank, low = ids[open_], own[open_], rank[open_], low[open_]
+            first = np.flatnonzero(rank == low)
+            first = first[np.diff(own[first], prepend=-1) != 0]
+            ids[first] = self.merged[rank[first]]
+            keep = np.ones(len(ids), dtype=bool)
+            keep[first + 1] = False
+            ids, own, rank = ids[keep], own[keep], rank[keep]
+            first -= np.arange(len(first))
+            changed = np.concatenate([first, first[first > 0] - 1])
+            rank[changed] = ranks(changed)
+        ids, own = np.concatenate([*done_ids, ids]), np.concatenate([*done_own, own])
+        order = np.argsort(own, kind="stable")
+        return ids[order], own[order]
+
+    def _propose(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Greedy longest-match tokens of many pieces side by side: ids and their piece."""
+        piece, at = np.arange(len(ends)), ends - np.diff(ends, prepend=0)
+        end, node, best, best_at = ends, np.zeros_like(at), np.full_like(at, -1), at.copy()
+        out_ids, out_own = [], []
+        while len(piece):
+            node = self.steps.get(node << 8 | data[np.minimum(at, end - 1)]).astype(np.int64)
+            node[at >= end] = -1
+            at = at + 1
+            token = self.inner[node]
+            longer = (node >= 0) & (at < end) & (token >= 0)
+            best, best_at = np.where(longer, token, best), np.where(longer, at, best_at)
+            closed = (node >= 0) & (at == end) & (self.final[node] >= 0)
+            stuck = node < 0
+            give = closed | stuck
+            out_ids.append(np.where(closed, self.final[node], best)[give])
+            out_own.append(piece[give])
+            # on from the end of the longest match
+            at, node = np.where(stuck, best_at, at), np.where(stuck, 0, node)
+            piece, at, end, node, best, best_at = (x[~closed] for x in (piece, at, end, node, best, best_at))
+        ids, own = np.concatenate(out_ids), np.concatenate(out_own)
+        order = np.argsort(own, kind="stable")
+        return ids[order], own[order]
 
     def _learn(self, pieces: list[bytes]) -> None:
         """Encode distinct pieces: propose, test all adjacent pairs together, merge the failing ones."""
-        proposed = [self._propose(p) for p in pieces]
-        lengths = np.fromiter(map(len, proposed), dtype=np.int64, count=len(proposed))
-        flat = np.fromiter((t for p in proposed for t in p), dtype=np.int64, count=int(lengths.sum()))
-        owner = np.repeat(np.arange(len(pieces)), lengths)
+        for p in pieces:
+            if len(p) > SHORT:
+                self.pieces[p] = np.array(self.merge(p), dtype="<u4").tobytes()
+        pieces = [p for p in pieces if len(p) <= SHORT]
+        if not pieces:
+            return
+        data = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+        sizes = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
+        flat, owner = self._propose(data, np.cumsum(sizes))
         bad = np.zeros(len(pieces), dtype=bool)
         bad[owner[~self.sound[flat]]] = True
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         pairs, back = np.unique(flat[inner] * self.size + flat[inner + 1], return_inverse=True)
         fails = self._first_cross(pairs // self.size, pairs % self.size) < NEVER
         bad[owner[inner[fails[back]]]] = True
-        ends = np.cumsum(lengths) * 4
-        packed = flat.astype("<u4").tobytes()
-        for p, to, n, wrong in zip(pieces, ends.tolist(), lengths.tolist(), bad.tolist()):
-            self.pieces[p] = np.array(self.merge(p), dtype="<u4").tobytes() if wrong else packed[to - 4 * n:to]
+
+        def store(ids: np.ndarray, own: np.ndarray, names: list[bytes]) -> None:
+            ends = (np.cumsum(np.bincount(own, minlength=len(names))) * 4).tolist()
+            packed = ids.astype("<u4").tobytes()
+            self.pieces.update(zip(names, [packed[a:b] for a, b in zip([0, *ends], ends)]))
+
+        good = ~bad[owner]
+        number = np.cumsum(~bad) - 1
+        store(flat[good], number[owner[good]], list(compress(pieces, ~bad)))
+        if bad.any():
+            store(*self._merge_all(data[np.repeat(bad, sizes)], np.cumsum(sizes[bad])), list(compress(pieces, bad)))
 
     @staticmethod
     def _cut(word: bytes) -> list[bytes]:
