@@ -29,7 +29,7 @@ from parcela.session import scratch_path
 # at most 65,534, so that these words and the end token fit into 16 bits
 COMMON = 60_000
 CUTOFF = 5
-SECTION_TOKENS = 1_500_000
+SECTION_TOKENS = 400_000
 # a pair is spread over all sections if it occurs so often and makes up a ten-thousandth of the common words' tokens
 CROWD = 1000
 # the highest bit tells a rare word's hash from the number of a common word
