@@ -28,10 +28,26 @@ def slices(batch: pa.RecordBatch, column: int = 1, limit: int = SLICE_BYTES) ->
         at = to
 
 
+def chunks(text: bytes, limit: int) -> Iterator[bytes]:
+    """Cut a long text into parts of about ``limit`` bytes, after a blank or else between two characters."""
+    at = 0
+    while len(text) - at > limit:
+        to = text.rfind(b" ", at + limit // 2, at + limit) + 1
+        if not to:
+            to = at + limit
+            while text[to] & 0xC0 == 0x80 and to > at + limit - 4:
+                to -= 1
+        yield text[at:to]
+        at = to
+    yield text[at:]
+
+
 def map_texts(docs: DataFrame, id_col: str, text_col: str, work: Callable[..., dict | pa.RecordBatch], schema: str,
-              *others: str) -> DataFrame:
+              *others: str, limit: int = SLICE_BYTES) -> DataFrame:
     """Apply ``work(ids, texts)`` to slices of documents and return its columns, named as in ``schema``.
 
+    A slice holds about ``limit`` bytes of text, or one longer text.
+
     ``texts`` holds bytes, empty where the text is null.  Only the two named columns are read, and ``others``,
     which ``work`` gets as further Arrow arrays.
     """
@@ -40,7 +56,7 @@ def map_texts(docs: DataFrame, id_col: str, text_col: str, work: Callable[..., d
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=limit):
                 out = work(part.column(0), part.column(1).to_pylist(), *part.columns[2:])
                 yield out if isinstance(out, pa.RecordBatch) else pa.RecordBatch.from_pydict(out)
 

@@ -10,11 +10,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcela.llm.batches import first_by_hash, map_texts, without
+from parcela.llm.batches import chunks, first_by_hash, map_texts, without
+from parcela.llm.exact import content_hash
 
 ORDER = 4
 BITS = 12
 UNKNOWN = "und"
+# scoring takes about 90 bytes of memory for each of text
+PART_BYTES = 500_000
 _letters: list[np.ndarray] = []
 
 
@@ -87,7 +90,14 @@ class LanguageModel:
         return out
 
     def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Total log probability per text and language, characters counted, and letters."""
+        """Total log probability per text and language, characters counted, and letters.
+
+        A very long text is scored in parts, each of which starts like a new text.
+        """
+        if any(len(t) > 2 * PART_BYTES for t in texts):
+            parts = [list(chunks(t, PART_BYTES)) for t in texts]
+            found = [[sum(x) for x in zip(*[self.score([p]) for p in own])] for own in parts]
+            return tuple(np.concatenate(x) for x in zip(*found))
         grams, sizes, letters = _grams(texts)
         if not self.languages:
             return np.zeros((len(texts), 1)), sizes, np.zeros(len(texts), dtype=np.int64)
@@ -170,7 +180,8 @@ def train(docs: DataFrame, use: Column | None = None, per_language: int = 1500,
         return {"lang": pa.array(out["lang"], pa.string())} | {
             c: pa.array(np.concatenate(out[c]), pa.int64()) for c in ("gram", "n")}
 
-    fit = map_texts(picked.where("k % 5 != 0"), "id", "text", count, "lang string, gram bigint, n bigint", "lang", "k")
+    fit = map_texts(picked.where("k % 5 != 0"), "id", "text", count, "lang string, gram bigint, n bigint", "lang", "k",
+                    limit=PART_BYTES)
     counts = fit.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
     if counts.empty:
         return LanguageModel([], [], [], np.zeros(0), np.zeros(0))
@@ -182,7 +193,8 @@ def train(docs: DataFrame, use: Column | None = None, per_language: int = 1500,
         return {"lang": langs, "bits": pa.array(-total[np.arange(len(own)), own] / np.maximum(sizes, 1)),
                 "size": pa.array(sizes, pa.int64())}
 
-    held = map_texts(picked.where("k % 5 = 0"), "id", "text", measure, "lang string, bits double, size bigint", "lang", "k")
+    held = map_texts(picked.where("k % 5 = 0"), "id", "text", measure, "lang string, bits double, size bigint", "lang",
+                     "k", limit=PART_BYTES)
     spread = {r.lang: r.mean + 8 * max(r.sd or 0, 0.15) for r in held.where("size >= 50").groupBy("lang").agg(
         F.mean("bits").alias("mean"), F.stddev("bits").alias("sd")).collect()}
     model.limits = np.array([spread.get(x, np.inf) for x in model.languages])
@@ -194,7 +206,8 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
     The language with the lowest cross-entropy per character wins; ``score`` is its probability among the languages.
     A text that is null or has no letter is ``und`` with score 0 and is rejected.  So is one of 50 characters or
-    more that its best language explains worse than that language's limit.
+    more that its best language explains worse than that language's limit.  Rows with a repeated or null id are judged
+    like any other.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -213,10 +226,16 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
 
     kind = docs.schema[id_col].dataType.simpleString()
     return map_texts(docs, id_col, text_col, work, f"`{id_col}` {kind}, lang_pred string, score double, "
-                                                   "cross_entropy double, rejected boolean")
+                                                   "cross_entropy double, rejected boolean", limit=PART_BYTES)
 
 
 def keep_identified(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The documents in a language that the collection's own labels teach, with all their columns."""
-    found = identify(docs, train(docs, id_col=id_col, text_col=text_col, lang_col=lang_col), id_col, text_col)
-    return without(docs, found.where("rejected").select(F.col(id_col).alias("id")), id=docs[id_col])
+    """The documents in a language that the collection's own labels teach, with all their columns.
+
+    Rows that share an id, or have none, are told apart by their text.
+    """
+    model = train(docs, id_col=id_col, text_col=text_col, lang_col=lang_col)
+    digest = content_hash(F.coalesce(docs[text_col], F.lit("")))
+    rows = docs.select(F.struct(docs[id_col].alias("id"), digest.alias("digest")).alias("key"), docs[text_col].alias("text"))
+    gone = identify(rows, model, "key", "text").where("rejected").select("key.*")
+    return without(docs, gone, id=docs[id_col], digest=digest)
