@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcela.llm import exact, katz, language, packing, quality, repeats, simhash, token_files, tokens, vectors
-from parcela.session import scratch_path
+from parcela.llm import (exact, infill, katz, language, mixing, packing, prefixes, quality, repeats, simhash, token_files,
+                         tokens, vectors)
+from parcela.session import cut_lineage, scratch_path
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -86,3 +87,23 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = _remainder(5) == 1
     found = katz.score_texts(_table(spark, root, "documents"), learn=~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def conversation_prefixes(spark: SparkSession, root: str) -> DataFrame:
+    """Tree of the openings that conversations share, each taking some turns from the first of its block of 20."""
+    turns = _table(spark, root, "conversations").select("conv_id", "turn", "role", "text")
+    return prefixes.prefix_tree(prefixes.with_shared_openings(prefixes.turn_sequences(turns)))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Words to take from every document so that the sources share the mix by weights 1, 2, 3, repeating."""
+    docs = cut_lineage(_table(spark, root, "documents").select(
+        "doc_id", mixing.word_count(F.col("text")).alias("size"), "source"))
+    found, sources = mixing.mix(docs, F.array("source"), lambda names: {s: 1 + k % 3 for k, s in enumerate(names)})
+    every = found.join(F.broadcast(sources), F.col("source").eqNullSafe(sources.name))
+    return every.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document cut into prefix, middle and suffix and rearranged, and of what it is restored to."""
+    return infill.infill_digests(_table(spark, root, "documents"))
