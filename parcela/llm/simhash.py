@@ -50,7 +50,8 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                 "counts": pa.array(_segment_counts(prints).view(np.int64))}
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return map_texts(docs, id_col, text_col, work, f"`{id_col}` {kind}, fingerprint bigint, counts bigint")
+    return map_texts(docs, id_col, text_col, work, f"`{id_col}` {kind}, fingerprint bigint, counts bigint",
+                     limit=500_000)
 
 
 def _changes(steps: list[int], radius: int) -> list[int]:
