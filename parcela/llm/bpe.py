@@ -13,7 +13,7 @@ import heapq
 import json
 import unicodedata
 from functools import lru_cache
-from itertools import compress
+from itertools import chain, compress
 
 import numpy as np
 import regex
@@ -293,15 +293,25 @@ class WordBpe:
             store(*self._merge_all(data[np.repeat(bad, sizes)], np.cumsum(sizes[bad])), list(compress(pieces, bad)))
 
     @staticmethod
-    def _cut(word: bytes) -> list[bytes]:
-        """The pieces of a word, lower-cased."""
-        if word.isalpha():
-            return [word.lower()]
-        if word[:-1].isalpha() and word[-1] < 128 and not 48 <= word[-1] < 58:
-            return [word[:-1].lower(), word[-1:]]
-        # lower-casing is sign by sign: no final sigma
-        text = unicodedata.normalize("NFC", word.decode("utf-8", "replace")).replace("Σ", "σ").lower()
-        return [text.encode()] if text.isalpha() else [p.encode() for p in PIECES.findall(text)]
+    def _lower(text: bytes) -> bytes:
+        """Composed and in lower case, sign by sign: no final sigma."""
+        if text.isascii():
+            return text.lower()
+        text = text.decode("utf-8", "replace")
+        return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower().encode()
+
+    @staticmethod
+    def _cut(words: list[bytes]) -> list[list[bytes]]:
+        """The pieces of each word; a word of letters alone is one, and most others close with one sign."""
+        out = []
+        for word, text in zip(words, b"\n".join(words).decode().split("\n")):
+            if text.isalpha():
+                out.append([word])
+            elif text[:-1].isalpha() and text[-1] < "\x80" and not text[-1].isalnum():
+                out.append([word[:-1], word[-1:]])
+            else:
+                out.append([p.encode() for p in PIECES.findall(text)])
+        return out
 
     def _refresh(self, name: str, wanted: set) -> set:
         """What of ``wanted`` the cache ``name`` doesn't hold, once older entries have come back."""
@@ -317,33 +327,28 @@ class WordBpe:
         return wanted - back
 
     def know(self, words: set[bytes]) -> None:
-        """Make sure that every word of ``words`` (no ASCII white space inside) is in ``self.words``."""
+        """Make sure that every word of ``words`` (in lower case, no ASCII white space inside) is in ``self.words``."""
         self._in_use = words
-        cut: dict[bytes, list] = {}
-        used: set[bytes] = set()
-        for w in self._refresh("words", words):
-            if b"<|" in w:
-                cut[w] = parts = []
-                for s in filter(None, self.split_special.split(w)):
-                    parts.extend([self.special[s]] if s in self.special else self._cut(s))
-                used.update(p for p in parts if type(p) is bytes)
-            else:
-                cut[w] = parts = self._cut(w)
-                used.update(parts)
-        self._in_use = used
-        if unknown := self._refresh("pieces", used):
-            self._learn(list(unknown))
-        known = self.pieces
-        for w, c in cut.items():
-            self.words[w] = known[c[0]] if len(c) == 1 and type(c[0]) is bytes else b"".join(
-                [known[p] if type(p) is bytes else p.to_bytes(4, "little") for p in c])
+        unknown = list(self._refresh("words", words))
+        if not unknown:
+            return
+        cut = self._cut(unknown)
+        self._in_use = used = set(chain.from_iterable(cut))
+        if new := self._refresh("pieces", used):
+            self._learn(list(new))
+        known = self.pieces.__getitem__
+        self.words.update(zip(unknown, [known(c[0]) if len(c) == 1 else b"".join(map(known, c)) for c in cut]))
 
     def encode(self, texts: list[bytes | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; null is an empty text."""
-        split = [t.split() if t else [] for t in texts]
-        self.know(set().union(*split))
+        # special tokens stand for themselves; what lies between them is encoded on its own
+        parts = [self.split_special.split(t) if t and b"<|" in t else [t or b""] for t in texts]
+        split = [[[p] if p in self.special else self._lower(p).split() for p in own] for own in parts]
+        self.know(set().union(*[w for own in split for w in own]) - self.special.keys())
         get = self.words.__getitem__
-        return [b"".join(map(get, s)) for s in split]
+        return [b"".join(map(get, own[0])) if len(own) == 1 and parts[k][0] not in self.special else b"".join(
+            [self.special[p].to_bytes(4, "little") if p in self.special else b"".join(map(get, w)) for p, w in zip(parts[k], own)])
+            for k, own in enumerate(split)]
 
     def decode(self, ids: bytes) -> bytes:
         """The tokens' names joined by spaces, as a tokenizer file without a decoder gives them."""
