@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from parcela.plans import corpus, layers, profiling, text_features
+from parcela.plans import corpus, layers, profiling, text_features, valuation
 from tests.oracle import assert_same, run_sql
 
 CASES = [
@@ -46,6 +46,7 @@ CASES = [
     ("word_frequencies", corpus.word_frequencies, corpus.WORD_FREQUENCIES_SQL, ["word"]),
     ("ngram_frequencies", corpus.ngram_frequencies, corpus.NGRAM_FREQUENCIES_SQL, ["ngram"]),
     ("speech_sentiment", corpus.speech_sentiment, corpus.SPEECH_SENTIMENT_SQL, ["speech_id"]),
+    ("listing_price_history", valuation.listing_price_history, valuation.LISTING_PRICE_HISTORY_SQL, ["property_id", "valid_from"]),
     ("emotion_shares", corpus.emotion_shares, corpus.EMOTION_SHARES_SQL, ["emotion"]),
 ]
 
