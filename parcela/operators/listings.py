@@ -46,6 +46,12 @@ def current_listings(listings: DataFrame, columns: list[str] | None = None) -> D
     return rows.select(*[c for c in keep if c in rows.columns])
 
 
+def inside_window(lon: str = "lon", lat: str = "lat") -> list[Column]:
+    """Both coordinates, moved to the nearest edge of the map window where they lie outside; null stays null."""
+    return [F.when(F.col(c).isNotNull(), F.least(F.greatest(F.col(c), F.lit(low)), F.lit(high))).alias(c)
+            for c, (low, high) in ((lon, LON_RANGE), (lat, LAT_RANGE))]
+
+
 def normalized_sample(col: str = "sample") -> Column:
     return F.lower(F.trim(F.col(col)))
 

@@ -112,7 +112,8 @@ def test_listing_upz_fill_keeps_known_codes(spark, sf001):
 def test_sentiment_trajectory_matches_numpy(spark, sf001):
     sc = corpus.speech_sentiment(spark, sf001).toPandas()
     years = corpus.table(spark, sf001, "speeches").select("speech_id", "year").toPandas()
-    d = sc.merge(years, on="speech_id").dropna(subset=["year"])
+    # speeches without a year are the last period
+    d = sc.merge(years, on="speech_id").fillna({"year": 9999})
     d["p"] = d["positive"] - d["negative"]
     per = d.groupby("year").agg(polarity=("p", "mean"), speeches=("p", "size")).sort_index()
     x = per["polarity"].to_numpy()
@@ -126,7 +127,7 @@ def test_sentiment_trajectory_matches_numpy(spark, sf001):
         return np.zeros_like(v) if v.max() == v.min() else 2 * (v - v.min()) / (v.max() - v.min()) - 1
 
     got = corpus.sentiment_trajectory(spark, sf001).toPandas().sort_values("period")
-    assert list(got["year"]) == [int(y) for y in per.index]
+    assert list(got["year"].fillna(9999)) == [int(y) for y in per.index]
     assert list(got["speeches"]) == list(per["speeches"])
     np.testing.assert_allclose(got["polarity"], x, rtol=1e-9)
     np.testing.assert_allclose(got["rolling"], scale(roll), rtol=1e-9, atol=1e-12)
