@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcela.operators import corpus as co
+from parcela.operators.similar import nearest_documents
 from parcela.plans.common import table
 from parcela.session import cut_lineage, scratch_path
 
@@ -150,6 +151,11 @@ def speech_distances(spark: SparkSession, root: str, stop_words=co.STOP_WORDS) -
     return out.select("speech_a", "speech_b", F.sqrt(F.greatest(d2.cast("double"), F.lit(0.0))).alias("distance"))
 
 
+def speech_distances_top(spark: SparkSession, root: str, k: int = 5, stop_words=co.STOP_WORDS) -> DataFrame:
+    """The ``k`` nearest speeches of every speech in the whole corpus, by Euclidean distance between term counts."""
+    return nearest_documents(term_table(spark, root, stop_words), "speech_id", k)
+
+
 def count_vectors(spark: SparkSession, root: str, stop_words=co.STOP_WORDS, min_len: int = 3):
     """(speech_id, features) sparse term-count vectors of non-empty speeches and the fitted vocabulary."""
     s = _speeches(spark, root)
