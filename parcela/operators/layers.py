@@ -84,15 +84,19 @@ def ring_self_crossing(ring: Column) -> Column:
     return F.when(n >= 3, F.exists(idx, edge_hits)).otherwise(F.lit(False))
 
 
-def boundary_repair(boundaries: DataFrame) -> DataFrame:
-    """Close rings, drop repeated vertices and rings under four vertices (and parts that lost their outer
-    ring); count vertices, flag changed geometry and rings whose non-adjacent edges touch or cross."""
+def repair_polygon(geometry: Column) -> Column:
+    """Close rings, drop repeated vertices, rings under four vertices, and parts that lost their outer ring."""
     def fix_part(part):
         return geo.let(F.transform(part, repair_ring), lambda rings: F.when(
             F.size(F.element_at(rings, 1)) >= 4, F.filter(rings, lambda r: F.size(r) >= 4)))
 
-    fixed = F.filter(F.transform(F.col("geometry"), fix_part), lambda p: p.isNotNull())
-    out = boundaries.select("boundary_id", F.col("geometry").alias("_in"), fixed.alias("geometry"))
+    return F.filter(F.transform(geometry, fix_part), lambda p: p.isNotNull())
+
+
+def boundary_repair(boundaries: DataFrame) -> DataFrame:
+    """Repaired polygons with their number of vertices; flags changed geometry and rings whose non-adjacent edges
+    touch or cross."""
+    out = boundaries.select("boundary_id", F.col("geometry").alias("_in"), repair_polygon(F.col("geometry")).alias("geometry"))
     rings = F.flatten(F.col("geometry"))
     return out.select(
         "boundary_id", "geometry",
@@ -101,6 +105,37 @@ def boundary_repair(boundaries: DataFrame) -> DataFrame:
         F.coalesce(F.exists(rings, ring_self_crossing), F.lit(False)).alias("self_crossing"))
 
 
+def lonlat_shapes(layer: DataFrame, shape: Column, polygon: Column, srid: Column) -> DataFrame:
+    """Bring a layer's shapes to lon/lat, repair its polygons and tell what is wrong with a feature.
+
+    ``shape`` nests every feature's vertices as parts of rings of points; ``polygon`` says whether they are rings.
+    Adds ``shape``, ``vertices``, its box ``min_lon, min_lat, max_lon, max_lat`` and ``reason``, null for good features.
+    """
+    def point(p: Column) -> Column:
+        # also keeps coordinates that need no change, so that all shapes are one type
+        return F.struct(F.when(srid == 3857, geo.mercator_to_lon(p.x)).otherwise(p.x).alias("x"),
+                        F.when(srid == 3857, geo.mercator_to_lat(p.y)).otherwise(p.y).alias("y"))
+
+    def lost(c: Column) -> Column:
+        return c.isNull() | F.isnan(c) | (F.abs(c) == float("inf"))
+
+    moved = F.transform(shape, lambda part: F.transform(part, lambda ring: F.transform(ring, point)))
+    found = layer.withColumn("_moved", moved).withColumn(
+        "_lost", F.coalesce(F.exists(F.flatten(F.flatten("_moved")), lambda p: lost(p.x) | lost(p.y)), F.lit(False)))
+    found = found.withColumn("shape", F.when(polygon, repair_polygon(F.col("_moved"))).otherwise(F.col("_moved")))
+    found = found.withColumn("_points", F.flatten(F.flatten("shape")))
+    box = {f"{end}_{name}": F.expr(f"array_{end}(transform(_points, p -> p.{c}))") for end in ("min", "max")
+           for name, c in (("lon", "x"), ("lat", "y"))}
+    found = found.withColumns({"vertices": F.coalesce(F.size("_points"), F.lit(0))} | box)
+    x0, y0, x1, y1 = MAP_WINDOW
+    reason = (F.when(~F.coalesce(srid.isin(4326, 3857), F.lit(False)), "unknown coordinate system")
+              .when(F.col("_lost"), "missing or infinite coordinate")
+              .when(F.col("_points").isNull() | (F.col("vertices") <= 0), "no shape left")
+              .when((F.col("max_lon") < x0) | (F.col("min_lon") > x1) | (F.col("max_lat") < y0) | (F.col("min_lat") > y1),
+                    "outside the map window"))
+    return found.withColumn("reason", reason).drop("_moved", "_lost", "_points")
+
+
 def tag_catalog(places: DataFrame) -> DataFrame:
     """key, value, places = distinct places carrying the pair, compared as stored."""
     t = places.select("place_id", F.explode("tags").alias("t"))

@@ -19,6 +19,7 @@ change folders after it, so a read does not grow with the stream's history.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ KEYED_COLUMNS = ["property_id", "sample", "price", "published_at", "ingested_at"
 def _latest(df: DataFrame) -> DataFrame:
     rest = [c for c in KEYED_COLUMNS if c != "property_id"]
     best = F.max(F.struct(recency_key().alias("k"), F.struct(*rest).alias("row"))).alias("b")
-    return df.groupBy("property_id").agg(best).select("property_id", "b.row.*")
+    return df.groupBy("property_id").agg(best).select("property_id", "b.row.*").select(*KEYED_COLUMNS)
 
 
 def _committed_attempt(spark: SparkSession, path: str) -> str | None:
@@ -70,11 +71,17 @@ def apply_batch(batch: DataFrame, batch_id: int, table_dir: str, compact_every:
 
 def run_upsert_stream(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
                       files_per_batch: int = 1, compact_every: int = 10):
-    """Process every listing file available at ``source`` (a folder or glob) and stop; safe to rerun after a
-    crash, since the checkpoint records which files were applied."""
+    """Upsert every listing file available at ``source`` (a folder or glob) and stop; safe to rerun after a crash."""
+    return consume_listings(spark, source, checkpoint_dir, lambda df, bid: apply_batch(df, bid, table_dir, compact_every),
+                            files_per_batch)
+
+
+def consume_listings(spark: SparkSession, source: str, checkpoint_dir: str, apply: Callable[[DataFrame, int], None],
+                     files_per_batch: int = 1):
+    """Hand every listing file at ``source`` that the checkpoint doesn't know yet to ``apply``, batch by batch."""
     stream = (spark.readStream.schema(SCHEMAS["listings"]).option("maxFilesPerTrigger", files_per_batch)
               .parquet(source))
-    q = (stream.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, table_dir, compact_every))
+    q = (stream.writeStream.foreachBatch(apply)
          .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
     q.awaitTermination()
     return q
@@ -99,18 +106,19 @@ def _newest_base(spark: SparkSession, table_dir: str, upto: int | None = None) -
     return None
 
 
-def _keyed(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
-    """Latest good row per property_id over the batches up to ``upto`` (all when None)."""
+def _keyed(spark: SparkSession, table_dir: str, upto: int | None = None, schema: str = _CHANGE_SCHEMA,
+           latest: Callable[[DataFrame], DataFrame] = _latest) -> DataFrame:
+    """Latest row per property_id, as ``latest`` picks it, over the batches up to ``upto`` (all when None)."""
     base = _newest_base(spark, table_dir, None if upto is None else upto - 1)
-    changes = spark.read.schema(_CHANGE_SCHEMA + ", batch bigint, attempt string").parquet(f"{table_dir}/changes")
+    changes = spark.read.schema(schema + ", batch bigint, attempt string").parquet(f"{table_dir}/changes")
     if base is not None:
         changes = changes.filter(F.col("batch") > base[0])
     if upto is not None:
         changes = changes.filter(F.col("batch") <= upto)
     rows = changes.drop("batch", "attempt")
     if base is not None:
-        rows = rows.unionByName(spark.read.schema(_CHANGE_SCHEMA).parquet(base[1]))
-    return _latest(rows).select(*KEYED_COLUMNS)
+        rows = rows.unionByName(spark.read.schema(schema).parquet(base[1]))
+    return latest(rows)
 
 
 def read_keyed_table(spark: SparkSession, table_dir: str) -> DataFrame:
