@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from parcela.functions.geo import let
+from parcela.session import cut_lineage
 
 #: maximal runs of Unicode letters and digits
 WORD = r"[\p{L}\p{N}]+"
@@ -113,6 +114,46 @@ def term_associations(tdm: DataFrame, n_docs: int, key: str, term: str, min_corr
     return t.select("term", r.alias("r")).filter(F.col("r") >= min_corr)
 
 
+def distinguishing_terms(counts: DataFrame, group: str, top: int) -> DataFrame:
+    """The ``top`` terms that set each group apart from all others, from ``(group, term, n)``.
+
+    The score is the log-likelihood ratio of the term's counts inside and outside the group against those expected if
+    both used it alike; only terms that the group uses relatively more count.  Scores are rounded to six decimals, and
+    ties go to the smaller term.  Returns ``group, rank, term, n, n_others, score``.
+    """
+    counts = cut_lineage(counts)
+    inside = counts.groupBy(group).agg(F.sum("n").alias("_c"))
+    everywhere = counts.groupBy("term").agg(F.sum("n").alias("_t"))
+    every = counts.agg(F.sum("n").alias("_all"))
+    rows = counts.join(inside, group).join(everywhere, "term").join(F.broadcast(every)).select(
+        group, "term", "n", (F.col("_t") - F.col("n")).alias("n_others"), "_c", (F.col("_all") - F.col("_c")).alias("_d"))
+    wide = {c: F.col(c).cast("decimal(19,0)") for c in ("n", "n_others", "_c", "_d")}
+    rows = rows.filter(wide["n"] * wide["_d"] > wide["n_others"] * wide["_c"])
+
+    def part(seen: str, size: str) -> Column:
+        expected = F.col(size) * (F.col("n") + F.col("n_others")) / (F.col("_c") + F.col("_d"))
+        return F.when(F.col(seen) > 0, F.col(seen) * F.log(F.col(seen) / expected)).otherwise(0.0)
+
+    score = F.round(2 * (part("n", "_c") + part("n_others", "_d")), 6)
+    best = Window.partitionBy(group).orderBy(F.desc("score"), "term")
+    return (rows.withColumn("score", score).withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
+            .select(group, "rank", "term", "n", "n_others", "score"))
+
+
+def number_terms(counts: DataFrame) -> DataFrame:
+    """``(term, index)``: every term numbered from 0 without gaps, the commonest first.
+
+    The terms are sorted over all tasks and numbered within each; only the sizes of the parts meet in one place.
+    """
+    totals = counts.groupBy("term").agg(F.sum("n").alias("_total")).orderBy(F.desc("_total"), "term")
+    # Spark's own number holds the part in its upper 31 bits and the row within it below
+    rows = cut_lineage(totals).select("term", F.monotonically_increasing_id().alias("_id")).withColumn("_part", F.shiftright("_id", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    inner = F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    return cut_lineage(rows.join(F.broadcast(starts), "_part").select("term", (inner + F.col("_start")).cast("int").alias("index")))
+
+
 def whitespace_tokens(text: Column) -> Column:
     """Number of white-space-separated tokens (0 for an empty or blank text)."""
     return F.size(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(\S+)"), 1)).cast("long")

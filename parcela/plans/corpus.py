@@ -6,8 +6,8 @@ import math
 import uuid
 
 from pyspark.ml.clustering import LDA, BisectingKMeans
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +18,8 @@ from parcela.session import cut_lineage, scratch_path
 
 #: default suffix rules (suffix, replacement) for merging inflected forms
 SUFFIX_RULES = [("es", ""), ("s", ""), ("mente", "")]
+#: function words that all parties use alike
+PARTY_STOP_WORDS = ["que", "los", "del", "las", "por", "con", "una"]
 
 
 def _speeches(spark, root):
@@ -156,16 +158,19 @@ def speech_distances_top(spark: SparkSession, root: str, k: int = 5, stop_words=
     return nearest_documents(term_table(spark, root, stop_words), "speech_id", k)
 
 
-def count_vectors(spark: SparkSession, root: str, stop_words=co.STOP_WORDS, min_len: int = 3):
-    """(speech_id, features) sparse term-count vectors of non-empty speeches and the fitted vocabulary."""
-    s = _speeches(spark, root)
-    toks = s.select("speech_id", F.filter(co.normalize(F.col("text"), stop_words),
-                                          lambda w: F.length(w) >= min_len).alias("terms"))
-    toks = cut_lineage(toks.filter(F.size("terms") > 0))
-    # the vocabulary holds every distinct term: no term is dropped for a size cap
-    n_terms = toks.select(F.explode("terms").alias("t")).distinct().count()
-    model = CountVectorizer(inputCol="terms", outputCol="features", minDF=1.0, vocabSize=max(1, n_terms)).fit(toks)
-    return cut_lineage(model.transform(toks).select("speech_id", "features")), model.vocabulary
+def count_vectors(spark: SparkSession, root: str, stop_words=co.STOP_WORDS) -> tuple[DataFrame, DataFrame]:
+    """``(speech_id, features)``, sparse term counts of the speeches that have terms, and ``(term, index)``."""
+    counts = cut_lineage(term_table(spark, root, stop_words))
+    terms = co.number_terms(counts)
+    size = max(1, terms.count())
+
+    @F.udf(VectorUDT())
+    def sparse(entries):
+        return Vectors.sparse(size, [(e["index"], float(e["n"])) for e in entries])
+
+    entries = F.sort_array(F.collect_list(F.struct("index", "n")))
+    vectors = counts.join(terms, "term").groupBy("speech_id").agg(entries.alias("entries"))
+    return cut_lineage(vectors.select("speech_id", sparse("entries").alias("features"))), terms
 
 
 def speech_clusters(spark: SparkSession, root: str, k: int = 4, seed: int = 1) -> DataFrame:
@@ -178,15 +183,20 @@ def speech_clusters(spark: SparkSession, root: str, k: int = 4, seed: int = 1) -
 def speech_topics(spark: SparkSession, root: str, k: int = 3, top: int = 10, seed: int = 1,
                   max_iter: int = 20) -> DataFrame:
     """LDA topics of the speeches and the top terms of each with their weights."""
-    vec, vocab = count_vectors(spark, root)
+    vec, terms = count_vectors(spark, root)
     model = LDA(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(vec)
-    topics = model.describeTopics(top)
-    voc = spark.createDataFrame(list(enumerate(vocab)), "idx int, term string")
-    t = topics.select(F.col("topic").cast("int"),
-                      F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "z"))
-    t = t.select("topic", (F.col("pos") + 1).cast("int").alias("rank"), F.col("z.termIndices").alias("idx"),
+    t = model.describeTopics(top).select(F.col("topic").cast("int"),
+                                         F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "z"))
+    t = t.select("topic", (F.col("pos") + 1).cast("int").alias("rank"), F.col("z.termIndices").alias("index"),
                  F.col("z.termWeights").alias("weight"))
-    return t.join(F.broadcast(voc) if len(vocab) < 2_000_000 else voc, "idx").select("topic", "rank", "term", "weight")
+    # k times top rows
+    return terms.join(F.broadcast(t), "index").select("topic", "rank", "term", "weight")
+
+
+def party_terms(spark: SparkSession, root: str, top: int = 20, stop_words=PARTY_STOP_WORDS) -> DataFrame:
+    """The terms that set each party's speeches apart from those of all other parties; speeches without one are left out."""
+    speeches = _speeches(spark, root).filter(F.col("party").isNotNull())
+    return co.distinguishing_terms(co.term_document(speeches, "party", "text", stop_words), "party", top)
 
 
 def stemmed_term_counts(spark: SparkSession, root: str, rules=SUFFIX_RULES, stop_words=co.STOP_WORDS) -> DataFrame:
@@ -211,7 +221,7 @@ def speech_corpus_report(spark: SparkSession, root: str, out_dir: str | None = N
     terms = tdm.groupBy("speech_id").agg(F.sum("n").alias("terms"), F.count("*").alias("distinct_terms"))
     sent = speech_sentiment(spark, root)
     clusters = speech_clusters(spark, root)
-    vec, vocab = count_vectors(spark, root)
+    vec, _ = count_vectors(spark, root)
     lda = LDA(k=3, seed=1, maxIter=20, featuresCol="features").fit(vec)
     dist = lda.transform(vec).select("speech_id", vector_to_array("topicDistribution").alias("d"))
     dom = dist.select("speech_id", (F.array_position("d", F.array_max("d")) - 1).cast("int").alias("topic"))
@@ -254,6 +264,22 @@ st AS (SELECT term, total, CASE
 SELECT stem, sum(total) AS total, count(*) AS forms FROM st GROUP BY stem
 """
 
+PARTY_TERMS_SQL = f"""
+WITH tok AS (
+  SELECT party, unnest(string_split_regex(trim(regexp_replace(lower(coalesce(text, '')), '[\\pP\\pN]', '', 'g')),
+                                          '\\s+')) AS term FROM speeches WHERE party IS NOT NULL),
+a AS (SELECT party, term, count(*) AS n FROM tok
+      WHERE length(term) >= 3 AND term NOT IN ({', '.join(f"'{w}'" for w in PARTY_STOP_WORDS)}) GROUP BY 1, 2),
+x AS (SELECT party, term, n, sum(n) OVER (PARTITION BY term) - n AS others, sum(n) OVER (PARTITION BY party) AS c,
+             sum(n) OVER () AS every FROM a),
+s AS (SELECT *, round(2 * (n * ln(n / (c * (n + others) / every)) + CASE WHEN others = 0 THEN 0 ELSE
+                 others * ln(others / ((every - c) * (n + others) / every)) END), 6) AS score
+      FROM x WHERE n * (every - c) > others * c)
+SELECT party, (row_number() OVER (PARTITION BY party ORDER BY score DESC, term))::INT AS rank, term, n,
+       others::BIGINT AS n_others, score
+FROM s QUALIFY rank <= 20
+"""
+
 SPEECH_LENGTHS_SQL = """
 SELECT speech_id, speaker, party, year, len(regexp_extract_all(coalesce(text, ''), '\\S+'))::BIGINT AS words
 FROM speeches

@@ -42,6 +42,7 @@ CASES = [
     ("speech_terms", corpus.speech_terms, corpus.SPEECH_TERMS_SQL, ["speech_id", "term"]),
     ("top_terms", corpus.top_terms, corpus.TOP_TERMS_SQL, ["rank"]),
     ("stemmed_term_counts", corpus.stemmed_term_counts, corpus.STEMMED_TERM_COUNTS_SQL, ["stem"]),
+    ("party_terms", corpus.party_terms, corpus.PARTY_TERMS_SQL, ["party", "rank"]),
     ("speech_lengths", corpus.speech_lengths, corpus.SPEECH_LENGTHS_SQL, ["speech_id"]),
     ("word_frequencies", corpus.word_frequencies, corpus.WORD_FREQUENCIES_SQL, ["word"]),
     ("ngram_frequencies", corpus.ngram_frequencies, corpus.NGRAM_FREQUENCIES_SQL, ["ngram"]),
