@@ -125,13 +125,3 @@ def read_staged(spark: SparkSession, table_dir: str) -> DataFrame:
     if path is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
     return spark.read.parquet(path)
-
-
-def read_corpus(spark: SparkSession, pattern: str, metadata: DataFrame | None = None,
-                file_key: str = "file") -> DataFrame:
-    """One row per text file matching ``pattern`` (whole file as ``text``, file name as ``file_key``),
-    left-joined to ``metadata`` on that name when given."""
-    from pyspark.sql import functions as F
-    docs = spark.read.text(pattern, wholetext=True).select(
-        F.element_at(F.split(F.input_file_name(), "/"), -1).alias(file_key), F.col("value").alias("text"))
-    return docs if metadata is None else docs.join(metadata, file_key, "left")

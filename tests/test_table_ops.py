@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from parcela.operators import layers as ly
 from parcela.operators import table as tb
 from parcela.plans import enrichment
-from parcela.sources.tables import read_corpus, read_listings_csv
+from parcela.sources.tables import read_listings_csv
 
 
 def test_select_rename_clean(spark):
@@ -95,16 +95,6 @@ def test_csv_round_trip_with_free_text(spark):
     assert row["description"] == 'dice "hola"\ny sigue'
 
 
-def test_read_corpus_joins_metadata(spark):
-    d = tempfile.mkdtemp(prefix="parcela-corpus-")
-    for name, text in [("a.txt", "uno dos\ntres"), ("b.txt", "cuatro")]:
-        with open(os.path.join(d, name), "w", encoding="utf-8") as fh:
-            fh.write(text)
-    meta = spark.createDataFrame([("a.txt", 1990)], "file string, year int")
-    got = {r["file"]: (r["text"], r["year"]) for r in read_corpus(spark, f"{d}/*.txt", meta).collect()}
-    assert got == {"a.txt": ("uno dos\ntres", 1990), "b.txt": ("cuatro", None)}
-
-
 def test_neighbourhood_stratum_map_runs(spark, sf0001):
     out = enrichment.neighbourhood_stratum_map(spark, sf0001)
     assert out.count() == out.select("property_id").distinct().count()
