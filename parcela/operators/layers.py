@@ -190,6 +190,12 @@ def district_crime(crime: DataFrame, boundaries: DataFrame) -> DataFrame:
     return d.join(broadcast_if_small(m), "_n", "left").drop("_n").withColumnRenamed("district_code_b", "district_code")
 
 
+def one_row_per_name(crime: DataFrame) -> DataFrame:
+    """The crime rows without those whose normalised district name another row with a smaller code has too."""
+    return crime.groupBy(normalize_name("district_name").alias("_n")).agg(
+        F.min_by(F.struct(*crime.columns), "district_code").alias("row")).select("row.*")
+
+
 def district_crime_means(crime: DataFrame, boundaries: DataFrame) -> DataFrame:
     wide = district_crime(crime, boundaries)
     stack = F.explode(F.array(*[F.struct(F.lit(o).alias("offence"), F.col(o).alias("mean_count"))
@@ -202,7 +208,7 @@ THEFT = [o for o in CRIME_OFFENCES if o.startswith("hurto_")]
 
 def district_crime_totals(crime: DataFrame, boundaries: DataFrame) -> DataFrame:
     """district_code, total_crime (sum of the 11 offence means), theft (sum of the 7 theft means)."""
-    wide = district_crime(crime, boundaries)
+    wide = district_crime(one_row_per_name(crime), boundaries)
     return wide.select("district_code", sum(F.col(o) for o in CRIME_OFFENCES).alias("total_crime"),
                        sum(F.col(o) for o in THEFT).alias("theft"))
 
@@ -217,9 +223,7 @@ CRIME_FAMILIES = {
 
 def district_crime_families(crime: DataFrame, boundaries: DataFrame) -> DataFrame:
     """district_code and the sum of each family's offence means; of crime rows of one name the smallest code counts."""
-    one = crime.groupBy(normalize_name("district_name").alias("_n")).agg(
-        F.min_by(F.struct(*crime.columns), "district_code").alias("row")).select("row.*")
-    return district_crime(one, boundaries).select(
+    return district_crime(one_row_per_name(crime), boundaries).select(
         "district_code", *[sum(F.col(o) for o in offences).alias(name) for name, offences in CRIME_FAMILIES.items()])
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from parcela.functions import geo
 from parcela.operators import layers as ly
 from parcela.operators.impute import group_mode
+from parcela.operators.reach import count_within
 from parcela.operators.spatial import broadcast_if_small, line_vertices, nearest, within_join
 from parcela.plans.common import current, latest_blocks, table
 
@@ -158,6 +159,18 @@ def nearest_place_distance(spark: SparkSession, root: str, kinds=PLACE_KINDS) ->
     return near.select("property_id", "kind", "distance_m")
 
 
+def walkable_places(spark: SparkSession, root: str, kinds=PLACE_KINDS, limits_m=(500, 1000)) -> DataFrame:
+    """Places of each kind within walking distance of every located listing, 0 where there are none."""
+    # a repeated place counts once
+    places = ly.place_points(table(spark, root, "places")).filter(F.col("kind").isin(*kinds)).dropDuplicates(["place_id"])
+    pts = _located(current(spark, root, "lon", "lat"))
+    found = count_within(pts, places, list(limits_m))
+    every = pts.withColumn("kind", F.explode(F.array(*[F.lit(k) for k in kinds])))
+    counts = [f"within_{m}m" for m in limits_m]
+    return every.join(found, ["lon", "lat", "kind"], "left").select(
+        "property_id", "kind", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts])
+
+
 def nearest_bike_lane_distance(spark: SparkSession, root: str) -> DataFrame:
     """Metres to the nearest bike-lane vertex and the lane it belongs to (ties to the smaller lane)."""
     v = line_vertices(table(spark, root, "bike_lanes")).select("lane_id", F.col("lon").alias("fx"),
