@@ -30,6 +30,8 @@ from parcela.session import scratch_path
 COMMON = 60_000
 CUTOFF = 5
 SECTION_TOKENS = 400_000
+# bytes of text that a task turns into tokens at once, at some 50 bytes of memory each
+SLICE_BYTES = 1_000_000
 # a pair is spread over all sections if it occurs so often and makes up a ten-thousandth of the common words' tokens
 CROWD = 1000
 # the highest bit tells a rare word's hash from the number of a common word
@@ -88,7 +90,7 @@ def _count_words(rows: DataFrame, folder: str) -> tuple[Counts, int, int]:
         return {"word": pa.array(found.view(np.int64)), "n": pa.array(np.bincount(own[use], minlength=len(found)), pa.int64()),
                 "every": pa.array(np.bincount(own, minlength=len(found)), pa.int64())}
 
-    (map_texts(rows, "id", "text", count, "word bigint, n bigint, every bigint", "learn")
+    (map_texts(rows, "id", "text", count, "word bigint, n bigint, every bigint", "learn", limit=SLICE_BYTES)
      .groupBy("word").agg(F.sum("n").alias("n"), F.sum("every").alias("every")).write.parquet(folder))
     table = rows.sparkSession.read.parquet(folder)
     top = table.orderBy(F.desc("every"), "word").limit(COMMON).toPandas()
@@ -139,7 +141,7 @@ def _crowds(rows: DataFrame, counts, least: int) -> tuple[np.ndarray, np.ndarray
                 "every": pa.array(np.bincount(own, minlength=len(found)), pa.int64())}
 
     if (counts.value.every >= least).any():
-        found = (map_texts(rows, "id", "text", count, "pair bigint, n bigint, every bigint", "learn").groupBy("pair")
+        found = (map_texts(rows, "id", "text", count, "pair bigint, n bigint, every bigint", "learn", limit=SLICE_BYTES).groupBy("pair")
                  .agg(F.sum("n").alias("n"), F.sum("every").alias("every")).where(F.col("every") >= least).toPandas())
         pair, n = found.pair.to_numpy(dtype=np.int64).view(np.uint64), found.n.to_numpy(dtype=np.int64)
     else:
@@ -246,7 +248,7 @@ def _pairs(rows: DataFrame, counts, crowds, kind: str, sections: int, mass: floa
         return both.select([x.split()[0] for x in _PARTS.split(", ")])
 
     packed = map_texts(rows, "id", "text", deal, f"section int, ids array<{kind}>, learn binary, sizes binary, "
-                                                 "common binary, rare binary", "learn")
+                                                 "common binary, rare binary", "learn", limit=SLICE_BYTES)
     return packed.groupBy("section").applyInArrow(evaluate, _PARTS.format(kind))
 
 
