@@ -234,3 +234,29 @@ def test_box_lower_bound_never_exceeds_a_distance_to_the_box(spark):
     # and it stays tight for far points, where one-axis bounds fall far short and prune nothing
     loose = got.filter((F.col("d") > 1_000_000) & (F.col("lb") < 0.95 * F.col("d"))).count()
     assert got.filter(F.col("d") > 1_000_000).count() > 50 and loose == 0
+
+
+def test_nearest_polygon_among_more_than_one_list_of_a_cell(spark, monkeypatch):
+    """Crowded cells keep their features in several short lists; a point still finds the nearest of all."""
+    monkeypatch.setattr(spatial, "LIST_SIZE", 3)
+    squares = [(i, [[[(i % 7 * 1e-4 + dx, i // 7 * 1e-4 + dy) for dx, dy in
+                      ((0.0, 0.0), (5e-5, 0.0), (5e-5, 5e-5), (0.0, 5e-5), (0.0, 0.0))]]]) for i in range(40)]
+    blocks = spark.createDataFrame(squares, "block_id long, geometry array<array<array<struct<x: double, y: double>>>>")
+    pts = spark.createDataFrame([(i, i * 3.7e-5 % 8e-4, i * 2.3e-5 % 7e-4) for i in range(60)], "id int, lon double, lat double")
+    got = {r.id: (r.block_id, r.distance_m) for r in nearest(
+        pts, blocks, kind="polygon", point_keys=["id"], tie=["block_id"]).collect()}
+    d = geo.distance_to_polygon_m(F.col("lon"), F.col("lat"), F.col("geometry"))
+    want = pts.crossJoin(blocks).groupBy("id").agg(F.min(F.struct(d.alias("d"), "block_id")).alias("m")).collect()
+    assert got == {r.id: (r.m.block_id, pytest.approx(r.m.d, abs=1e-6)) for r in want}
+
+
+def test_polygon_distance_needs_no_row_per_edge(spark):
+    """One row per point, whatever the number of polygons and edges, so that nothing has to be sorted or spilled."""
+    ring = [(0.0, 0.0), (1e-3, 0.0), (1e-3, 1e-3), (0.0, 1e-3)]
+    blocks = spark.createDataFrame([(1, [[ring]]), (2, [[[(x + 0.01, y) for x, y in ring]]])],
+                                   "block_id long, geometry array<array<array<struct<x: double, y: double>>>>")
+    lists = spatial._feature_frame(blocks, "polygon", None, ["block_id"], ["block_id"]).agg(F.collect_list("_f").alias("_near"))
+    found = lists.select(F.lit(5e-4).alias("_px"), F.lit(5e-4).alias("_py"), "_near").select(
+        spatial._closest("polygon", 1, close=True).alias("b"))
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r.b.d, r.b.f.block_id) for r in found.collect()] == [(0.0, 1)]
