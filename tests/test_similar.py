@@ -48,3 +48,18 @@ def test_speeches(spark, sf0001):
     for r in corpus.speech_terms(spark, sf0001).collect():
         counts[r.speech_id][r.term] = r.n
     _same(corpus.speech_distances_top(spark, sf0001), counts, 5)
+
+
+def test_distances_within_groups_of_several_blocks(spark, monkeypatch):
+    """Every pair of a group once, also across blocks and for documents without terms; equal to a plain count."""
+    from itertools import combinations
+
+    from parcela.operators import similar
+    monkeypatch.setattr(similar, "BLOCK_ROWS", 3)
+    docs = {i: ("ab"[i % 3 == 0], {f"t{(i * j) % 7}": j for j in range(1, i % 4 + 1)}) for i in range(20)}
+    documents = spark.createDataFrame([(i, g) for i, (g, _) in docs.items()], "id long, grp string")
+    counts = spark.createDataFrame([(i, t, n) for i, (_, c) in docs.items() for t, n in c.items()], "id long, term string, n long")
+    got = sorted(tuple(r) for r in similar.distances_within(documents, counts, "id", "grp").collect())
+    want = [(a, b, sum((docs[a][1].get(t, 0) - docs[b][1].get(t, 0)) ** 2 for t in docs[a][1] | docs[b][1]) ** 0.5)
+            for a, b in combinations(docs, 2) if docs[a][0] == docs[b][0]]
+    assert got == sorted(want)
