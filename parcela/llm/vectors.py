@@ -11,6 +11,8 @@ from parcela.llm.graph import connected_components
 from parcela.session import cut_lineage
 
 TABLES, WIDTH = 4, 16
+#: random directions whose signs tell pairs in the same place of a table apart
+SIGNS = 128
 
 
 def learn_codes(sample: np.ndarray, rounds: int = 40) -> tuple[np.ndarray, np.ndarray]:
@@ -45,6 +47,28 @@ def _matrix(values: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-300), fits
 
 
+def meeting_pairs(codes: DataFrame, max_signs: int, max_bits: int) -> DataFrame:
+    """``(a, b)``, ids of rows whose ``code`` agrees nearly in some part and whose signs ``s0`` and ``s1`` in most places.
+
+    Pairs that meet by chance in a table grow with the square of the rows; the signs end them before they are a row.
+    """
+    places = [(t, 0 if b < 0 else 1 << b) for t in range(TABLES) for b in range(-1, WIDTH)]
+    place = F.explode(F.array(*[F.struct(F.lit(t).alias("t"), F.lit(m).alias("m")) for t, m in places])).alias("p")
+    entries = (codes.select("id", "code", "s0", "s1", place)
+               .select("id", "code", "s0", "s1", F.col("p.t").alias("t"), F.expr(
+                   f"cast(shiftrightunsigned(code, p.t * {WIDTH}) & {(1 << WIDTH) - 1} as int) ^ p.m").alias("key")))
+    a, b = entries.alias("a"), entries.alias("b")
+    part = [f"(shiftrightunsigned(a.code ^ b.code, {t * WIDTH}) & {(1 << WIDTH) - 1})" for t in range(TABLES)]
+    once = " or ".join(
+        "(" + " and ".join([f"a.t = {t}", *[f"bit_count({p}) > 2" for p in part[:t]],
+                            f"a.key = ((shiftrightunsigned(a.code, {t * WIDTH}) & {(1 << WIDTH) - 1})"
+                            f" ^ ({part[t]} & -{part[t]}))"]) + ")" for t in range(TABLES))
+    return a.join(b, F.expr(f"a.t = b.t and a.key = b.key and a.id < b.id and "
+                            f"bit_count(a.code ^ b.code) <= {max_bits} and "
+                            f"bit_count(a.s0 ^ b.s0) + bit_count(a.s1 ^ b.s1) <= {max_signs} and ({once})")).select(
+        F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+
+
 def near_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding",
                  sample: int = 20_000, max_bits: int = 22) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` of every vector.
@@ -56,6 +80,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_
     The codes are learned on ``sample`` vectors chosen by a hash of their id; every vector is indexed.  Two vectors
     are compared if some 16-bit part of their 64-bit codes differs in two bits at most: each enters a part's table
     under all values one bit away, so that both meet half way.  A pair is taken up at one such place alone.
+
+    Of these pairs, only those whose signs along ``SIGNS`` random directions agree as often as at the threshold, less
+    five standard deviations, are joined to their vectors and compared.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("v"))
     some = (rows.where("v is not null and size(v) > 0 and not exists(v, x -> x is null or isnan(x))")
@@ -67,32 +94,25 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.9, id_col: str = "vec_
     units, fits = _matrix(some, size)
     mean, projection = learn_codes(units[fits]) if fits.any() else (np.zeros(size), np.zeros((size, 64)))
 
+    directions = np.random.default_rng(5).normal(size=(size, SIGNS))
+    share = float(np.arccos(np.clip(threshold, -1, 1)) / np.pi)
+    max_signs = int(np.ceil(SIGNS * share + 5 * np.sqrt(SIGNS * share * (1 - share))))
+
     def encode(batches):
         for batch in batches:
             units, fits = _matrix(batch.column(1), size)
             codes = np.packbits((units - mean) @ projection > 0, axis=1).view(">i8")[:, 0].astype(np.int64)
+            signs = np.packbits(units @ directions > 0, axis=1).view(np.int64)
             yield pa.RecordBatch.from_pydict({
-                "id": batch.column(0), "code": pa.array(codes), "unit": [u.tobytes() if f else None for u, f in zip(units, fits)]})
+                "id": batch.column(0), "code": pa.array(codes), "s0": pa.array(signs[:, 0]), "s1": pa.array(signs[:, 1]),
+                "unit": [u.tobytes() if f else None for u, f in zip(units, fits)]})
 
     kind = rows.schema["id"].dataType.simpleString()
-    coded = cut_lineage(rows.mapInArrow(encode, f"id {kind}, code bigint, unit binary"))
-    distinct = cut_lineage(coded.where("unit is not null").groupBy("unit", "code").agg(
+    coded = cut_lineage(rows.mapInArrow(encode, f"id {kind}, code bigint, s0 bigint, s1 bigint, unit binary"))
+    distinct = cut_lineage(coded.where("unit is not null").groupBy("unit", "code", "s0", "s1").agg(
         F.min("id").alias("id"), F.count("*").alias("copies")))
 
-    places = [(t, 0 if b < 0 else 1 << b) for t in range(TABLES) for b in range(-1, WIDTH)]
-    place = F.explode(F.array(*[F.struct(F.lit(t).alias("t"), F.lit(m).alias("m")) for t, m in places])).alias("p")
-    entries = (distinct.select("id", "code", place)
-               .select("id", "code", F.col("p.t").alias("t"), F.expr(
-                   f"cast(shiftrightunsigned(code, p.t * {WIDTH}) & {(1 << WIDTH) - 1} as int) ^ p.m").alias("key")))
-    a, b = entries.alias("a"), entries.alias("b")
-    part = [f"(shiftrightunsigned(a.code ^ b.code, {t * WIDTH}) & {(1 << WIDTH) - 1})" for t in range(TABLES)]
-    once = " or ".join(
-        "(" + " and ".join([f"a.t = {t}", *[f"bit_count({p}) > 2" for p in part[:t]],
-                            f"a.key = ((shiftrightunsigned(a.code, {t * WIDTH}) & {(1 << WIDTH) - 1})"
-                            f" ^ ({part[t]} & -{part[t]}))"]) + ")" for t in range(TABLES))
-    pairs = a.join(b, F.expr(f"a.t = b.t and a.key = b.key and a.id < b.id and "
-                             f"bit_count(a.code ^ b.code) <= {max_bits} and ({once})")).select(
-        F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    pairs = meeting_pairs(distinct, max_signs, max_bits)
 
     def compare(batches):
         for batch in batches:

@@ -255,6 +255,13 @@ def test_near_vectors_against_all_pairs(spark):
     assert all(found[k].n_links == 0 and found[k].kept for k, _ in odd)
 
 
+def test_vectors_that_share_a_code_by_chance_make_no_pair(spark):
+    signs = np.random.default_rng(8).integers(-2**63, 2**63 - 1, size=(200, 2))
+    rows = [(k, 0, int(a), int(b)) for k, (a, b) in enumerate(signs)] + [(200, 0, int(signs[7, 0]), int(signs[7, 1]) ^ 5)]
+    codes = spark.createDataFrame(rows, "id bigint, code bigint, s0 bigint, s1 bigint")
+    assert [tuple(r) for r in vectors.meeting_pairs(codes, max_signs=30, max_bits=22).collect()] == [(7, 200)]
+
+
 def test_empty_tables(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id bigint, text string, lang string, quality int")
     token_files.write_token_files(tokens.encode(docs, word_tokenizer()), os.path.join(tmp_path, "none"))
