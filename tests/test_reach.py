@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+from parcela.operators import reach
 from parcela.operators.reach import count_within
 from parcela.plans import enrichment
 
@@ -43,6 +44,19 @@ def test_counts_match_all_pairs_at_every_latitude(spark):
         assert found == _brute(set(places), features, limit)
 
 
+def test_crowded_cells_are_counted_in_several_lists(spark, monkeypatch):
+    monkeypatch.setattr(reach, "_PLACES", 7)
+    monkeypatch.setattr(reach, "_FEATURES", 11)
+    rng = random.Random(9)
+    places, spots = ([(rng.uniform(-74.10, -74.08), rng.uniform(4.60, 4.62)) for _ in range(n)] for n in (60, 90))
+    features = [(*p, rng.choice(["a", None])) for p in spots]
+    got = count_within(spark.createDataFrame(places, "lon double, lat double"),
+                       spark.createDataFrame(features, "lon double, lat double, kind string"), [800])
+    # rows of single pairs would grow with the places times the features around them
+    assert "MapInArrow" in got._jdf.queryExecution().toString()
+    assert {(r.lon, r.lat, r.kind): r.within_800m for r in got.collect()} == _brute(places, features, 800)
+
+
 def test_walkable_places_has_every_listing_and_kind(spark, odd):
     got = enrichment.walkable_places(spark, odd).toPandas()
     assert not got.duplicated(["property_id", "kind"]).any()
