@@ -260,3 +260,14 @@ def test_polygon_distance_needs_no_row_per_edge(spark):
         spatial._closest("polygon", 1, close=True).alias("b"))
     assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
     assert [(r.b.d, r.b.f.block_id) for r in found.collect()] == [(0.0, 1)]
+
+
+def test_listings_meet_the_features_of_all_groups_in_one_join_on_their_location(spark):
+    from parcela.plans.enrichment import nearest_to_listings
+    cur = spark.createDataFrame([("a", -74.1, 4.6), ("b", -74.1, 4.6), ("c", None, 4.6)], "property_id string, lon double, lat double")
+    places = spark.createDataFrame([(1, "park", -74.1, 4.6), (2, "park", -74.2, 4.6)], "place_id bigint, kind string, fx double, fy double")
+    got = nearest_to_listings(cur, places, kind="point", tie=["place_id"], carry=[], group="kind", groups=["park", "gym"])
+    joins = [x for x in got._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in x]
+    assert joins and "kind" not in joins[0]
+    assert sorted((r.property_id, r.kind, r.place_id) for r in got.collect()) == [
+        ("a", "gym", None), ("a", "park", 1), ("b", "gym", None), ("b", "park", 1)]
