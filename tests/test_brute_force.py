@@ -144,7 +144,8 @@ def test_speech_clusters_cover_every_speech_with_terms(spark, sf001):
 
 def test_speech_topics_rank_distinct_vocabulary_terms(spark, sf001):
     got = corpus.speech_topics(spark, sf001, k=3, top=10).toPandas()
-    _, vocab = corpus.count_vectors(spark, sf001)
+    _, terms = corpus.count_vectors(spark, sf001)
+    vocab = [r.term for r in terms.collect()]
     assert sorted(got["topic"].unique()) == [0, 1, 2]
     assert set(got["term"]) <= set(vocab)
     for _, t in got.groupby("topic"):
