@@ -271,3 +271,12 @@ def test_listings_meet_the_features_of_all_groups_in_one_join_on_their_location(
     assert joins and "kind" not in joins[0]
     assert sorted((r.property_id, r.kind, r.place_id) for r in got.collect()) == [
         ("a", "gym", None), ("a", "park", 1), ("b", "gym", None), ("b", "park", 1)]
+
+
+def test_features_travel_by_tile_and_reach_every_cell_around_them(spark):
+    boxes = [(0, 0.5, 0.5, 0.5, 0.5), (0, 7.5, -0.5, 8.5, 0.5), (1, -9.2, 15.9, -6.1, 16.1)]
+    feats = spark.createDataFrame([(g, (a, b, c, d), k) for k, (g, a, b, c, d) in enumerate(boxes)],
+                                  "_grp int, _b struct<minx double, miny double, maxx double, maxy double>, _f int")
+    got = sorted((r._f, r._cx, r._cy) for r in spatial._placed(feats, F.lit(1.0), 8, [4, "_tile"], None).collect())
+    assert got == sorted((k, x, y) for k, (_, a, b, c, d) in enumerate(boxes)
+                         for x in range(int(a // 1) - 1, int(c // 1) + 2) for y in range(int(b // 1) - 1, int(d // 1) + 2))
