@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 from pyspark.sql import functions as F
 
 from parcela.operators.impute import cascade_fill
+from parcela.plans import enrichment
 from parcela.session import ensure_checkpoint_dir, last_stored_kept, stored
 
 
@@ -32,3 +33,10 @@ def test_nested_steps_keep_what_the_outer_ones_need(spark):
         out = stored(first.union(second))
     assert len(_folders(spark) - before) == 1
     assert sorted(r.id for r in out.collect()) == [0, 1, 2, 2, 4]
+
+
+def test_stratum_map_keeps_only_its_rows(spark, sf0001):
+    before = _folders(spark)
+    out = enrichment.neighbourhood_stratum_map(spark, sf0001)
+    assert len(_folders(spark) - before) == 1
+    assert out.count() == out.select("property_id").distinct().count() > 0
