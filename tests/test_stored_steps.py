@@ -3,10 +3,11 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
 from parcela.operators.impute import cascade_fill
-from parcela.plans import enrichment
+from parcela.plans import enrichment, imputation
 from parcela.session import ensure_checkpoint_dir, last_stored_kept, stored
 
 
@@ -40,3 +41,10 @@ def test_stratum_map_keeps_only_its_rows(spark, sf0001):
     out = enrichment.neighbourhood_stratum_map(spark, sf0001)
     assert len(_folders(spark) - before) == 1
     assert out.count() == out.select("property_id").distinct().count() > 0
+
+
+@pytest.mark.parametrize("job", [imputation.bathroom_median_cascade])
+def test_filled_listings_keep_only_their_result(spark, sf0001, job):
+    before = _folders(spark)
+    job(spark, sf0001)
+    assert len(_folders(spark) - before) == 1
