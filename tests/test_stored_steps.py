@@ -43,7 +43,7 @@ def test_stratum_map_keeps_only_its_rows(spark, sf0001):
     assert out.count() == out.select("property_id").distinct().count() > 0
 
 
-@pytest.mark.parametrize("job", [imputation.bathroom_median_cascade, imputation.area_mean_cascade])
+@pytest.mark.parametrize("job", [imputation.bathroom_median_cascade, imputation.area_mean_cascade, imputation.knn_impute])
 def test_filled_listings_keep_only_their_result(spark, sf0001, job):
     before = _folders(spark)
     job(spark, sf0001)
