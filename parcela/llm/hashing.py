@@ -15,7 +15,7 @@ _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 def _power(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers 0 to n of an odd number modulo 2^64, and their inverses."""
     if base not in _powers or len(_powers[base][0]) <= n:
-        size = max(n + 1, 1 << 20)
+        size = 1 << n.bit_length()
         up, down = (np.full(size, np.uint64(b)) for b in (base, pow(base, -1, 1 << 64)))
         up[0] = down[0] = 1
         _powers[base] = np.cumprod(up), np.cumprod(down)

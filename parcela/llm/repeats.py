@@ -12,6 +12,8 @@ from parcela.llm.hashing import run_hashes, word_hashes
 from parcela.session import cut_lineage
 
 FILTER_BITS = 22
+# bytes of text that a task hashes at once, at some 40 bytes of memory each
+SLICE_BYTES = 250_000
 
 
 def _starts(sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -35,7 +37,7 @@ def _anchor_filter(rows: DataFrame, block: int, bits: int) -> tuple[np.ndarray,
     """
     def index(batches):
         for batch in batches:
-            for part in slices(batch, 2, 1_000_000):
+            for part in slices(batch, 2, SLICE_BYTES):
                 words, sizes = word_hashes(part.column(2).to_pylist())
                 at, own = _starts(sizes, block)
                 found, n = np.unique(run_hashes(words, block)[at[own % block == 0]], return_counts=True)
@@ -87,7 +89,7 @@ def remove_repeats(docs: DataFrame, length: int = 35, id_col: str = "doc_id", te
         every, twice = (np.frombuffer(pa.decompress(x, 8 << filter_bits, "zstd", asbytes=True), dtype=np.uint64)
                         for x in anchors.value)
         for batch in batches:
-            for part in slices(batch, 2, 1_000_000):
+            for part in slices(batch, 2, SLICE_BYTES):
                 words, sizes = word_hashes(part.column(2).to_pylist())
                 at, own = _starts(sizes, block)
                 runs = run_hashes(words, block)[at]
